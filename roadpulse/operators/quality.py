@@ -68,7 +68,8 @@ def profile_columns(raw: DataFrame) -> DataFrame:
 def copy_groups(raw: DataFrame) -> DataFrame:
     """One row per group of lines equal in every column but line_no: the first line_no and the group size."""
     content = [c for c in raw.columns if c != "line_no"]
-    return raw.groupBy(*content).agg(F.min("line_no").alias("line_no"), F.count(F.lit(1)).alias("copies"))
+    groups = raw.groupBy(*content).agg(F.min("line_no").alias("line_no"), F.count(F.lit(1)).alias("copies"))
+    return groups.select("line_no", "copies")
 
 
 def repeated_lines(raw: DataFrame) -> DataFrame:

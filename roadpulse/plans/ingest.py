@@ -14,7 +14,7 @@ from roadpulse.functions.wire import encode_reading
 from roadpulse.ml.registry import input_fingerprint
 from roadpulse.operators import quality
 from roadpulse.operators.ingest import clean_readings, ingest
-from roadpulse.plans.common import raw_lines
+from roadpulse.plans.common import PROCESSED_READINGS_SQL, READING_TIME_SQL, raw_lines
 from roadpulse.schema import MEASUREMENTS, PROCESSED_COLUMNS
 from roadpulse.session import path_exists, run_dir, stable_dir
 from roadpulse.sources.processed import read_day_range
@@ -41,6 +41,12 @@ def processed_dataset(spark: SparkSession, folder: str) -> str:
     return target
 
 
+READ_PROCESSED_DAY_RANGE_SQL = f"""
+SELECT * FROM ({PROCESSED_READINGS_SQL})
+WHERE make_date(year, month, day) BETWEEN DATE '2024-03-01' AND DATE '2024-03-14'
+"""
+
+
 def read_processed_day_range(
     spark: SparkSession, folder: str, start: dt.date | str = "2024-03-01", end: dt.date | str = "2024-03-14"
 ) -> DataFrame:
@@ -48,6 +54,14 @@ def read_processed_day_range(
     return read_day_range(spark, processed_dataset(spark, folder), start, end).select(*PROCESSED_COLUMNS)
 
 
+CALENDAR_FEATURES_SQL = f"""
+SELECT line_no, reading_ts, CAST(year(reading_ts) AS INT) AS year, CAST(month(reading_ts) AS INT) AS month,
+       CAST(day(reading_ts) AS INT) AS day, CAST(hour(reading_ts) AS INT) AS hour,
+       CASE WHEN isodow(reading_ts) >= 6 THEN 1 ELSE 0 END AS is_weekend
+FROM (SELECT line_no, {READING_TIME_SQL} AS reading_ts FROM raw_readings)
+"""
+
+
 def calendar_features(spark: SparkSession, folder: str) -> DataFrame:
     """Each line's parsed UTC time with its date parts, hour and weekend flag."""
     ts = parse_reading_time("timestamp_text")
@@ -56,6 +70,11 @@ def calendar_features(spark: SparkSession, folder: str) -> DataFrame:
     return staged.select("line_no", "reading_ts", *[cal[k].alias(k) for k in ("year", "month", "day", "hour", "is_weekend")])
 
 
+PARTITION_ROW_COUNTS_SQL = f"""
+SELECT year, month, day, count(*)::BIGINT AS n FROM ({PROCESSED_READINGS_SQL}) GROUP BY year, month, day
+"""
+
+
 def partition_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows the ingest writes into each day partition, the null-date one included."""
     return quality.partition_row_counts(clean_readings(raw_lines(spark, folder)))

@@ -12,14 +12,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse.operators import dashboard, evaluation, locations, quality, scoreboard, traffic
-from roadpulse.plans.common import model_scores, prediction_rows, raw_lines, readings
+from roadpulse.plans.common import READING_TIME_SQL, READINGS_SQL, model_scores, prediction_rows, raw_lines, readings
 
 # --- predictions table ---------------------------------------------------
 
 DASHBOARD_OVERVIEW_SQL = """
 SELECT count(*)::BIGINT AS total_records,
-       rint(avg(vehicle_count) * 10) / 10 AS avg_vehicle_count,
-       rint(max(prediction) * 100) / 100 AS max_prediction,
+       round_even(avg(vehicle_count) * 10, 0) / 10 AS avg_vehicle_count,
+       round_even(max(prediction) * 100, 0) / 100 AS max_prediction,
        (SELECT count(*) FROM (SELECT DISTINCT latitude, longitude FROM prediction_rows
                               WHERE latitude IS NOT NULL AND longitude IS NOT NULL))::BIGINT AS unique_locations
 FROM prediction_rows
@@ -119,8 +119,8 @@ WITH d AS (
   SELECT *, try_cast(printf('%04d-%02d-%02d', year, month, day) AS DATE) AS date FROM prediction_rows
 )
 SELECT date, count(*)::BIGINT AS total_records,
-       rint(avg(vehicle_count) * 10) / 10 AS avg_vehicle_count,
-       rint(max(prediction) * 100) / 100 AS max_prediction,
+       round_even(avg(vehicle_count) * 10, 0) / 10 AS avg_vehicle_count,
+       round_even(max(prediction) * 100, 0) / 100 AS max_prediction,
        count(DISTINCT CASE WHEN latitude IS NOT NULL AND longitude IS NOT NULL
                            THEN struct_pack(a := latitude, b := longitude) END)::BIGINT AS unique_locations
 FROM d WHERE date IS NOT NULL GROUP BY date
@@ -158,15 +158,19 @@ def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 PER_CLASS_METRICS_SQL = _CODED + """
-, classes AS (SELECT unnest([0.0, 1.0, 2.0]) AS label)
-SELECT c.label,
-       (SELECT count(*) FROM used u WHERE u.label = c.label)::BIGINT AS support,
-       (SELECT count(*) FROM used u WHERE u.prediction = c.label)::BIGINT AS predicted,
-       (SELECT count(*) FROM used u WHERE u.label = c.label AND u.prediction = c.label)::BIGINT AS tp,
+, classes AS (SELECT unnest([0.0, 1.0, 2.0]) AS label),
+counts AS (
+  SELECT c.label,
+         (SELECT count(*) FROM used u WHERE u.label = c.label)::BIGINT AS support,
+         (SELECT count(*) FROM used u WHERE u.prediction = c.label)::BIGINT AS predicted,
+         (SELECT count(*) FROM used u WHERE u.label = c.label AND u.prediction = c.label)::BIGINT AS tp
+  FROM classes c
+)
+SELECT label, support, predicted, tp,
        CASE WHEN predicted > 0 THEN tp / predicted END AS precision,
        CASE WHEN support > 0 THEN tp / support END AS recall,
        CASE WHEN support + predicted > 0 THEN 2.0 * tp / (support + predicted) END AS f1
-FROM classes c
+FROM counts
 """
 
 
@@ -302,36 +306,99 @@ def dedupe_raw_readings(spark: SparkSession, folder: str) -> DataFrame:
 # --- processed readings -----------------------------------------------------
 
 
+EMISSION_ENERGY_BY_CONDITION_SQL = f"""
+SELECT traffic_condition, count(*)::BIGINT AS n, avg(emission_levels_g_km) AS avg_emission,
+       avg(energy_consumption_l_h) AS avg_energy, stddev_samp(emission_levels_g_km) AS sd_emission
+FROM ({READINGS_SQL}) GROUP BY traffic_condition
+"""
+
+
 def emission_energy_by_condition(spark: SparkSession, folder: str) -> DataFrame:
     """Emissions and energy use per observed congestion level."""
     return traffic.emission_energy_by_condition(readings(spark, folder))
 
 
+ACCIDENT_HOTSPOTS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY accidents DESC, n DESC, latitude, longitude) AS INT) AS rank,
+       latitude, longitude, accidents, n, accidents / n AS accident_rate
+FROM (
+  SELECT latitude, longitude, count(*) FILTER (WHERE accident_report = 1)::BIGINT AS accidents, count(*)::BIGINT AS n
+  FROM ({READINGS_SQL}) WHERE latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY latitude, longitude
+) WHERE accidents >= 1
+ORDER BY accidents DESC, n DESC, latitude, longitude LIMIT 20
+"""
+
+
 def accident_hotspots(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty locations with the most reported accidents."""
     return locations.accident_hotspots(readings(spark, folder))
 
 
+PARKING_DEMAND_BY_HOUR_SQL = f"""
+SELECT hour, count(*)::BIGINT AS n, avg(ride_sharing_demand) AS avg_ride_sharing_demand,
+       avg(parking_availability) AS avg_parking_availability
+FROM ({READINGS_SQL}) WHERE reading_ts IS NOT NULL GROUP BY hour
+"""
+
+
 def parking_demand_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Ride-sharing demand and free parking by hour of day."""
     return traffic.parking_demand_by_hour(readings(spark, folder))
 
 
+HOURLY_CONGESTION_PROFILE_SQL = f"""
+SELECT is_weekend, hour, count(*)::BIGINT AS n,
+       count(*) FILTER (WHERE traffic_condition = 'High')::BIGINT AS n_high,
+       count(*) FILTER (WHERE traffic_condition = 'Medium')::BIGINT AS n_medium,
+       count(*) FILTER (WHERE traffic_condition = 'Low')::BIGINT AS n_low,
+       avg(vehicle_count) AS avg_vehicle_count, avg(road_occupancy_percent) AS avg_occupancy
+FROM ({READINGS_SQL}) WHERE reading_ts IS NOT NULL GROUP BY is_weekend, hour
+"""
+
+
 def hourly_congestion_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Congestion by hour of day, weekdays against weekends."""
     return traffic.hourly_congestion_profile(readings(spark, folder))
 
 
+LOCATION_CONDITION_SUMMARY_SQL = f"""
+SELECT latitude, longitude, count(*)::BIGINT AS n,
+       count(*) FILTER (WHERE traffic_condition = 'High')::BIGINT AS n_high,
+       count(*) FILTER (WHERE traffic_condition = 'High') / count(*) AS high_share,
+       avg(traffic_speed_kmh) AS avg_speed,
+       count(*) FILTER (WHERE accident_report = 1)::BIGINT AS accidents
+FROM ({READINGS_SQL}) WHERE latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY latitude, longitude
+"""
+
+
 def location_condition_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Readings, High share, mean speed and accidents per location."""
     return locations.location_summary(readings(spark, folder))
 
 
+TOP_CONGESTED_LOCATIONS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY high_share DESC, n DESC, latitude, longitude) AS INT) AS rank,
+       latitude, longitude, n, n_high, high_share
+FROM ({LOCATION_CONDITION_SUMMARY_SQL}) WHERE n >= 30
+ORDER BY high_share DESC, n DESC, latitude, longitude LIMIT 10
+"""
+
+
 def top_congested_locations(spark: SparkSession, folder: str) -> DataFrame:
     """The ten locations most often labelled High (at least 30 readings)."""
     return locations.top_congested(readings(spark, folder))
 
 
+WEATHER_IMPACT_SUMMARY_SQL = f"""
+SELECT weather_condition, count(*)::BIGINT AS n,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, weather_condition ASC NULLS LAST) AS INT) AS rank,
+       avg(vehicle_count) AS avg_vehicle_count, avg(traffic_speed_kmh) AS avg_speed,
+       avg(road_occupancy_percent) AS avg_occupancy,
+       count(*) FILTER (WHERE traffic_condition = 'High') / count(*) AS high_share
+FROM ({READINGS_SQL}) GROUP BY weather_condition
+"""
+
+
 def weather_impact_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Traffic under each weather value."""
     return traffic.weather_impact(readings(spark, folder))
@@ -352,6 +419,17 @@ def approx_top_locations(spark: SparkSession, folder: str) -> DataFrame:
     return locations.heavy_hitter_locations(raw_lines(spark, folder))
 
 
+LATE_READINGS_REPORT_SQL = f"""
+SELECT line_no, reading_ts, max_before,
+       CAST(floor(epoch_us(max_before - reading_ts) / 1000000) AS BIGINT) AS lateness_seconds
+FROM (
+  SELECT line_no, reading_ts,
+         max(reading_ts) OVER (ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_before
+  FROM (SELECT line_no, {READING_TIME_SQL} AS reading_ts FROM raw_readings) WHERE reading_ts IS NOT NULL
+) WHERE max_before - reading_ts > INTERVAL 1 HOUR
+"""
+
+
 def late_readings_report(spark: SparkSession, folder: str) -> DataFrame:
     """Landed lines whose time lags the latest earlier line by over an hour."""
     return quality.late_lines(raw_lines(spark, folder))
