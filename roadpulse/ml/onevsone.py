@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import itertools
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
@@ -27,28 +28,37 @@ class OneVsOneSVC(Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol, HasM
     """Fits one LinearSVC per label pair with L2 strength 1 / (C * rows of the pair)."""
 
     @keyword_only
-    def __init__(self, featuresCol="features", labelCol="label", predictionCol="prediction", maxIter=100, C=1.0):
+    def __init__(self, featuresCol="features", labelCol="label", predictionCol="prediction", maxIter=100, C=1.0,
+                 parallelism=4):
         super().__init__()
         self._setDefault(maxIter=100)
         kwargs = dict(self._input_kwargs)
         self.C = kwargs.pop("C", 1.0)
+        self.parallelism = kwargs.pop("parallelism", 4)
         self._set(**kwargs)
 
     def _fit(self, dataset: DataFrame) -> "OneVsOneSVCModel":
         label = self.getLabelCol()
         counts = {int(r[0]): r[1] for r in dataset.groupBy(label).count().collect()}
         classes = sorted(counts)
-        pairs = {}
-        for a, b in itertools.combinations(classes, 2):
+
+        def fit_pair(pair: tuple[int, int]):
+            a, b = pair
             rows = counts[a] + counts[b]
-            pair = dataset.where(F.col(label).isin(float(a), float(b))).withColumn(
+            subset = dataset.where(F.col(label).isin(float(a), float(b))).withColumn(
                 "_y", (F.col(label) == F.lit(float(b))).cast("double")
             )
             svc = LinearSVC(
                 featuresCol=self.getFeaturesCol(), labelCol="_y", maxIter=self.getMaxIter(),
                 regParam=1.0 / (self.C * rows), standardization=False,
             )
-            pairs[(a, b)] = svc.fit(pair)
+            return pair, svc.fit(subset)
+
+        # Pair fits are independent Spark jobs; running several at once keeps
+        # the cluster busy while small pairs iterate, as OneVsRest does.
+        all_pairs = list(itertools.combinations(classes, 2))
+        with ThreadPoolExecutor(max_workers=max(1, min(self.parallelism, len(all_pairs) or 1))) as pool:
+            pairs = dict(pool.map(fit_pair, all_pairs))
         model = OneVsOneSVCModel(pairs, len(classes) and max(classes) + 1)
         model.setFeaturesCol(self.getFeaturesCol()).setPredictionCol(self.getPredictionCol())
         return model
