@@ -11,11 +11,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadpulse.schema import DOUBLE_MEASUREMENTS, SINK_COLUMNS
 from roadpulse.operators import dashboard, evaluation, locations, quality, scoreboard, traffic
 from roadpulse.plans.common import READING_TIME_SQL, READINGS_SQL, model_scores, prediction_rows, raw_lines, readings
 
 # --- predictions table ---------------------------------------------------
 
+TEXT_COLUMNS = ["traffic_light_state", "weather_condition", "traffic_condition"]
+
 DASHBOARD_OVERVIEW_SQL = """
 SELECT count(*)::BIGINT AS total_records,
        round_even(avg(vehicle_count) * 10, 0) / 10 AS avg_vehicle_count,
@@ -109,6 +112,26 @@ def vehicle_time_series(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.vehicle_time_series(prediction_rows(spark, folder))
 
 
+def _missing_sql(table: str, columns: list[tuple[str, str]]) -> str:
+    """Per column: its type and missing count (null, or NaN for doubles), as one unpivoted aggregate."""
+    counts = ", ".join(
+        f"count(*) FILTER (WHERE {c} IS NULL{' OR isnan(' + c + ')' if t == 'double' else ''})::BIGINT AS {c}"
+        for c, t in columns
+    )
+    types = " UNION ALL ".join(f"SELECT '{c}' AS col, '{t}' AS dtype" for c, t in columns)
+    return (
+        f"WITH m AS (SELECT {counts} FROM {table}), "
+        f"u AS (UNPIVOT m ON COLUMNS(*) INTO NAME col VALUE n_missing), t AS ({types}) "
+        'SELECT t.col AS "column", t.dtype, u.n_missing FROM t JOIN u USING (col)'
+    )
+
+
+MISSING_PROFILE_SQL = _missing_sql("prediction_rows", [
+    (c, "double" if c in DOUBLE_MEASUREMENTS or c == "prediction" else "string" if c in TEXT_COLUMNS else "int")
+    for c in SINK_COLUMNS
+])
+
+
 def missing_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Missing values and type of every predictions-table column."""
     return dashboard.missing_profile(prediction_rows(spark, folder))
@@ -132,6 +155,16 @@ def daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.daily_kpis(prediction_rows(spark, folder))
 
 
+DEDUPE_SINK_REPLAYS_SQL = """
+SELECT latitude, longitude, vehicle_count, traffic_speed_kmh, road_occupancy_percent, traffic_light_state,
+       weather_condition, accident_report, sentiment_score, ride_sharing_demand, parking_availability,
+       emission_levels_g_km, energy_consumption_l_h, traffic_condition, year, month, day, hour, is_weekend,
+       prediction, count(*)::BIGINT AS copies
+FROM prediction_rows
+GROUP BY ALL
+"""
+
+
 def dedupe_sink_replays(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct stored rows with the number of times scorer restarts appended each."""
     return dashboard.dedupe_replays(prediction_rows(spark, folder))
