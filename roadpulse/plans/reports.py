@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadpulse.schema import DOUBLE_MEASUREMENTS, SINK_COLUMNS
+from roadpulse.schema import DOUBLE_MEASUREMENTS, RAW_SCHEMA, SINK_COLUMNS
 from roadpulse.operators import dashboard, evaluation, locations, quality, scoreboard, traffic
 from roadpulse.plans.common import READING_TIME_SQL, READINGS_SQL, model_scores, prediction_rows, raw_lines, readings
 
@@ -318,6 +318,24 @@ def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
     return quality.preview(raw_lines(spark, folder))
 
 
+def _profile_sql(table: str, columns: list[tuple[str, str]]) -> str:
+    """Per column: type, rows, missing (null, or NaN for doubles) and distinct present values."""
+    parts = []
+    for c, t in columns:
+        missing = f"{c} IS NULL" + (f" OR isnan({c})" if t == "double" else "")
+        parts.append(
+            f"SELECT '{c}' AS col, '{t}' AS spark_type, count(*)::BIGINT AS n_rows, "
+            f"count(*) FILTER (WHERE {missing})::BIGINT AS n_missing, "
+            f"count(DISTINCT CASE WHEN NOT ({missing}) THEN {c} END)::BIGINT AS n_distinct FROM {table}"
+        )
+    return 'SELECT col AS "column", spark_type, n_rows, n_missing, n_distinct FROM (' + " UNION ALL ".join(parts) + ")"
+
+
+PROFILE_RAW_READINGS_SQL = _profile_sql("raw_readings", [
+    (f.name, f.dataType.simpleString()) for f in RAW_SCHEMA.fields
+])
+
+
 def profile_raw_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Type, rows, missing and distinct values of every landed column."""
     return quality.profile_columns(raw_lines(spark, folder))

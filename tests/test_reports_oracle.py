@@ -29,6 +29,7 @@ ORACLES = {
     "dedupe_raw_readings": (reports.dedupe_raw_readings, reports.DEDUPE_RAW_READINGS_SQL),
     "dedupe_sink_replays": (reports.dedupe_sink_replays, reports.DEDUPE_SINK_REPLAYS_SQL),
     "missing_profile": (reports.missing_profile, reports.MISSING_PROFILE_SQL),
+    "profile_raw_readings": (reports.profile_raw_readings, reports.PROFILE_RAW_READINGS_SQL),
     "calendar_features": (ingest.calendar_features, ingest.CALENDAR_FEATURES_SQL),
     "partition_row_counts": (ingest.partition_row_counts, ingest.PARTITION_ROW_COUNTS_SQL),
     "read_processed_day_range": (ingest.read_processed_day_range, ingest.READ_PROCESSED_DAY_RANGE_SQL),
