@@ -31,7 +31,7 @@ def read_landed_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read headed CSV files with a declared schema: no inference pass over the data.
 
     Columns are bound by position to the declared 15 fields; a malformed value
-    becomes null (PERMISSIVE). ``line_no`` numbers the lines with
+    becomes null (PERMISSIVE), and an empty field is missing. ``line_no`` numbers the lines with
     ``monotonically_increasing_id``: unique and increasing in file order
     within one read, without a shuffle or a single-task numbering pass.
     """
