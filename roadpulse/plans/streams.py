@@ -14,7 +14,7 @@ from roadpulse.ml.registry import load_pipeline
 from roadpulse.plans.common import topic_path
 from roadpulse.plans.modeling import production_model_path
 from roadpulse.schema import DECODED_COLUMNS
-from roadpulse.session import ensure_utc, run_dir
+from roadpulse.session import ensure_utc, prefer_rocksdb_state, run_dir
 from roadpulse.sources.topic import read_topic, read_topic_stream
 from roadpulse.streaming import aggregates, merge, scoring
 from roadpulse.streaming.messages import KEY, decode
@@ -22,6 +22,7 @@ from roadpulse.streaming.messages import KEY, decode
 
 def _stream(spark: SparkSession, folder: str) -> DataFrame:
     ensure_utc(spark)
+    prefer_rocksdb_state(spark)
     return read_topic_stream(spark, topic_path(folder))
 
 

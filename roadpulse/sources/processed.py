@@ -11,19 +11,24 @@ from roadpulse.functions.calendar import date_from_parts
 from roadpulse.schema import DATE_PARTS
 
 
-def write_partitioned(df: DataFrame, path: str, replace: str = "all") -> None:
+def write_partitioned(df: DataFrame, path: str, replace: str = "all", layout: str = "as_landed") -> None:
     """Write ``df`` partitioned by year, month and day.
 
     ``replace="all"`` swaps the whole dataset (a rerun gives the same rows
     once); ``replace="touched"`` rewrites only the day partitions present in
     ``df`` and leaves every other day as it was.
 
-    There is no shuffle before the write: landed lines arrive in rough time
-    order, so each input split spans one or two days and its task writes one
-    file per day it holds. Hashing on the day instead would send a whole
-    day, hundreds of gigabytes at full scale, through one task.
+    ``layout="as_landed"`` writes without a shuffle: landed lines arrive in
+    rough time order, so each input split spans one or two days and its task
+    writes one file per day it holds. When lines arrive unordered, each task
+    would touch every day and write many small files; ``layout="rebalance"``
+    then shuffles rows by day first, and AQE cuts each day into tasks of the
+    advisory partition size, so a large day is split instead of landing in
+    one straggler task and small days are combined.
     """
     mode = "dynamic" if replace == "touched" else "static"
+    if layout == "rebalance":
+        df = df.hint("rebalance", *DATE_PARTS)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", mode)

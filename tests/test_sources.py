@@ -68,3 +68,24 @@ def test_touched_day_overwrite_keeps_other_days(spark):
     assert got == [(1, 1), (3, None), (4, 2)]
     assert read_processed(spark, target).where(F.col("year").isNull()).count() == 1
     assert again.where(F.col("reading_ts") == F.lit(dt.datetime(2024, 3, 2, 11))).count() == 1
+
+
+def test_rebalanced_layout_writes_the_same_rows(spark, sf001):
+    raw = raw_lines(spark, sf001)
+    plain = ingest(raw, f"{run_dir(spark, 'layout-a')}/processed")
+    shuffled = ingest(raw, f"{run_dir(spark, 'layout-b')}/processed", layout="rebalance")
+    assert plain.count() == shuffled.count() == raw.count()
+    assert plain.exceptAll(shuffled).count() == 0
+
+
+def test_whole_overwrite_replaces_every_day(spark):
+    # Made-up lines: a rerun with fewer days must not keep the old days.
+    cols = RAW_COLUMNS
+    schema = ", ".join(f"{c} {t}" for c, t in zip(cols, [
+        "bigint", "string", "double", "double", "int", "double", "double", "string", "string", "int",
+        "double", "int", "int", "double", "double", "string"]))
+    pad = (None,) * (len(cols) - 2)
+    target = f"{run_dir(spark, 'whole-test')}/processed"
+    ingest(spark.createDataFrame([(1, "2024-03-01 10:00:00") + pad, (2, "2024-03-02 10:00:00") + pad], schema), target)
+    back = ingest(spark.createDataFrame([(3, "2024-03-05 10:00:00") + pad], schema), target)
+    assert [(r["line_no"], r["day"]) for r in back.collect()] == [(3, 5)]
