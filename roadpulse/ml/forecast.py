@@ -1,53 +1,99 @@
-"""Next-hour congestion forecast per location from its recent hours.
+"""Next-hour congestion forecast per location from its recent hours, and its backtest.
 
 Readings are first reduced to one row per (location, hour) with the count of
 each observed condition, a decomposable aggregate combined map-side, so the
-hot junction costs one partial row per task and hour. Each location's
-hourly rows (at most one per hour of history) are then weighted by
-recency: an hour h hours before the location's latest hour counts
-``decay ** h``, and only the last ``horizon`` hours count. The forecast for
-the hour after the latest is the condition with the largest weighted share,
-ties to the more severe condition.
+hot junction costs one partial row per task and hour. For every such hour t
+of a location, the forecast for t + 1 hour weighs the location's hours
+t - (horizon - 1) .. t by recency: an hour h hours before t counts
+``decay ** h``. The forecast is the condition with the largest weighted
+share, ties to the more severe condition. The recent hours are gathered by
+a range window of at most ``horizon`` rows per hour, so no location's
+history is ever collected in one place.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Conditions in tie-break order, most severe first.
 CONDITIONS = ["High", "Medium", "Low"]
+LOCATION = ["latitude", "longitude"]
 
 
 def hourly_condition_counts(readings: DataFrame) -> DataFrame:
     rows = readings.where(
         F.col("reading_ts").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     ).withColumn("hour_ts", F.date_trunc("hour", "reading_ts"))
-    return rows.groupBy("latitude", "longitude", "hour_ts").agg(
+    counts = rows.groupBy(*LOCATION, "hour_ts").agg(
         *[F.count_if(F.col("traffic_condition") == c).alias(f"n_{c.lower()}") for c in CONDITIONS]
     )
+    return counts.withColumn("epoch", F.unix_seconds("hour_ts"))
+
+
+def _argmax_condition(values: list[Column]) -> Column:
+    """The condition with the largest value (ties to the more severe), null when all are null or zero."""
+    scores = F.array(*[F.coalesce(v, F.lit(-1.0)).cast("double") for v in values])
+    best = F.array_position(scores, F.array_max(scores)).cast("int")
+    names = F.array(*[F.lit(c) for c in CONDITIONS])
+    return F.when(F.array_max(scores) > 0, F.element_at(names, best))
+
+
+def rolling_forecasts(hourly: DataFrame, horizon_hours: int = 6, decay: float = 0.5) -> DataFrame:
+    """For every (location, hour): weighted condition shares over its recent hours and the forecast."""
+    recent = Window.partitionBy(*LOCATION).orderBy("epoch").rangeBetween(-(horizon_hours - 1) * 3600, 0)
+    hist = F.collect_list(F.struct("epoch", *[f"n_{c.lower()}" for c in CONDITIONS])).over(recent)
+    staged = hourly.withColumn("_hist", hist)
+    def decayed_sum(key: str) -> Column:
+        return F.aggregate(
+            "_hist", F.lit(0.0),
+            lambda acc, x: acc + x[key] * F.pow(F.lit(decay), (F.col("epoch") - x["epoch"]) / F.lit(3600)),
+        )
+
+    weighted = {c: decayed_sum(f"n_{c.lower()}") for c in CONDITIONS}
+    total = sum(weighted.values())
+    shares = {c: F.when(total > 0, weighted[c] / total) for c in CONDITIONS}
+    recent_n = F.aggregate("_hist", F.lit(0).cast("bigint"), lambda acc, x: acc + x["n_high"] + x["n_medium"] + x["n_low"])
+    return staged.select(
+        *LOCATION, "hour_ts", "epoch", *[f"n_{c.lower()}" for c in CONDITIONS],
+        *[shares[c].alias(f"p_{c.lower()}") for c in CONDITIONS],
+        recent_n.cast("bigint").alias("recent_readings"),
+        _argmax_condition([shares[c] for c in CONDITIONS]).alias("forecast_condition"),
+    )
 
 
 def forecast_next_hour(readings: DataFrame, horizon_hours: int = 6, decay: float = 0.5) -> DataFrame:
     """One row per location: its latest hour, the forecast hour and condition, and weighted shares."""
-    hourly = hourly_condition_counts(readings)
-    latest = F.max("hour_ts").over(Window.partitionBy("latitude", "longitude"))
-    aged = hourly.withColumn("age", ((F.unix_seconds("hour_ts") - F.unix_seconds(latest)) / F.lit(-3600)).cast("int"))
-    recent = aged.where(F.col("age") < horizon_hours).withColumn("w", F.pow(F.lit(decay), F.col("age")))
-    per = recent.groupBy("latitude", "longitude").agg(
-        F.max("hour_ts").alias("last_hour"),
-        *[F.sum(F.col(f"n_{c.lower()}") * F.col("w")).alias(f"s_{c.lower()}") for c in CONDITIONS],
-        F.sum(sum(F.col(f"n_{c.lower()}") for c in CONDITIONS)).alias("recent_readings"),
+    rolled = rolling_forecasts(hourly_condition_counts(readings), horizon_hours, decay)
+    latest = F.max("epoch").over(Window.partitionBy(*LOCATION))
+    last = rolled.withColumn("_latest", latest).where(F.col("epoch") == F.col("_latest"))
+    return last.select(
+        *LOCATION,
+        F.col("hour_ts").alias("last_hour"),
+        (F.col("hour_ts") + F.expr("INTERVAL 1 HOUR")).alias("forecast_hour"),
+        "forecast_condition", "p_high", "p_medium", "p_low", "recent_readings",
     )
-    total = sum(F.col(f"s_{c.lower()}") for c in CONDITIONS)
-    shares = [F.when(total > 0, F.col(f"s_{c.lower()}") / total).alias(f"p_{c.lower()}") for c in CONDITIONS]
-    staged = per.select("latitude", "longitude", "last_hour", "recent_readings", *shares)
-    scores = F.array(*[F.coalesce(F.col(f"p_{c.lower()}"), F.lit(-1.0)) for c in CONDITIONS])
-    best = F.array_position(scores, F.array_max(scores))
-    names = F.array(*[F.lit(c) for c in CONDITIONS])
-    return staged.select(
-        "latitude", "longitude", "last_hour",
-        (F.col("last_hour") + F.expr("INTERVAL 1 HOUR")).alias("forecast_hour"),
-        F.when(F.array_max(scores) >= 0, F.element_at(names, best.cast("int"))).alias("forecast_condition"),
-        *[f"p_{c.lower()}" for c in CONDITIONS],
-        "recent_readings",
+
+
+def forecast_backtest(readings: DataFrame, horizon_hours: int = 6, decay: float = 0.5) -> DataFrame:
+    """Held-out accuracy of the forecast over the whole history.
+
+    Every (location, hour t) whose next hour t + 1 has labelled readings is a
+    test case: the forecast made from hours up to t is compared with the
+    most frequent condition observed in t + 1. ``persistence_accuracy`` is
+    the same score for simply repeating hour t's most frequent condition.
+    """
+    rolled = rolling_forecasts(hourly_condition_counts(readings), horizon_hours, decay)
+    order = Window.partitionBy(*LOCATION).orderBy("epoch")
+    nxt = {c: F.lead(f"n_{c.lower()}").over(order) for c in CONDITIONS}
+    cases = rolled.select(
+        "forecast_condition",
+        _argmax_condition([F.col(f"n_{c.lower()}") for c in CONDITIONS]).alias("persisted"),
+        (F.lead("epoch").over(order) == F.col("epoch") + 3600).alias("adjacent"),
+        _argmax_condition(list(nxt.values())).alias("observed"),
+    ).where(F.col("adjacent") & F.col("observed").isNotNull())
+    return cases.agg(
+        F.count(F.lit(1)).alias("forecasts"),
+        F.avg((F.col("forecast_condition") == F.col("observed")).cast("double")).alias("accuracy"),
+        F.avg(F.coalesce(F.col("persisted") == F.col("observed"), F.lit(False)).cast("double")).alias("persistence_accuracy"),
     )

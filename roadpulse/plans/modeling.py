@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.ml import features as fx
 from roadpulse.ml import training
+from roadpulse.ml.forecast import forecast_backtest as backtest
 from roadpulse.ml.forecast import forecast_next_hour
 from roadpulse.ml.registry import load_pipeline, model_dir, model_exists, save_model
 from roadpulse.plans.common import raw_lines, readings
@@ -186,3 +187,8 @@ def backfill_predictions_table(spark: SparkSession, folder: str) -> DataFrame:
 def forecast_next_hour_condition(spark: SparkSession, folder: str) -> DataFrame:
     """Per location, the congestion condition forecast for the hour after its latest readings."""
     return forecast_next_hour(readings(spark, folder))
+
+
+def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out accuracy of the next-hour forecast over the whole history, beside repeating the last hour."""
+    return backtest(readings(spark, folder))
