@@ -7,6 +7,7 @@ import datetime as dt
 import json
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from roadpulse.ml.registry import load_pipeline
@@ -16,12 +17,19 @@ from roadpulse.session import run_dir
 from roadpulse.sources.topic import read_topic
 from roadpulse.streaming import scoring
 
+@pytest.fixture(params=["sf001", "odd"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
 WIRE_DOUBLES = ["Latitude", "Longitude", "Traffic_Speed_kmh", "Road_Occupancy_%", "Sentiment_Score",
                 "Emission_Levels_g_km", "Energy_Consumption_L_h"]
 
 
 def _decode_py(payload: bytes):
     """Reference decoder: a UTF-8 JSON object, else None."""
+    if payload is None:
+        return None
     try:
         obj = json.loads(bytes(payload).decode("utf-8"))
     except (UnicodeDecodeError, ValueError):
@@ -49,14 +57,14 @@ def _messages(spark, folder) -> pd.DataFrame:
         ts = _parse_ts(obj.get("Timestamp")) if obj else None
         out.append({
             "kafka_partition": r["kafka_partition"], "msg_offset": r["msg_offset"], "broker_ts": r["broker_ts"],
-            "payload": bytes(r["payload"]), "obj": obj, "event_ts": ts,
+            "payload": None if r["payload"] is None else bytes(r["payload"]), "obj": obj, "event_ts": ts,
         })
     return pd.DataFrame(out)
 
 
-def test_decode_matches_python_json(spark, sf001):
-    got = {(r["kafka_partition"], r["msg_offset"]): r for r in streams.decode_stream_messages(spark, sf001).collect()}
-    msgs = _messages(spark, sf001)
+def test_decode_matches_python_json(spark, folder):
+    got = {(r["kafka_partition"], r["msg_offset"]): r for r in streams.decode_stream_messages(spark, folder).collect()}
+    msgs = _messages(spark, folder)
     assert len(got) == len(msgs)
     for m in msgs.itertuples():
         row = got[(m.kafka_partition, m.msg_offset)]
@@ -83,10 +91,10 @@ def test_stream_scores_equal_batch_and_restart_adds_nothing(spark, sf001):
     assert joined.where(F.col("prediction") != F.col("b")).count() == 0
 
 
-def test_quarantine_reasons(spark, sf001):
-    got = {(r[0], r[1]): r[2] for r in streams.quarantine_bad_messages(spark, sf001).select("kafka_partition", "msg_offset", "reason").collect()}
-    vocab = set(scoring.model_vocabulary(load_pipeline(modeling.production_model_path(spark, sf001))))
-    for m in _messages(spark, sf001).itertuples():
+def test_quarantine_reasons(spark, folder):
+    got = {(r[0], r[1]): r[2] for r in streams.quarantine_bad_messages(spark, folder).select("kafka_partition", "msg_offset", "reason").collect()}
+    vocab = set(scoring.model_vocabulary(load_pipeline(modeling.production_model_path(spark, folder))))
+    for m in _messages(spark, folder).itertuples():
         if m.obj is None:
             want = "undecodable"
         elif m.event_ts is None or pd.isna(m.event_ts):
@@ -111,13 +119,13 @@ def test_exactly_once_survives_retried_batch(spark, sf001):
     assert scoring.read_sink(spark, target).count() == batch.count() == out.count()
 
 
-def test_dedupe_redelivered_matches_first_delivery(spark, sf001):
-    got = {bytes(r["payload"]): r for r in streams.stream_dedupe_redelivered(spark, sf001).collect()}
-    msgs = _messages(spark, sf001).sort_values(["broker_ts", "kafka_partition", "msg_offset"])
-    want = msgs.groupby("payload", sort=False).agg(first=("msg_offset", "first"), part=("kafka_partition", "first"), copies=("msg_offset", "size"))
+def test_dedupe_redelivered_matches_first_delivery(spark, folder):
+    got = {None if r["payload"] is None else bytes(r["payload"]): r for r in streams.stream_dedupe_redelivered(spark, folder).collect()}
+    msgs = _messages(spark, folder).sort_values(["broker_ts", "kafka_partition", "msg_offset"])
+    want = msgs.groupby("payload", sort=False, dropna=False).agg(first=("msg_offset", "first"), part=("kafka_partition", "first"), copies=("msg_offset", "size"))
     assert len(got) == len(want)
     for payload, w in want.iterrows():
-        r = got[payload]
+        r = got[None if not isinstance(payload, bytes) else payload]
         assert (r["kafka_partition"], r["msg_offset"], r["copies"]) == (w["part"], w["first"], w["copies"])
 
 
@@ -127,29 +135,29 @@ def _on_time(msgs: pd.DataFrame) -> pd.DataFrame:
     return ok[~late]
 
 
-def test_hourly_counts_match_brute_force(spark, sf001):
-    msgs = _on_time(_messages(spark, sf001))
+def test_hourly_counts_match_brute_force(spark, folder):
+    msgs = _on_time(_messages(spark, folder))
     msgs["window_start"] = pd.to_datetime(msgs.event_ts).dt.floor("h")
     msgs["cond"] = [o.get("Traffic_Condition") if isinstance(o.get("Traffic_Condition"), str) else None for o in msgs.obj]
     want = msgs.groupby(["window_start", "cond"], dropna=False).size()
-    got = {(r[0], r[1]): r[2] for r in streams.stream_hourly_condition_counts(spark, sf001).collect()}
+    got = {(r[0], r[1]): r[2] for r in streams.stream_hourly_condition_counts(spark, folder).collect()}
     assert len(got) == len(want)
     for (w, c), n in want.items():
         assert got[(w.to_pydatetime(), None if pd.isna(c) else c)] == n
 
 
-def test_late_messages_match_brute_force(spark, sf001):
-    msgs = _messages(spark, sf001)
+def test_late_messages_match_brute_force(spark, folder):
+    msgs = _messages(spark, folder)
     ok = msgs[msgs.obj.notna() & msgs.event_ts.notna()]
     lag = pd.to_datetime(ok.broker_ts) - pd.to_datetime(ok.event_ts)
     want = {(r.kafka_partition, r.msg_offset): int(d.total_seconds()) for r, d in zip(ok.itertuples(), lag) if d > pd.Timedelta(hours=2)}
-    got = {(r[0], r[1]): r[4] for r in streams.stream_late_messages(spark, sf001).collect()}
+    got = {(r[0], r[1]): r[4] for r in streams.stream_late_messages(spark, folder).collect()}
     assert got == want
 
 
-def test_running_kpis_match_batch(spark, sf001):
-    row = streams.stream_running_kpis(spark, sf001).first()
-    msgs = _messages(spark, sf001)
+def test_running_kpis_match_batch(spark, folder):
+    row = streams.stream_running_kpis(spark, folder).first()
+    msgs = _messages(spark, folder)
     decoded = msgs[msgs.obj.notna()]
     counts = [o.get("Vehicle_Count") for o in decoded.obj]
     counts = [c for c in counts if isinstance(c, int) and not isinstance(c, bool)]
@@ -158,11 +166,11 @@ def test_running_kpis_match_batch(spark, sf001):
     assert row["avg_vehicle_count"] == round(sum(counts) / len(counts) * 10) / 10
 
 
-def test_upsert_keeps_latest_per_identity(spark, sf001):
-    got = streams.upsert_readings_by_identity(spark, sf001)
+def test_upsert_keeps_latest_per_identity(spark, folder):
+    got = streams.upsert_readings_by_identity(spark, folder)
     rows = {(r["timestamp_text"], r["latitude"], r["longitude"]): (r["kafka_partition"], r["msg_offset"]) for r in got.collect()}
-    decoded = streams.decode_stream_messages(spark, sf001).join(
-        read_topic(spark, topic_path(sf001)).select("kafka_partition", "msg_offset", "broker_ts"), ["kafka_partition", "msg_offset"]
+    decoded = streams.decode_stream_messages(spark, folder).join(
+        read_topic(spark, topic_path(folder)).select("kafka_partition", "msg_offset", "broker_ts"), ["kafka_partition", "msg_offset"]
     ).where("decoded AND timestamp_text IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL").toPandas()
     decoded = decoded.sort_values(["broker_ts", "kafka_partition", "msg_offset"])
     last = decoded.groupby(["timestamp_text", "latitude", "longitude"]).tail(1)
