@@ -34,3 +34,16 @@ def jdbc_scan(
             properties=properties,
         )
     return spark.read.jdbc(url=url, table=table, properties=properties)
+
+
+def jdbc_batch_writer(url: str, table: str, properties: dict):
+    """A micro-batch writer for ``start_scoring``: appends each batch to a database table.
+
+    Appends are at-least-once: a batch retried after a failure is written
+    again, so use the idempotent Parquet sink where duplicates matter.
+    """
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        jdbc_append(df, url, table, properties)
+
+    return write
