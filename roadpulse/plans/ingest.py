@@ -7,7 +7,6 @@ import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roadpulse.functions.calendar import calendar_columns, parse_reading_time
 from roadpulse.functions.wire import encode_reading

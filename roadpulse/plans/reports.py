@@ -11,14 +11,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadpulse.schema import DOUBLE_MEASUREMENTS, RAW_SCHEMA, SINK_COLUMNS
 from roadpulse.operators import dashboard, evaluation, locations, quality, scoreboard, traffic
 from roadpulse.plans.common import READING_TIME_SQL, READINGS_SQL, model_scores, prediction_rows, raw_lines, readings
+from roadpulse.schema import DOUBLE_MEASUREMENTS, RAW_SCHEMA, SINK_COLUMNS, TEXT_MEASUREMENTS
 
 # --- predictions table ---------------------------------------------------
 
-TEXT_COLUMNS = ["traffic_light_state", "weather_condition", "traffic_condition"]
-
 DASHBOARD_OVERVIEW_SQL = """
 SELECT count(*)::BIGINT AS total_records,
        round_even(avg(vehicle_count) * 10, 0) / 10 AS avg_vehicle_count,
@@ -127,7 +125,7 @@ def _missing_sql(table: str, columns: list[tuple[str, str]]) -> str:
 
 
 MISSING_PROFILE_SQL = _missing_sql("prediction_rows", [
-    (c, "double" if c in DOUBLE_MEASUREMENTS or c == "prediction" else "string" if c in TEXT_COLUMNS else "int")
+    (c, "double" if c in DOUBLE_MEASUREMENTS or c == "prediction" else "string" if c in TEXT_MEASUREMENTS else "int")
     for c in SINK_COLUMNS
 ])
 

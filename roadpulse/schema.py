@@ -37,6 +37,7 @@ DOUBLE_MEASUREMENTS = [
     "latitude", "longitude", "traffic_speed_kmh", "road_occupancy_percent", "sentiment_score",
     "emission_levels_g_km", "energy_consumption_l_h",
 ]
+TEXT_MEASUREMENTS = ["traffic_light_state", "weather_condition", "traffic_condition"]
 DATE_PARTS = ["year", "month", "day"]
 
 # Processed readings: the ingest output, partitioned by the date parts.
