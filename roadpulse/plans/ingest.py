@@ -79,6 +79,28 @@ def partition_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     return quality.partition_row_counts(clean_readings(raw_lines(spark, folder)))
 
 
+_CONTENT = (
+    "timestamp_text, latitude, longitude, vehicle_count, traffic_speed_kmh, road_occupancy_pct, traffic_light_state, "
+    "weather_condition, accident_report, sentiment_score, ride_sharing_demand, parking_availability, "
+    "emission_levels_g_km, energy_consumption_l_h, traffic_condition"
+)
+
+DATA_QUALITY_REPORT_SQL = f"""
+WITH r AS (SELECT *, {READING_TIME_SQL} AS reading_ts FROM raw_readings),
+rep AS (SELECT row_number() OVER (PARTITION BY {_CONTENT} ORDER BY line_no) AS k FROM raw_readings)
+SELECT 'timestamp_missing' AS "check", count(*) FILTER (WHERE timestamp_text IS NULL)::BIGINT AS n FROM r
+UNION ALL SELECT 'timestamp_unparsable', count(*) FILTER (WHERE timestamp_text IS NOT NULL AND reading_ts IS NULL) FROM r
+UNION ALL SELECT 'location_missing', count(*) FILTER (WHERE latitude IS NULL OR longitude IS NULL) FROM r
+UNION ALL SELECT 'occupancy_nan', count(*) FILTER (WHERE isnan(road_occupancy_pct)) FROM r
+UNION ALL SELECT 'occupancy_above_100', count(*) FILTER (WHERE NOT isnan(road_occupancy_pct) AND road_occupancy_pct > 100) FROM r
+UNION ALL SELECT 'speed_nan', count(*) FILTER (WHERE isnan(traffic_speed_kmh)) FROM r
+UNION ALL SELECT 'weather_noncanonical', count(*) FILTER (WHERE weather_condition NOT IN ('Clear', 'Rain', 'Fog', 'Snow')) FROM r
+UNION ALL SELECT 'light_noncanonical', count(*) FILTER (WHERE traffic_light_state NOT IN ('Red', 'Green', 'Yellow')) FROM r
+UNION ALL SELECT 'label_noncanonical', count(*) FILTER (WHERE traffic_condition NOT IN ('High', 'Medium', 'Low')) FROM r
+UNION ALL SELECT 'repeated_line', count(*) FILTER (WHERE k > 1) FROM rep
+"""
+
+
 def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Lines failing each of the ten defect checks.
 

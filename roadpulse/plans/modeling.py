@@ -18,7 +18,7 @@ from roadpulse.ml import training
 from roadpulse.ml.forecast import forecast_backtest as backtest
 from roadpulse.ml.forecast import forecast_next_hour
 from roadpulse.ml.registry import load_pipeline, model_dir, model_exists, save_model
-from roadpulse.plans.common import raw_lines, readings
+from roadpulse.plans.common import READINGS_SQL, raw_lines, readings
 from roadpulse.schema import SINK_COLUMNS
 from roadpulse.session import run_dir
 
@@ -46,16 +46,44 @@ def production_model_path(spark: SparkSession, folder: str) -> str:
     return path
 
 
+# Usable readings and their keyed split, in SQL (DuckDB dialect).
+USABLE_SPLIT_SQL = f"""
+SELECT *, CASE WHEN line_no % 10 < 7 THEN 'train' ELSE 'test' END AS split FROM ({READINGS_SQL})
+WHERE traffic_condition IS NOT NULL AND weather_condition IS NOT NULL AND reading_ts IS NOT NULL
+"""
+
+TRAIN_TEST_SPLIT_KEYED_SQL = f"SELECT line_no, split FROM ({USABLE_SPLIT_SQL})"
+
+
 def train_test_split_keyed(spark: SparkSession, folder: str) -> DataFrame:
     """Every usable reading with its fixed 'train' or 'test' assignment."""
     return _split(spark, folder).select("line_no", "split")
 
 
+IMPUTATION_MEANS_SQL = f"""
+SELECT avg(vehicle_count) AS vehicle_count_mean, CAST(trunc(avg(vehicle_count)) AS INT) AS vehicle_count_fill,
+       avg(road_occupancy_percent) AS road_occupancy_mean
+FROM ({USABLE_SPLIT_SQL}) WHERE split = 'train'
+"""
+
+
 def imputation_means(spark: SparkSession, folder: str) -> DataFrame:
     """Fill values for missing counts and occupancy, from training rows only."""
     return fx.imputation_means(_train(spark, folder))
 
 
+CATEGORY_INDEX_SQL = f"""
+WITH t AS (SELECT * FROM ({USABLE_SPLIT_SQL}) WHERE split = 'train'),
+c AS (
+  SELECT 'traffic_condition' AS feature, traffic_condition AS value, count(*)::BIGINT AS n FROM t GROUP BY 2
+  UNION ALL
+  SELECT 'weather_condition' AS feature, weather_condition AS value, count(*)::BIGINT AS n FROM t GROUP BY 2
+)
+SELECT feature, value, n, CAST(row_number() OVER (PARTITION BY feature ORDER BY n DESC, value) - 1 AS INT) AS index
+FROM c
+"""
+
+
 def category_index(spark: SparkSession, folder: str) -> DataFrame:
     """Label and weather codes by descending training frequency."""
     return fx.category_index(_train(spark, folder))

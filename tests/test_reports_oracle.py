@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from roadpulse.plans import common, ingest, reports
+from roadpulse.plans import common, ingest, modeling, reports
 from tests.compare import assert_same, duck
 
 ORACLES = {
@@ -34,6 +34,10 @@ ORACLES = {
     "partition_row_counts": (ingest.partition_row_counts, ingest.PARTITION_ROW_COUNTS_SQL),
     "read_processed_day_range": (ingest.read_processed_day_range, ingest.READ_PROCESSED_DAY_RANGE_SQL),
     "ingest_csv_to_parquet": (ingest.ingest_csv_to_parquet, common.PROCESSED_READINGS_SQL),
+    "data_quality_report": (ingest.data_quality_report, ingest.DATA_QUALITY_REPORT_SQL),
+    "train_test_split_keyed": (modeling.train_test_split_keyed, modeling.TRAIN_TEST_SPLIT_KEYED_SQL),
+    "imputation_means": (modeling.imputation_means, modeling.IMPUTATION_MEANS_SQL),
+    "category_index": (modeling.category_index, modeling.CATEGORY_INDEX_SQL),
 }
 for _name in [
     "emission_energy_by_condition", "accident_hotspots", "parking_demand_by_hour", "hourly_congestion_profile",
