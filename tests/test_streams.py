@@ -164,6 +164,12 @@ def test_running_kpis_match_batch(spark, folder):
     assert row["total_messages"] == len(msgs)
     assert row["decoded_messages"] == len(decoded)
     assert row["avg_vehicle_count"] == round(sum(counts) / len(counts) * 10) / 10
+    locations = {
+        (float(o["Latitude"]), float(o["Longitude"])) for o in decoded.obj
+        if isinstance(o.get("Latitude"), (int, float)) and not isinstance(o.get("Latitude"), bool)
+        and isinstance(o.get("Longitude"), (int, float)) and not isinstance(o.get("Longitude"), bool)
+    }
+    assert row["unique_locations"] == len(locations)
 
 
 def test_upsert_keeps_latest_per_identity(spark, folder):
@@ -178,11 +184,22 @@ def test_upsert_keeps_latest_per_identity(spark, folder):
     assert rows == want
 
 
-def test_sliding_windows_cover_three_starts(spark, sf001):
-    got = streams.stream_sliding_location_load(spark, sf001)
-    msgs = _on_time(_messages(spark, sf001))
-    located = [o for o in msgs.obj if isinstance(o.get("Latitude"), (int, float)) and isinstance(o.get("Longitude"), (int, float))]
-    assert got.agg(F.sum("n")).first()[0] == 3 * len(located)
-    starts = got.select(F.minute("window_start") % 10).distinct().collect()
-    assert [s[0] for s in starts] == [0]
-    assert got.where(F.col("window_start") > F.lit(dt.datetime(2030, 1, 1))).count() == 0
+def test_sliding_windows_match_brute_force(spark, folder):
+    msgs = _on_time(_messages(spark, folder))
+    counts: dict = {}
+    for o, ts in zip(msgs.obj, msgs.event_ts):
+        lat, lon = o.get("Latitude"), o.get("Longitude")
+        if not all(isinstance(v, (int, float)) and not isinstance(v, bool) for v in (lat, lon)):
+            continue
+        vc = o.get("Vehicle_Count")
+        vc = vc if isinstance(vc, int) and not isinstance(vc, bool) else None
+        first = pd.Timestamp(ts).floor("10min") - pd.Timedelta(minutes=20)
+        for k in range(3):
+            key = ((first + pd.Timedelta(minutes=10 * k)).to_pydatetime(), float(lat), float(lon))
+            n, s, c = counts.get(key, (0, 0, 0))
+            counts[key] = (n + 1, s + (vc or 0), c + (vc is not None))
+    got = {(r[0], r[1], r[2]): (r[3], r[4]) for r in streams.stream_sliding_location_load(spark, folder).collect()}
+    assert set(got) == set(counts)
+    for key, (n, s, c) in counts.items():
+        assert got[key][0] == n
+        assert got[key][1] == (pytest.approx(s / c) if c else None)
