@@ -176,3 +176,11 @@ def test_logistic_regression_matches_exact_optimum(spark, sf001):
     assert set(got) == set(exact)
     agree = np.mean([got[i] == exact[i] for i in got])
     assert agree >= 0.99
+
+
+def test_linear_models_predict_every_test_row_with_known_weather(spark, odd):
+    train = modeling._train(spark, odd)
+    vocab = fx.weather_vocabulary(fx.fit_preprocessing(train, "comparison"))
+    want = {r[0] for r in fx.known_weather(modeling._test(spark, odd), vocab).select("line_no").collect()}
+    got = {r[0] for r in modeling.train_logistic_regression(spark, odd).select("line_no").collect()}
+    assert got == want
