@@ -10,9 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from roadpulse.session import path_exists, stable_dir
 
 
-def save_model(model, path: str) -> None:
-    """Store a fitted model, replacing whatever the path held."""
+READY = "ready"
+
+
+def save_model(model, path: str, session: SparkSession | None = None) -> None:
+    """Store a fitted model, replacing whatever the path held, then mark it complete.
+
+    The overwrite removes the old marker with the old model; the marker is
+    written only after every stage is saved, so a save cut short by a lost
+    driver or executor is never mistaken for a usable model.
+    """
     model.write().overwrite().save(path)
+    spark = session or SparkSession.getActiveSession()
+    spark.createDataFrame([(path,)], "value string").coalesce(1).write.mode("overwrite").text(f"{path}/{READY}")
 
 
 def load_pipeline(path: str, session: SparkSession | None = None) -> PipelineModel:
@@ -43,4 +53,5 @@ def model_dir(spark: SparkSession, kind: str, source: DataFrame) -> str:
 
 
 def model_exists(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, f"{path}/metadata/_SUCCESS")
+    """Whether a completely saved model is at ``path``."""
+    return path_exists(spark, f"{path}/{READY}/_SUCCESS")
