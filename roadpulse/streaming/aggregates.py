@@ -49,18 +49,22 @@ def read_batches(spark, path: str) -> DataFrame | None:
     return spark.read.parquet(path)
 
 
-def hourly_condition_counts(messages: DataFrame, watermark: str | None = WATERMARK_DELAY) -> DataFrame:
-    """On-time messages per UTC hour window and observed condition."""
-    rows = on_time_events(messages)
+def _since(rows: DataFrame, since) -> DataFrame:
+    return rows if since is None else rows.where(F.col("event_ts") >= since)
+
+
+def hourly_condition_counts(messages: DataFrame, watermark: str | None = WATERMARK_DELAY, since=None) -> DataFrame:
+    """On-time messages per UTC hour window and observed condition (events from ``since`` on, if given)."""
+    rows = _since(on_time_events(messages), since)
     if watermark:
         rows = rows.withWatermark("event_ts", watermark)
     counts = rows.groupBy(F.window("event_ts", "1 hour"), "traffic_condition").agg(F.count(F.lit(1)).alias("n"))
     return counts.select(F.col("window.start").alias("window_start"), "traffic_condition", "n")
 
 
-def sliding_location_load(messages: DataFrame, watermark: str | None = WATERMARK_DELAY) -> DataFrame:
+def sliding_location_load(messages: DataFrame, watermark: str | None = WATERMARK_DELAY, since=None) -> DataFrame:
     """On-time messages and mean vehicle count per location in 30-minute windows sliding by 10 minutes."""
-    rows = on_time_events(messages).where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    rows = _since(on_time_events(messages), since).where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     if watermark:
         rows = rows.withWatermark("event_ts", watermark)
     agg = rows.groupBy(F.window("event_ts", "30 minutes", "10 minutes"), "latitude", "longitude").agg(
@@ -75,13 +79,27 @@ def start_windowed(stream: DataFrame, kind: str, sink: str, checkpoint: str, tri
     return _start(agg, sink, checkpoint, "append", trigger)
 
 
-def drain_windows(emitted: DataFrame | None, replayed: DataFrame) -> DataFrame:
-    """Emitted windows plus the ones still open at the end of a bounded replay."""
+# Window slide of each windowed job: the gap between consecutive window starts.
+SLIDES = {"hourly": "1 hour", "sliding": "10 minutes"}
+
+
+def drain_windows(spark, emitted: DataFrame | None, replayed: DataFrame, kind: str) -> DataFrame:
+    """Emitted windows plus the ones still open at the end of a bounded replay.
+
+    The watermark closes windows in order of their end, so every window
+    starting after the last emitted one is still open and every other one
+    was emitted. Only events from the first open window's start on are
+    aggregated again; the last emitted start is a scalar subquery.
+    """
+    aggregate = hourly_condition_counts if kind == "hourly" else sliding_location_load
     if emitted is None:
-        return replayed
-    emitted = emitted.select(*replayed.columns)
-    done = emitted.select("window_start").distinct()
-    return emitted.unionByName(replayed.join(done, "window_start", "left_anti"))
+        return aggregate(replayed, watermark=None)
+    columns = aggregate(replayed, watermark=None).columns
+    emitted = emitted.select(*columns)
+    last = F.coalesce(emitted.agg(F.max("window_start")).scalar(), F.lit("0001-01-01 00:00:00").cast("timestamp"))
+    first_open = last + F.expr(f"INTERVAL {SLIDES[kind]}")
+    tail = aggregate(replayed, watermark=None, since=first_open).where(F.col("window_start") > last)
+    return emitted.unionByName(tail)
 
 
 def late_messages(messages: DataFrame, max_delay_hours: int = 2) -> DataFrame:
