@@ -87,7 +87,13 @@ def _windowed(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     aggregates.start_windowed(_stream(spark, folder), kind, f"{out}/windows", f"{out}/checkpoint").awaitTermination()
     emitted = aggregates.read_batches(spark, f"{out}/windows")
     emitted = emitted.drop("batch_id") if emitted is not None else None
-    return aggregates.drain_windows(spark, emitted, _replay(spark, folder), kind)
+    replay = _replay(spark, folder)
+    open_windows = (
+        aggregates.hourly_condition_counts(replay, watermark=None)
+        if kind == "hourly"
+        else aggregates.sliding_location_load(replay, watermark=None)
+    )
+    return aggregates.drain_windows(emitted, open_windows)
 
 
 def stream_hourly_condition_counts(spark: SparkSession, folder: str) -> DataFrame:
