@@ -45,6 +45,16 @@ def with_split(df: DataFrame) -> DataFrame:
     return df.withColumn("split", split_column())
 
 
+def random_split(df: DataFrame, weights: tuple[float, float] = (0.7, 0.3), seed: int = 42) -> list[DataFrame]:
+    """Seeded random split.
+
+    Its sizes and membership depend on the input's partitioning and row
+    order, so two runs over differently laid out data can differ; use the
+    keyed ``split_column`` wherever models or metrics are compared.
+    """
+    return df.randomSplit(list(weights), seed)
+
+
 def label_indexer() -> StringIndexer:
     """Label codes by descending training frequency, ties alphabetical: 0 is the commonest label."""
     return StringIndexer(inputCol=LABEL_SOURCE, outputCol="label", stringOrderType="frequencyDesc")

@@ -65,12 +65,30 @@ def filter_by_condition(predictions: DataFrame, condition: str) -> DataFrame:
     return predictions.where(F.col("traffic_condition") == F.lit(condition)).select(*MAP_POINT_COLUMNS)
 
 
-def filter_by_date_range(predictions: DataFrame, start: dt.date | str, end: dt.date | str) -> DataFrame:
+def default_date_range(as_of: dt.date | str) -> tuple[dt.date, dt.date]:
+    """The dashboard's default range: the first of ``as_of``'s month through ``as_of``."""
+    day = dt.date.fromisoformat(str(as_of))
+    return day.replace(day=1), day
+
+
+def filter_by_date_range(
+    predictions: DataFrame,
+    start: dt.date | str | None = None,
+    end: dt.date | str | None = None,
+    as_of: dt.date | str | None = None,
+) -> DataFrame:
     """Rows whose date from year, month, day lies in [start, end]; all columns kept.
 
-    The predicate reads only the date parts, so on a table partitioned by
-    them the scan prunes to the matching days.
+    Missing bounds default to the first of ``as_of``'s month and ``as_of``
+    itself; ``as_of`` is passed in rather than read from the clock, so a
+    rerun gives the same rows. The predicate reads only the date parts, so
+    on a table partitioned by them the scan prunes to the matching days.
     """
+    if start is None or end is None:
+        if as_of is None:
+            raise ValueError("give start and end, or as_of for the default range")
+        lo, hi = default_date_range(as_of)
+        start, end = start or lo, end or hi
     day = date_from_parts("year", "month", "day")
     lo, hi = dt.date.fromisoformat(str(start)), dt.date.fromisoformat(str(end))
     return predictions.where(day.between(F.lit(lo), F.lit(hi))).select(*SINK_COLUMNS)

@@ -32,13 +32,13 @@ QUALITY_CHECKS = [
 LINE_RUN = 1 << 20
 
 
-def preview(raw: DataFrame, n: int = 5) -> DataFrame:
-    """The ``n`` lines with the smallest line_no, as stored.
+def preview(raw: DataFrame, n: int = 5, order_by: list[str] | None = None) -> DataFrame:
+    """The first ``n`` rows in ``order_by`` order (default: smallest line_no), as stored.
 
     ``orderBy().limit()`` plans as a per-task top-n merged once, so no task
     sorts the table.
     """
-    return raw.orderBy("line_no").limit(n)
+    return raw.orderBy(*(order_by or ["line_no"])).limit(n)
 
 
 def profile_columns(raw: DataFrame) -> DataFrame:

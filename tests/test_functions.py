@@ -125,3 +125,24 @@ def test_accuracy_and_weighted_f1_from_class_counts(spark):
     row = df.agg(*class_counts()).select((F.col("correct") / F.col("n")).alias("a"), weighted_f1_expr().alias("f")).first()
     assert row["a"] == pytest.approx(0.5)
     assert row["f"] == pytest.approx(7 / 15)
+
+
+def test_date_range_defaults_to_month_to_date(spark):
+    from roadpulse.operators.dashboard import default_date_range, filter_by_date_range
+    from roadpulse.schema import SINK_COLUMNS
+
+    assert default_date_range("2024-03-17") == (dt.date(2024, 3, 1), dt.date(2024, 3, 17))
+    parts = spark.createDataFrame([(2024, 2, 29), (2024, 3, 1), (2024, 3, 17), (2024, 3, 18), (2024, 2, 30)],
+                                  "year int, month int, day int")
+    df = parts.select(*[F.col(c) if c in ("year", "month", "day") else F.lit(None).alias(c) for c in SINK_COLUMNS])
+    got = sorted((r["month"], r["day"]) for r in filter_by_date_range(df, as_of="2024-03-17").collect())
+    assert got == [(3, 1), (3, 17)]
+
+
+def test_random_split_covers_every_row_once(spark):
+    from roadpulse.ml.features import random_split
+
+    df = spark.range(1000)
+    train, test = random_split(df)
+    assert train.count() + test.count() == 1000
+    assert train.join(test, "id").count() == 0
