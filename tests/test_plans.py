@@ -31,3 +31,13 @@ def test_scoring_and_reports_run_without_python(spark, sf001):
     ]:
         plan = _plan(df)
         assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_dashboard_date_filter_prunes_a_partitioned_predictions_table(spark, sf001):
+    from roadpulse.operators import dashboard
+
+    table = modeling.backfill_predictions_table(spark, sf001)
+    plan = _plan(dashboard.filter_by_date_range(table, "2024-03-01", "2024-03-31"))
+    scan = [line for line in plan.split("\n") if "FileScan" in line][0]
+    part = scan[scan.index("PartitionFilters: ["):]
+    assert "year" in part and "month" in part and "day" in part
