@@ -75,13 +75,19 @@ def copy_groups(raw: DataFrame) -> DataFrame:
 def repeated_lines(raw: DataFrame) -> DataFrame:
     """Line numbers of lines that repeat an earlier line field for field.
 
-    A line is a repeat when another line with a smaller line_no has the same
-    content. Grouping by the full content makes each group one line plus its
-    few copies, so no group is hot.
+    A line is a repeat when a line with a smaller line_no has the same
+    content (null equal to null, NaN to NaN). The first line_no of each
+    content is a min per group, combined map-side, so even a group of
+    copies holding a large share of all lines reaches the shuffle as one
+    row per task. Lines are then matched back to their group's first
+    line_no on null-safe content keys; that side has one row per content,
+    and AQE splits a hot content's partition across tasks.
     """
     content = [c for c in raw.columns if c != "line_no"]
-    first = Window.partitionBy(*content).orderBy("line_no")
-    return raw.select("line_no", F.row_number().over(first).alias("_k"), *content).where("_k > 1").select("line_no")
+    firsts = raw.groupBy(*content).agg(F.min("line_no").alias("_first"))
+    on = [raw[c].eqNullSafe(firsts[c]) for c in content]
+    matched = raw.join(firsts, on, "inner")
+    return matched.where(raw["line_no"] > F.col("_first")).select(raw["line_no"])
 
 
 def failing_checks(raw: DataFrame) -> DataFrame:

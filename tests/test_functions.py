@@ -146,3 +146,19 @@ def test_random_split_covers_every_row_once(spark):
     train, test = random_split(df)
     assert train.count() + test.count() == 1000
     assert train.join(test, "id").count() == 0
+
+
+def test_hot_copy_group_is_counted_whole(spark):
+    from roadpulse.operators.quality import copy_groups, repeated_lines
+    from roadpulse.schema import RAW_SCHEMA
+
+    # Made-up lines: a third are one repeated line, with null and NaN fields.
+    hot = (None, 47.2, 6.0, 10, float("nan"), 5.0, "Red", "Clear", 0, 0.1, 1, 2, 3.0, 4.0, "Low")
+    rows = [(i,) + hot for i in range(40)]
+    rows += [(100 + i, "2024-03-01 10:00:00", 47.0 + i, 6.0, i, 1.0, 2.0, "Red", "Rain", 0, 0.0, 1, 1, 1.0, 1.0, "High")
+             for i in range(80)]
+    df = spark.createDataFrame(rows, RAW_SCHEMA).repartition(8)
+    repeats = sorted(r[0] for r in repeated_lines(df).collect())
+    assert repeats == list(range(1, 40))
+    groups = {r["line_no"]: r["copies"] for r in copy_groups(df).collect()}
+    assert groups[0] == 40 and sum(groups.values()) == 120 and len(groups) == 81
