@@ -23,6 +23,19 @@ def encode_reading(columns: list[str], ts_col: str = "reading_ts") -> Column:
     return F.to_json(F.struct(*fields))
 
 
+def is_json_object(text: Column) -> Column:
+    """True when ``text`` is valid UTF-8 holding exactly one JSON object.
+
+    ``json_object_keys`` is null for anything that does not start as a
+    well-formed object (junk, arrays, null, truncated text); the end check
+    rejects text trailing after the object, which the parser would ignore.
+    """
+    return F.coalesce(
+        F.is_valid_utf8(text) & F.json_object_keys(text).isNotNull() & text.rlike(r"\}\s*$"),
+        F.lit(False),
+    )
+
+
 def decode_payload(payload: Column | str) -> dict[str, Column]:
     """Columns of a decoded message payload, keyed by sink name, plus ``decoded``.
 
@@ -33,7 +46,7 @@ def decode_payload(payload: Column | str) -> dict[str, Column]:
     """
     raw = F.col(payload) if isinstance(payload, str) else payload
     text = raw.cast("string")
-    decoded = F.coalesce(F.is_valid_utf8(text) & F.json_object_keys(text).isNotNull(), F.lit(False))
+    decoded = is_json_object(text)
     parsed = F.from_json(text, WIRE_SCHEMA)
     out = {"decoded": decoded}
     for field in WIRE_SCHEMA.fields:
@@ -50,7 +63,7 @@ def decode_messages(messages: DataFrame, keep: list[str], payload: str = "payloa
     text = F.col(payload).cast("string")
     staged = messages.select(
         *keep,
-        F.coalesce(F.is_valid_utf8(text) & F.json_object_keys(text).isNotNull(), F.lit(False)).alias("decoded"),
+        is_json_object(text).alias("decoded"),
         F.from_json(text, WIRE_SCHEMA).alias("_wire"),
     )
     fields = [

@@ -79,6 +79,8 @@ PAYLOADS = [
     (8, b'\xff\xfe{"Vehicle_Count":1}', (False, None, None, None)),
     (9, b'{"Timestamp": "2024-02-01T10:00:00.000Z", "Lat', (False, None, None, None)),
     (10, b'{"Vehicle_Count":12,"Weather_Condition":"caf\xc3\xa9"}', (True, 12, None, "café")),
+    (11, b'{"Vehicle_Count":1} trailing', (False, None, None, None)),
+    (12, b'  {"Vehicle_Count":2}\n', (True, 2, None, None)),
 ]
 
 
