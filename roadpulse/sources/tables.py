@@ -9,6 +9,20 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """At least one partition per core for a frame whose scan yields fewer.
+
+    Used before work that reads the same rows many times, such as iterative
+    model fits: a small table stored as one row group would otherwise keep
+    every pass in one task. A large table already has more splits than
+    cores and passes through untouched, with no shuffle. Plain scans are not
+    spread: dealing time-ordered lines round-robin would make every task
+    write a file for every day.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_table(spark: SparkSession, folder: str, name: str, schema=None) -> DataFrame:
     """Read ``<folder>/<name>.parquet``; later selects prune the columns the scan reads."""
     reader = spark.read
