@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadpulse.ml.features import weather_vocabulary
 from roadpulse.schema import SINK_COLUMNS
+from roadpulse.sources.tables import spread
 from roadpulse.streaming.messages import KEY, decode, reject_reason, scoring_features, with_event_time
 
 
@@ -73,7 +74,10 @@ def start_scoring(
     write_rejects = _parquet_writer(rejects_path, idempotent)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        prepared = prepare(batch, vocabulary).persist()
+        # A batch from a topic with fewer partitions than cores is spread
+        # before JSON parsing and scoring; a Kafka source can instead split
+        # offset ranges itself with its minPartitions option.
+        prepared = prepare(spread(batch), vocabulary).persist()
         try:
             write_rejects(rejects(prepared), batch_id)
             write_rows(score_batch(model, prepared), batch_id)
