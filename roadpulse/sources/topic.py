@@ -53,16 +53,22 @@ def read_topic_stream(
     source: str,
     kafka_options: dict | None = None,
     max_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """The topic as a streaming frame, from the earliest offset.
 
     ``max_per_trigger`` caps each micro-batch (offsets for Kafka, files for a
     folder) so a long backlog is replayed in bounded batches.
+    ``min_partitions`` lets Kafka split each partition's offset range over
+    several tasks, so a topic with fewer partitions than cores still keeps
+    every core busy without a shuffle.
     """
     if kafka_options is not None:
         opts = {"subscribe": source, "startingOffsets": "earliest", **kafka_options}
         if max_per_trigger:
             opts["maxOffsetsPerTrigger"] = str(max_per_trigger)
+        if min_partitions:
+            opts["minPartitions"] = str(min_partitions)
         return _from_kafka(spark.readStream.format("kafka").options(**opts).load())
     folder, name = _split_file(source)
     reader = spark.readStream.schema(_topic_schema(spark, source))
