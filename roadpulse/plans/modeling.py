@@ -89,6 +89,48 @@ def category_index(spark: SparkSession, folder: str) -> DataFrame:
     return fx.category_index(_train(spark, folder))
 
 
+_WEATHER_CODES_SQL = f"""
+WITH u AS ({USABLE_SPLIT_SQL}),
+w AS (SELECT weather_condition AS value, count(*) AS n FROM u WHERE split = 'train' GROUP BY 1),
+codes AS (
+  SELECT value,
+         CAST(row_number() OVER (ORDER BY n DESC, value) - 1 AS INT) AS freq_index,
+         CAST(row_number() OVER (ORDER BY value) - 1 AS INT) AS alpha_index,
+         count(*) OVER () AS k
+  FROM w
+)
+"""
+
+ONE_HOT_WEATHER_DROP_LAST_SQL = _WEATHER_CODES_SQL + """
+SELECT u.line_no,
+       list_transform(range(c.k - 1), lambda i: CASE WHEN i = c.freq_index THEN 1.0 ELSE 0.0 END) AS weather_onehot
+FROM u JOIN codes c ON u.weather_condition = c.value
+"""
+
+ONE_HOT_WEATHER_DROP_FIRST_SQL = _WEATHER_CODES_SQL + """
+SELECT u.line_no,
+       list_transform(range(1, c.k), lambda i: CASE WHEN i = c.alpha_index THEN 1.0 ELSE 0.0 END) AS weather_onehot
+FROM u JOIN codes c ON u.weather_condition = c.value
+"""
+
+ASSEMBLE_FEATURES_SQL = _WEATHER_CODES_SQL + f"""
+, means AS ({IMPUTATION_MEANS_SQL}),
+labels AS (
+  SELECT value, CAST(row_number() OVER (ORDER BY n DESC, value) - 1 AS DOUBLE) AS label
+  FROM (SELECT traffic_condition AS value, count(*) AS n FROM u WHERE split = 'train' GROUP BY 1)
+)
+SELECT u.line_no,
+       list_concat(
+         [CAST(coalesce(u.vehicle_count, (SELECT vehicle_count_fill FROM means)) AS DOUBLE),
+          coalesce(u.road_occupancy_percent, (SELECT road_occupancy_mean FROM means))],
+         list_transform(range(c.k - 1), lambda i: CASE WHEN i = c.freq_index THEN 1.0 ELSE 0.0 END),
+         [CAST(u.hour AS DOUBLE), CAST(u.is_weekend AS DOUBLE)]
+       ) AS features,
+       l.label
+FROM u JOIN codes c ON u.weather_condition = c.value LEFT JOIN labels l ON u.traffic_condition = l.value
+"""
+
+
 def _onehot(spark: SparkSession, folder: str, preset: str) -> DataFrame:
     prep = fx.fit_preprocessing(_train(spark, folder), preset)
     rows = fx.known_weather(_split(spark, folder), fx.weather_vocabulary(prep))

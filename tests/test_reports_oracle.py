@@ -38,6 +38,9 @@ ORACLES = {
     "train_test_split_keyed": (modeling.train_test_split_keyed, modeling.TRAIN_TEST_SPLIT_KEYED_SQL),
     "imputation_means": (modeling.imputation_means, modeling.IMPUTATION_MEANS_SQL),
     "category_index": (modeling.category_index, modeling.CATEGORY_INDEX_SQL),
+    "one_hot_weather_drop_last": (modeling.one_hot_weather_drop_last, modeling.ONE_HOT_WEATHER_DROP_LAST_SQL),
+    "one_hot_weather_drop_first": (modeling.one_hot_weather_drop_first, modeling.ONE_HOT_WEATHER_DROP_FIRST_SQL),
+    "assemble_features": (modeling.assemble_features, modeling.ASSEMBLE_FEATURES_SQL),
 }
 for _name in [
     "emission_energy_by_condition", "accident_hotspots", "parking_demand_by_hour", "hourly_congestion_profile",
