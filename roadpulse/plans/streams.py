@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse.ml.registry import load_pipeline
 from roadpulse.plans.common import topic_path
-from roadpulse.plans.modeling import production_model_path
-from roadpulse.schema import DECODED_COLUMNS
+from roadpulse.plans.common import READING_TIME_SQL
+from roadpulse.plans.modeling import USABLE_SPLIT_SQL, production_model_path
+from roadpulse.schema import DECODED_COLUMNS, WIRE_SCHEMA, WIRE_TO_SINK
 from roadpulse.session import ensure_utc, prefer_rocksdb_state, run_dir
 from roadpulse.sources.topic import read_topic, read_topic_stream
 from roadpulse.streaming import aggregates, merge, scoring
@@ -31,6 +32,96 @@ def _replay(spark: SparkSession, folder: str) -> DataFrame:
     return read_topic(spark, topic_path(folder))
 
 
+def _decode_sql(extra: str = "") -> str:
+    """Decoding in SQL (DuckDB dialect): a field of the wrong JSON type is null."""
+    fields = []
+    for f in WIRE_SCHEMA.fields:
+        path = f"'$.\"{f.name}\"'"
+        kind = f.dataType.simpleString()
+        if kind == "double":
+            expr = f"CASE WHEN json_type(j, {path}) IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN CAST(json_extract(j, {path}) AS DOUBLE) END"
+        elif kind == "int":
+            expr = f"CASE WHEN json_type(j, {path}) IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(j, {path}) AS INT) END"
+        else:
+            expr = f"CASE WHEN json_type(j, {path}) = 'VARCHAR' THEN json_extract_string(j, {path}) END"
+        fields.append(f"{expr} AS {WIRE_TO_SINK[f.name]}")
+    return (
+        f"WITH t AS (SELECT kafka_partition, msg_offset, {extra} try(decode(payload)) AS txt FROM stream_messages), "
+        "d AS (SELECT *, CASE WHEN coalesce(json_valid(txt), false) THEN json_type(TRY_CAST(txt AS JSON)) = 'OBJECT' "
+        "ELSE false END AS decoded FROM t), "
+        "j AS (SELECT *, CASE WHEN decoded THEN TRY_CAST(txt AS JSON) END AS j FROM d) "
+        f"SELECT kafka_partition, msg_offset, {extra} decoded, " + ", ".join(fields) + " FROM j"
+    )
+
+
+DECODE_STREAM_MESSAGES_SQL = _decode_sql()
+
+# Decoded messages with broker time (naive UTC), payload and parsed event time.
+_EVENTS_SQL = f"""
+WITH e0 AS ({_decode_sql("timezone('UTC', broker_ts) AS broker_ts, payload,")}),
+events AS (SELECT *, {READING_TIME_SQL} AS event_ts FROM e0),
+on_time AS (
+  SELECT * FROM events
+  WHERE decoded AND event_ts IS NOT NULL AND epoch_us(broker_ts) - epoch_us(event_ts) <= 7200000000
+)
+"""
+
+STREAM_LATE_MESSAGES_SQL = _EVENTS_SQL + """
+SELECT kafka_partition, msg_offset, event_ts, broker_ts,
+       CAST(floor((epoch_us(broker_ts) - epoch_us(event_ts)) / 1000000) AS BIGINT) AS lateness_seconds
+FROM events WHERE decoded AND event_ts IS NOT NULL AND epoch_us(broker_ts) - epoch_us(event_ts) > 7200000000
+"""
+
+STREAM_HOURLY_CONDITION_COUNTS_SQL = _EVENTS_SQL + """
+SELECT date_trunc('hour', event_ts) AS window_start, traffic_condition, count(*)::BIGINT AS n
+FROM on_time GROUP BY 1, 2
+"""
+
+STREAM_SLIDING_LOCATION_LOAD_SQL = _EVENTS_SQL + """
+SELECT time_bucket(INTERVAL 10 MINUTE, event_ts) - k * INTERVAL 10 MINUTE AS window_start, latitude, longitude,
+       count(*)::BIGINT AS n, avg(vehicle_count) AS avg_vehicle_count
+FROM on_time, (SELECT unnest([0, 1, 2]) AS k)
+WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+STREAM_RUNNING_KPIS_SQL = _EVENTS_SQL + """
+SELECT count(*)::BIGINT AS total_messages, count(*) FILTER (WHERE decoded)::BIGINT AS decoded_messages,
+       round_even(avg(vehicle_count) * 10, 0) / 10 AS avg_vehicle_count,
+       (SELECT count(*) FROM (SELECT DISTINCT latitude, longitude FROM events
+                              WHERE latitude IS NOT NULL AND longitude IS NOT NULL))::BIGINT AS unique_locations
+FROM events
+"""
+
+STREAM_DEDUPE_REDELIVERED_SQL = """
+SELECT kafka_partition, msg_offset, broker_ts, payload, copies FROM (
+  SELECT *, row_number() OVER (PARTITION BY payload ORDER BY broker_ts, kafka_partition, msg_offset) AS k,
+         count(*) OVER (PARTITION BY payload) AS copies
+  FROM stream_messages
+) WHERE k = 1
+"""
+
+UPSERT_READINGS_BY_IDENTITY_SQL = _EVENTS_SQL + f"""
+SELECT kafka_partition, msg_offset, decoded, {", ".join(DECODED_COLUMNS)} FROM (
+  SELECT *, row_number() OVER (PARTITION BY timestamp_text, latitude, longitude
+                               ORDER BY broker_ts DESC, kafka_partition DESC, msg_offset DESC) AS k
+  FROM events WHERE decoded AND timestamp_text IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
+) WHERE k = 1
+"""
+
+QUARANTINE_BAD_MESSAGES_SQL = _EVENTS_SQL + f"""
+, vocabulary AS (SELECT DISTINCT weather_condition FROM ({USABLE_SPLIT_SQL}) WHERE split = 'train')
+SELECT kafka_partition, msg_offset,
+       CASE WHEN NOT decoded THEN 'undecodable'
+            WHEN event_ts IS NULL THEN 'bad_timestamp'
+            ELSE 'unknown_weather' END AS reason,
+       payload
+FROM events
+WHERE NOT decoded OR event_ts IS NULL OR weather_condition IS NULL
+   OR weather_condition NOT IN (SELECT weather_condition FROM vocabulary)
+"""
+
+
 def decode_stream_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The whole topic backlog decoded into typed reading rows, one per message."""
     return decode(_replay(spark, folder)).select(*KEY, "decoded", *DECODED_COLUMNS)

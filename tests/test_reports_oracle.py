@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from roadpulse.plans import common, ingest, modeling, reports
+from roadpulse.plans import common, ingest, modeling, reports, streams
 from tests.compare import assert_same, duck
 
 ORACLES = {
@@ -41,6 +41,14 @@ ORACLES = {
     "one_hot_weather_drop_last": (modeling.one_hot_weather_drop_last, modeling.ONE_HOT_WEATHER_DROP_LAST_SQL),
     "one_hot_weather_drop_first": (modeling.one_hot_weather_drop_first, modeling.ONE_HOT_WEATHER_DROP_FIRST_SQL),
     "assemble_features": (modeling.assemble_features, modeling.ASSEMBLE_FEATURES_SQL),
+    "decode_stream_messages": (streams.decode_stream_messages, streams.DECODE_STREAM_MESSAGES_SQL),
+    "stream_late_messages": (streams.stream_late_messages, streams.STREAM_LATE_MESSAGES_SQL),
+    "stream_hourly_condition_counts": (streams.stream_hourly_condition_counts, streams.STREAM_HOURLY_CONDITION_COUNTS_SQL),
+    "stream_sliding_location_load": (streams.stream_sliding_location_load, streams.STREAM_SLIDING_LOCATION_LOAD_SQL),
+    "stream_running_kpis": (streams.stream_running_kpis, streams.STREAM_RUNNING_KPIS_SQL),
+    "stream_dedupe_redelivered": (streams.stream_dedupe_redelivered, streams.STREAM_DEDUPE_REDELIVERED_SQL),
+    "upsert_readings_by_identity": (streams.upsert_readings_by_identity, streams.UPSERT_READINGS_BY_IDENTITY_SQL),
+    "quarantine_bad_messages": (streams.quarantine_bad_messages, streams.QUARANTINE_BAD_MESSAGES_SQL),
 }
 for _name in [
     "emission_energy_by_condition", "accident_hotspots", "parking_demand_by_hour", "hourly_congestion_profile",
