@@ -27,7 +27,7 @@ WIRE_DOUBLES = ["Latitude", "Longitude", "Traffic_Speed_kmh", "Road_Occupancy_%"
 
 
 def _decode_py(payload: bytes):
-    """Reference decoder: a UTF-8 JSON object, else None."""
+    """Plain-Python decoder: a UTF-8 JSON object, else None."""
     if payload is None:
         return None
     try:
