@@ -72,29 +72,34 @@ def copy_groups(raw: DataFrame) -> DataFrame:
     return groups.select("line_no", "copies")
 
 
-def repeated_lines(raw: DataFrame) -> DataFrame:
-    """Line numbers of lines that repeat an earlier line field for field.
-
-    A line is a repeat when a line with a smaller line_no has the same
-    content (null equal to null, NaN to NaN). The first line_no of each
-    content is a min per group, combined map-side, so even a group of
-    copies holding a large share of all lines reaches the shuffle as one
-    row per task. Lines are then matched back to their group's first
-    line_no on null-safe content keys; that side has one row per content,
-    and AQE splits a hot content's partition across tasks.
+def _with_first_line(raw: DataFrame) -> DataFrame:
+    """Every line with ``_first``, the smallest line_no among lines of the same content.
+
+    Content equality counts null equal to null and NaN equal to NaN. The
+    first line_no of each content is a min per group, combined map-side, so
+    even a group of copies holding a large share of all lines reaches the
+    shuffle as one row per task. Lines are then matched back to their
+    group's first line_no on null-safe content keys; that side has one row
+    per content, and AQE splits a hot content's partition across tasks.
     """
     content = [c for c in raw.columns if c != "line_no"]
-    firsts = raw.groupBy(*content).agg(F.min("line_no").alias("_first"))
-    on = [raw[c].eqNullSafe(firsts[c]) for c in content]
-    matched = raw.join(firsts, on, "inner")
-    return matched.where(raw["line_no"] > F.col("_first")).select(raw["line_no"])
+    keys = [f"_key{i}" for i in range(len(content))]
+    firsts = raw.groupBy(*content).agg(F.min("line_no").alias("_first")).select(
+        *[F.col(c).alias(k) for c, k in zip(content, keys)], "_first"
+    )
+    on = [F.col(c).eqNullSafe(F.col(k)) for c, k in zip(content, keys)]
+    return raw.join(firsts, on, "inner").select(*raw.columns, "_first")
 
 
-def failing_checks(raw: DataFrame) -> DataFrame:
-    """(check, line_no) for every line failing a row-level check (all but repeated_line)."""
+def repeated_lines(raw: DataFrame) -> DataFrame:
+    """Line numbers of lines that repeat an earlier line field for field."""
+    return _with_first_line(raw).where(F.col("line_no") > F.col("_first")).select("line_no")
+
+
+def _check_conditions() -> dict:
     ts = parse_reading_time("timestamp_text")
     occ = F.col("road_occupancy_pct")
-    conds = {
+    return {
         "timestamp_missing": F.col("timestamp_text").isNull(),
         "timestamp_unparsable": F.col("timestamp_text").isNotNull() & ts.isNull(),
         "location_missing": F.col("latitude").isNull() | F.col("longitude").isNull(),
@@ -105,17 +110,29 @@ def failing_checks(raw: DataFrame) -> DataFrame:
         "light_noncanonical": F.col("traffic_light_state").isNotNull() & ~F.col("traffic_light_state").isin(CANONICAL_LIGHTS),
         "label_noncanonical": F.col("traffic_condition").isNotNull() & ~F.col("traffic_condition").isin(CANONICAL_LABELS),
     }
-    names = F.filter(
+
+
+def _failing_names(conds: dict):
+    return F.filter(
         F.array(*[F.when(F.coalesce(c, F.lit(False)), F.lit(name)) for name, c in conds.items()]),
         lambda x: x.isNotNull(),
     )
-    return raw.select(F.explode(names).alias("check"), "line_no")
+
+
+def failing_checks(raw: DataFrame) -> DataFrame:
+    """(check, line_no) for every line failing a row-level check (all but repeated_line)."""
+    return raw.select(F.explode(_failing_names(_check_conditions())).alias("check"), "line_no")
 
 
 def quality_failures(raw: DataFrame) -> DataFrame:
-    """(check, line_no) for every failing line, repeated lines included."""
-    repeats = repeated_lines(raw).select(F.lit("repeated_line").alias("check"), "line_no")
-    return failing_checks(raw).unionByName(repeats)
+    """(check, line_no) for every failing line, all ten checks in one pass.
+
+    The row-level checks are evaluated on the rows the repeated-line match
+    already carries, so the table is read for the match only.
+    """
+    conds = _check_conditions()
+    conds["repeated_line"] = F.col("line_no") > F.col("_first")
+    return _with_first_line(raw).select(F.explode(_failing_names(conds)).alias("check"), "line_no")
 
 
 def quality_report(failures: DataFrame) -> DataFrame:
