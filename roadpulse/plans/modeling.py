@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from roadpulse.ml.registry import load_pipeline, model_dir, model_exists, save_m
 from roadpulse.plans.common import READINGS_SQL, raw_lines, readings
 from roadpulse.schema import SINK_COLUMNS
 from roadpulse.session import run_dir
+from roadpulse.sources.tables import spread
 
 log = logging.getLogger(__name__)
 
@@ -165,12 +167,19 @@ def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
 def train_forest_model(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the production forest, evaluate it on the hold-out rows and save it for scoring.
 
-    The saved model replaces any earlier one for the same landed data.
+    The saved model replaces any earlier one for the same landed data. The
+    usable rows are parsed once and kept for both the fit and the evaluation.
     """
-    trained, result = training.train_and_evaluate(_train(spark, folder), _test(spark, folder))
+    rows = spread(_split(spark, folder).select(*fx.MODEL_INPUTS, "split")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        trained, result = training.train_and_evaluate(
+            rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
+        )
+        row = result.collect()[0]
+    finally:
+        rows.unpersist()
     path = model_dir(spark, "forest", raw_lines(spark, folder))
     save_model(trained.model, path)
-    row = result.collect()[0]
     log.info("forest: accuracy %.4f, weighted F1 %.4f on %d test rows; saved to %s",
              row["accuracy"], row["weighted_f1"], row["test_rows"], path)
     return spark.createDataFrame([row], result.schema)
