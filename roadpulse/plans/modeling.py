@@ -212,9 +212,14 @@ def model_save_load_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 def compare_three_models(spark: SparkSession, folder: str) -> DataFrame:
     """Forest, logistic regression and one-vs-one SVM on one split with the notebook's features."""
-    data = training.comparison_data(_train(spark, folder), _test(spark, folder))
-    table = training.compare_models(data)
-    return spark.createDataFrame(table.collect(), table.schema)
+    rows = spread(_split(spark, folder).select(*fx.MODEL_INPUTS, "split")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        data = training.comparison_data(rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test"))
+        table = training.compare_models(data)
+        result = table.collect()
+    finally:
+        rows.unpersist()
+    return spark.createDataFrame(result, table.schema)
 
 
 def train_logistic_regression(spark: SparkSession, folder: str) -> DataFrame:
