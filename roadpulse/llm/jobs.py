@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadpulse.llm.bpe import with_token_digests
 from roadpulse.llm.line_dedup import drop_shared_lines
 from roadpulse.llm.sharding import shard_by_size
 from roadpulse.llm.url_filter import judge_urls
@@ -24,6 +27,18 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judge_urls(pages, spark.sql(URL_RULES_SQL)).select("page_id", "host", "path", "rule", "verdict")
 
 
+def tokenizer_definition(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
+    """The JSON text of a tokenizer in a folder, by default the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's token count with digests of its token ids and of the text decoded from them."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return with_token_digests(docs, tokenizer_definition()).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """All documents dealt to 24 shards of near equal bytes, equal texts together."""
     shards = shard_by_size(read_table(spark, folder, "documents"), n_shards=24)
