@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.llm.bpe import with_token_digests
 from roadpulse.llm.line_dedup import drop_shared_lines
 from roadpulse.llm.sharding import shard_by_size
+from roadpulse.llm.simhash import near_duplicates
+from roadpulse.llm.toxicity import fit_toxicity, toxicity_score
 from roadpulse.llm.url_filter import judge_urls
 from roadpulse.sources.tables import read_table
 
@@ -47,6 +49,26 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SimHash and the smallest id among its near duplicates."""
+    found = near_duplicates(read_table(spark, folder, "documents"), shingle_words=3, radius=2)
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def held_out(folds: int) -> Column:
+    """Whether a document is in the one fold of so many that no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds == 0
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, by a model that has not seen the labels of a fifth of them."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    labels = read_table(spark, folder, "labels")
+    model = fit_toxicity(docs, labels.where(~held_out(5)))
+    scored = docs.select("doc_id", held_out(5).alias("held_out"), toxicity_score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
 def shared_line_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Lines dropped from each document because an earlier document holds them, with a digest of what stays."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
