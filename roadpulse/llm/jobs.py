@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.llm.bpe import with_token_digests
+from roadpulse.llm.decontamination import find_items
 from roadpulse.llm.line_dedup import drop_shared_lines
 from roadpulse.llm.sharding import shard_by_size
 from roadpulse.llm.simhash import near_duplicates
@@ -49,6 +50,20 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document stand inside passages of the benchmark, and of which items."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = find_items(docs, read_table(spark, folder, "benchmark"), window=10)
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("found_items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("found_items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
 def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash and the smallest id among its near duplicates."""
     found = near_duplicates(read_table(spark, folder, "documents"), shingle_words=3, radius=2)
