@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from roadpulse.llm.bpe import with_token_digests
 from roadpulse.llm.decontamination import find_items
 from roadpulse.llm.line_dedup import drop_shared_lines
+from roadpulse.llm.nearest import top_k
 from roadpulse.llm.sharding import shard_by_size
 from roadpulse.llm.simhash import near_duplicates
 from roadpulse.llm.toxicity import fit_toxicity, toxicity_score
@@ -70,6 +71,11 @@ def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth one, by exact integer inner product."""
+    return top_k(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
 def held_out(folds: int) -> Column:
     """Whether a document is in the one fold of so many that no model learns from."""
     return F.crc32(F.col("doc_id").cast("string")) % folds == 0
