@@ -11,6 +11,7 @@ from roadpulse.llm.bpe import with_token_digests
 from roadpulse.llm.decontamination import find_items
 from roadpulse.llm.line_dedup import drop_shared_lines
 from roadpulse.llm.nearest import top_k
+from roadpulse.llm.scoring import score_texts
 from roadpulse.llm.sharding import shard_by_size
 from roadpulse.llm.simhash import near_duplicates
 from roadpulse.llm.toxicity import fit_toxicity, toxicity_score
@@ -81,6 +82,12 @@ def held_out(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds == 0
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability under models that have not seen a tenth of them."""
+    docs = read_table(spark, folder, "documents").select("doc_id", held_out(10).alias("held_out"), "text")
+    return score_texts(docs, learn=~F.col("held_out"))
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity, by a model that has not seen the labels of a fifth of them."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
