@@ -27,7 +27,7 @@ from roadpulse.llm.texts import Texts, text_slices
 
 BITS, SYMBOLS = 6, 64
 DEPTH = 5
-NODE_SHARE = 1 << 17
+NODE_SHARE = 1 << 18
 # Stands before and after each text; no byte of UTF-8.
 MARK = 0xFF
 

@@ -11,6 +11,7 @@ from roadpulse.llm.bpe import with_token_digests
 from roadpulse.llm.decontamination import find_items
 from roadpulse.llm.line_dedup import drop_shared_lines
 from roadpulse.llm.nearest import top_k
+from roadpulse.llm.repeats import remove_repeats
 from roadpulse.llm.scoring import score_texts
 from roadpulse.llm.sharding import shard_by_size
 from roadpulse.llm.simhash import near_duplicates
@@ -72,6 +73,13 @@ def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes removed from each document because their passages stand earlier, with a digest of what stays."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    cut = remove_repeats(docs, length=100)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest other vectors of every hundredth one, by exact integer inner product."""
     return top_k(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
