@@ -47,6 +47,8 @@ def drop_shared_lines(
         .agg(F.min("id").alias("keeper"), _in_enough_documents(min_docs).alias("enough"))
         .where("enough")
         .select("h1", "h2", "keeper")
+        # Written, it no longer counts as dealt by key, and the join below can split a line found everywhere.
+        .checkpoint()
     )
     dropped = (
         keys.join(shared, ["h1", "h2"])
