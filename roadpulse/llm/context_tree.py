@@ -27,9 +27,11 @@ from roadpulse.llm.texts import Texts, text_slices
 
 BITS, SYMBOLS = 6, 64
 DEPTH = 5
-NODE_SHARE = 1 << 18
+NODE_SHARE = 1 << 17
 # Stands before and after each text; no byte of UTF-8.
 MARK = 0xFF
+# Contexts whose estimates are worked out at once.
+PART = 2048
 
 
 class Tree(NamedTuple):
@@ -144,8 +146,12 @@ def bit_estimates(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarra
     """For each bit decision of the last axis's symbols: how often it was made, the log probability that
     Krichevsky-Trofimov estimates gave its outcomes, and the estimate of a one now.
 
-    Decision 0 is the first bit, 1 and 2 are the second after a zero or a one, and so on.
+    Decision 0 is the first bit, 1 and 2 are the second after a zero or a one, and so on. Many contexts are
+    taken in parts, which keeps the arrays in between small.
     """
+    if counts.ndim > 1 and len(counts) > PART:
+        parts = [bit_estimates(counts[at : at + PART]) for at in range(0, len(counts), PART)]
+        return tuple(np.concatenate(side) for side in zip(*parts))
     zeros, ones = [], []
     width = counts.shape[-1]
     while width > 1:
@@ -154,7 +160,8 @@ def bit_estimates(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarra
         ones.append(halves[..., 1])
         width //= 2
     a, b = (np.concatenate(side, axis=-1).astype(np.float64) for side in (zeros, ones))
-    return a + b, log_gamma(a + 0.5) + log_gamma(b + 0.5) - log_gamma(a + b + 1) - np.log(np.pi), (b + 0.5) / (a + b + 1)
+    code = log_gamma(a + 0.5) + log_gamma(b + 0.5) - log_gamma(a + b + 1) - np.log(np.pi)
+    return (a + b).astype(np.float32), code, ((b + 0.5) / (a + b + 1)).astype(np.float32)
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -167,7 +174,7 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
 def weigh_tree(levels: list[Level], seen: np.ndarray, symbol_of: np.ndarray) -> Tree:
     """Weigh every context against its longer ones, then mix the estimates along each path from the root."""
     parents = [np.searchsorted(above.names, level.names >> BITS) for above, level in zip(levels, levels[1:])]
-    trust, below = [np.ones((len(level.names), SYMBOLS - 1)) for level in levels], None
+    trust, below = [np.ones((len(level.names), SYMBOLS - 1), dtype=np.float32) for level in levels], None
     for depth in reversed(range(len(levels))):
         _, own, _ = bit_estimates(levels[depth].counts)
         if below is not None and len(below):
@@ -179,12 +186,12 @@ def weigh_tree(levels: list[Level], seen: np.ndarray, symbol_of: np.ndarray) ->
             np.add.at(longer, parent, below)
             inner = np.bincount(parent, minlength=len(own)) > 0
             weighted = np.where(inner[:, None], np.logaddexp(own, longer) - np.log(2), own)
-            trust[depth] = np.where(inner[:, None], np.exp(own - np.log(2) - weighted), 1.0)
+            trust[depth][inner] = np.exp(own - np.log(2) - weighted)[inner]
             own = weighted
         below = own
     starts = np.concatenate([[0], np.cumsum([len(level.names) for level in levels])])
     children, log10 = np.zeros(SYMBOLS * starts[-1], dtype=np.int32), np.empty(SYMBOLS * starts[-1], dtype=np.float32)
-    mixed, open_share, estimate = np.zeros((1, 1)), np.ones((1, 1)), np.full((1, 1), 0.5)
+    mixed, open_share, estimate = (np.full((1, 1), start, dtype=np.float32) for start in (0, 1, 0.5))
     for depth, level in enumerate(levels):
         if depth:
             parent = parents[depth - 1]
@@ -199,7 +206,10 @@ def weigh_tree(levels: list[Level], seen: np.ndarray, symbol_of: np.ndarray) ->
         last = np.where(made > 0, one, estimate)
         mixed = mixed + open_share * trust[depth] * estimate
         open_share = open_share * (1 - trust[depth])
-        log10[SYMBOLS * starts[depth] : SYMBOLS * starts[depth + 1]] = symbol_log10(mixed + open_share * last).ravel()
+        ones = (mixed + open_share * last).astype(np.float64)
+        for at in range(0, len(ones), PART):
+            part = symbol_log10(ones[at : at + PART]).ravel()
+            log10[SYMBOLS * (starts[depth] + at) :][: len(part)] = part
     rare = symbol_of == SYMBOLS - 1
     return Tree(symbol_of, children, log10, np.where(rare, symbol_log10(bit_estimates(np.where(rare, seen, 0))[2]), 0))
 
