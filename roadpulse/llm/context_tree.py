@@ -139,7 +139,9 @@ def _level(runs: DataFrame, depth: int, least: int) -> Level:
     dense = rows.select("context", F.transform(F.sequence(F.lit(0), F.lit(SYMBOLS - 1)), lambda i: F.coalesce(F.element_at("counts", i), F.lit(0))).alias("counts"))
     table = dense.toArrow().sort_by("context")
     counts = np.array(table["counts"].combine_chunks().flatten(), dtype=np.float64).reshape(-1, SYMBOLS)
-    return Level(table["context"].to_numpy(), counts) if len(counts) else Level(np.zeros(depth == 0, np.int64), np.zeros((int(depth == 0), SYMBOLS)))
+    if not depth and not len(counts):  # the root is there even if nothing was learnt
+        return Level(np.zeros(1, np.int64), np.zeros((1, SYMBOLS)))
+    return Level(table["context"].to_numpy(), counts)
 
 
 def bit_estimates(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -155,7 +157,7 @@ def bit_estimates(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarra
     zeros, ones = [], []
     width = counts.shape[-1]
     while width > 1:
-        halves = counts.reshape(*counts.shape[:-1], -1, 2, width // 2).sum(axis=-1)
+        halves = counts.reshape(*counts.shape[:-1], counts.shape[-1] // width, 2, width // 2).sum(axis=-1)
         zeros.append(halves[..., 0])
         ones.append(halves[..., 1])
         width //= 2
