@@ -8,13 +8,12 @@ from roadpulse.functions.calendar import (
     weekend_flag,
 )
 from roadpulse.functions.numeric import nan_to_null, present, rint_round
-from roadpulse.functions.wire import decode_messages, decode_payload, encode_reading
+from roadpulse.functions.wire import decode_messages, encode_reading
 
 __all__ = [
     "calendar_columns",
     "date_from_parts",
     "decode_messages",
-    "decode_payload",
     "encode_reading",
     "hour_timestamp",
     "nan_to_null",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from roadpulse.schema import SINK_TO_WIRE, WIRE_SCHEMA, WIRE_TO_SINK
 
@@ -23,51 +24,33 @@ def encode_reading(columns: list[str], ts_col: str = "reading_ts") -> Column:
     return F.to_json(F.struct(*fields))
 
 
-def is_json_object(text: Column) -> Column:
-    """True when ``text`` is valid UTF-8 holding exactly one JSON object.
+def json_object(text: Column) -> Column:
+    """The one JSON object that ``text`` holds, as a variant; null for anything else.
 
-    ``json_object_keys`` is null for anything that does not start as a
-    well-formed object (junk, arrays, null, truncated text); the end check
-    rejects text trailing after the object, which the parser would ignore.
+    The text must parse both as the only element of an array and as the only
+    value of an object: text that closes the bracket itself, or that goes on
+    after its object, fails one of them. Objects with a repeated key are not
+    accepted, since it would be left open which value counts.
     """
-    return F.coalesce(
-        F.is_valid_utf8(text) & F.json_object_keys(text).isNotNull() & text.rlike(r"\}\s*$"),
-        F.lit(False),
-    )
-
-
-def decode_payload(payload: Column | str) -> dict[str, Column]:
-    """Columns of a decoded message payload, keyed by sink name, plus ``decoded``.
-
-    A payload decodes when its bytes are valid UTF-8 and hold one JSON object.
-    Fields match by exact wire name; a field of the wrong JSON type is null and
-    extra fields are ignored. Undecodable payloads give ``decoded`` false and
-    null fields.
-    """
-    raw = F.col(payload) if isinstance(payload, str) else payload
-    text = raw.cast("string")
-    decoded = is_json_object(text)
-    parsed = F.from_json(text, WIRE_SCHEMA)
-    out = {"decoded": decoded}
-    for field in WIRE_SCHEMA.fields:
-        out[WIRE_TO_SINK[field.name]] = F.when(decoded, parsed.getField(field.name))
-    return out
+    valid = F.when(F.is_valid_utf8(text), text)
+    inside = F.variant_get(F.try_parse_json(F.concat(F.lit('{"m":'), valid, F.lit("}"))), "$.m", "variant")
+    alone = F.try_parse_json(F.concat(F.lit("["), valid, F.lit("]"))).isNotNull()
+    return F.when(alone & F.schema_of_variant(inside).startswith("OBJECT"), inside)
 
 
 def decode_messages(messages: DataFrame, keep: list[str], payload: str = "payload") -> DataFrame:
     """Decode every message of a topic frame, keeping the ``keep`` columns beside the fields.
 
-    The JSON is parsed once per row into a struct and then flattened, so no
-    field is parsed twice.
+    A payload decodes when its bytes are valid UTF-8 and hold one JSON object.
+    Fields match by exact wire name; a field of the wrong JSON type is null (a
+    number is no text, and a quoted number no number) and extra fields are
+    ignored. Undecodable payloads give ``decoded`` false and null fields.
     """
     text = F.col(payload).cast("string")
-    staged = messages.select(
-        *keep,
-        is_json_object(text).alias("decoded"),
-        F.from_json(text, WIRE_SCHEMA).alias("_wire"),
-    )
-    fields = [
-        F.when(F.col("decoded"), F.col("_wire").getField(f.name)).alias(WIRE_TO_SINK[f.name])
-        for f in WIRE_SCHEMA.fields
-    ]
-    return staged.select(*keep, "decoded", *fields)
+    staged = messages.select(*keep, json_object(text).alias("_object"), F.from_json(text, WIRE_SCHEMA).alias("_wire"))
+    fields = []
+    for field in WIRE_SCHEMA.fields:
+        found = F.schema_of_variant(F.variant_get("_object", f'$["{field.name}"]', "variant"))
+        right = found == "STRING" if isinstance(field.dataType, StringType) else found.rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
+        fields.append(F.when(right, F.col("_wire").getField(field.name)).alias(WIRE_TO_SINK[field.name]))
+    return staged.select(*keep, F.col("_object").isNotNull().alias("decoded"), *fields)

@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 class OneVsOneSVC(Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol, HasMaxIter):
     """Fits one LinearSVC per label pair with L2 strength 1 / (C * rows of the pair)."""
 
-    # Rows per partition of a pair's training subset: a small pair runs as one
-    # task per iteration instead of one task per partition of the full set.
+    # Rows per partition of a pair's training subset, which is dealt out once
+    # and then kept for all iterations.
     rows_per_partition = 200_000
 
     @keyword_only
@@ -45,14 +45,13 @@ class OneVsOneSVC(Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol, HasM
         label = self.getLabelCol()
         counts = {int(r[0]): r[1] for r in dataset.groupBy(label).count().collect()}
         classes = sorted(counts)
-        partitions = dataset.rdd.getNumPartitions()
 
         def fit_pair(pair: tuple[int, int]):
             a, b = pair
             rows = counts[a] + counts[b]
             subset = dataset.where(F.col(label).isin(float(a), float(b))).withColumn(
                 "_y", (F.col(label) == F.lit(float(b))).cast("double")
-            ).coalesce(max(1, min(partitions, -(-rows // self.rows_per_partition))))
+            ).repartition(-(-rows // self.rows_per_partition))
             svc = LinearSVC(
                 featuresCol=self.getFeaturesCol(), labelCol="_y", maxIter=self.getMaxIter(),
                 regParam=1.0 / (self.C * rows), standardization=False,

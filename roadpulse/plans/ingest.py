@@ -27,7 +27,7 @@ def ingest_csv_to_parquet(spark: SparkSession, folder: str) -> DataFrame:
 
     The target is replaced as a whole, so a rerun leaves each line once.
     """
-    target = f"{run_dir(spark, 'ingest')}/processed"
+    target = f"{stable_dir(spark, 'ingest', folder)}/processed"
     return ingest(raw_lines(spark, folder), target)
 
 

@@ -21,8 +21,8 @@ from roadpulse.ml.forecast import forecast_next_hour
 from roadpulse.ml.registry import load_pipeline, model_dir, model_exists, save_model
 from roadpulse.plans.common import READINGS_SQL, raw_lines, readings
 from roadpulse.schema import SINK_COLUMNS
-from roadpulse.session import run_dir
-from roadpulse.sources.tables import spread
+from roadpulse.session import run_dir, stable_dir
+from roadpulse.sources.tables import in_fixed_order
 
 log = logging.getLogger(__name__)
 
@@ -167,17 +167,11 @@ def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
 def train_forest_model(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the production forest, evaluate it on the hold-out rows and save it for scoring.
 
-    The saved model replaces any earlier one for the same landed data. The
-    usable rows are parsed once and kept for both the fit and the evaluation.
+    The saved model replaces any earlier one for the same landed data. It is
+    the model that scoring jobs fit for themselves if none has been saved yet.
     """
-    rows = spread(_split(spark, folder).select(*fx.MODEL_INPUTS, "split")).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        trained, result = training.train_and_evaluate(
-            rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
-        )
-        row = result.collect()[0]
-    finally:
-        rows.unpersist()
+    trained, result = training.train_and_evaluate(_train(spark, folder), _test(spark, folder))
+    row = result.collect()[0]
     path = model_dir(spark, "forest", raw_lines(spark, folder))
     save_model(trained.model, path)
     log.info("forest: accuracy %.4f, weighted F1 %.4f on %d test rows; saved to %s",
@@ -212,7 +206,7 @@ def model_save_load_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 def compare_three_models(spark: SparkSession, folder: str) -> DataFrame:
     """Forest, logistic regression and one-vs-one SVM on one split with the notebook's features."""
-    rows = spread(_split(spark, folder).select(*fx.MODEL_INPUTS, "split")).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = in_fixed_order(_split(spark, folder).select(*fx.MODEL_INPUTS, "split")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         data = training.comparison_data(rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test"))
         table = training.compare_models(data)
@@ -260,7 +254,7 @@ def backfill_predictions_table(spark: SparkSession, folder: str) -> DataFrame:
         F.when(F.col("reading_ts").isNull(), F.lit("bad_timestamp"))
         .when(F.col("weather_condition").isNull() | ~F.col("weather_condition").isin(vocab), F.lit("unknown_weather"))
     )
-    out = run_dir(spark, "backfill")
+    out = stable_dir(spark, "backfill", folder)
     tagged = rows.withColumn("reason", reason)
     tagged.where(F.col("reason").isNotNull()).select("line_no", "reason").write.mode("overwrite").parquet(f"{out}/rejects")
     scored = model.transform(tagged.where(F.col("reason").isNull())).select("line_no", *SINK_COLUMNS)

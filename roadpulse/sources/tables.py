@@ -23,6 +23,16 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
+def in_fixed_order(df: DataFrame, key: str = "line_no", partitions: int = 24) -> DataFrame:
+    """The rows in the same partitions and order on every cluster, however the table is split into files.
+
+    Model fits draw samples partition by partition, so this is what makes a fit
+    depend on its rows and seed alone. More partitions suit larger training
+    sets; with another number, the same seed draws another sample.
+    """
+    return df.repartition(partitions, key).sortWithinPartitions(key)
+
+
 def read_table(spark: SparkSession, folder: str, name: str, schema=None) -> DataFrame:
     """Read ``<folder>/<name>.parquet``; later selects prune the columns the scan reads."""
     reader = spark.read

@@ -5,16 +5,16 @@ split into scorable messages and rejects (with the first failing reason)
 before the model sees it, so one bad message never stops the stream. A
 checkpoint makes a restart resume after the last committed batch.
 
-Two sinks are offered. ``append`` adds each batch's rows to the
-predictions table (Parquet folder or, with a JDBC writer, a database
-table); a batch that is retried after a failure may then be written
-twice. ``idempotent`` writes each batch into its own ``batch_id=N`` folder
-with overwrite, so a retried or replayed batch replaces its own output and
-every accepted message appears exactly once.
+Each batch is written to a folder of its own with overwrite, so a batch that
+is retried or replayed replaces its own output and every accepted message
+appears exactly once. With ``append`` several streams may share one table;
+``idempotent`` expects the table to belong to one stream. A JDBC writer in
+their place appends to a database table, and may repeat a retried batch.
 """
 
 from __future__ import annotations
 
+import hashlib
 from typing import Callable
 
 from pyspark.ml import PipelineModel
@@ -43,12 +43,11 @@ def rejects(prepared: DataFrame) -> DataFrame:
     return prepared.where(F.col("reason").isNotNull()).select(*KEY, "reason", "payload")
 
 
-def _parquet_writer(path: str, idempotent: bool) -> Callable[[DataFrame, int], None]:
+def _parquet_writer(path: str, stream: str) -> Callable[[DataFrame, int], None]:
+    """Writes each batch under its own name, so a batch that runs again replaces what it wrote before."""
+
     def write(df: DataFrame, batch_id: int) -> None:
-        if idempotent:
-            df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-        else:
-            df.write.mode("append").parquet(path)
+        df.write.mode("overwrite").parquet(f"{path}/batch_id={stream}{batch_id}")
 
     return write
 
@@ -69,9 +68,10 @@ def start_scoring(
     with a JDBC append to the predictions table.
     """
     vocabulary = weather_vocabulary(model)
-    idempotent = mode == "idempotent"
-    write_rows = table_writer or _parquet_writer(sink, idempotent)
-    write_rejects = _parquet_writer(rejects_path, idempotent)
+    # A table that several streams append to keeps their batches apart by their checkpoints.
+    stream_name = "" if mode == "idempotent" else f"{hashlib.sha1(checkpoint.encode()).hexdigest()[:12]}-"
+    write_rows = table_writer or _parquet_writer(sink, stream_name)
+    write_rejects = _parquet_writer(rejects_path, stream_name)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         # A batch from a topic with fewer partitions than cores is spread

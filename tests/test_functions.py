@@ -74,13 +74,21 @@ PAYLOADS = [
     (3, b"null", (False, None, None, None)),
     (4, b"{}", (True, None, None, None)),
     (5, b'{"Vehicle_Count":1.5,"Latitude":2,"Weather_Condition":"x"}', (True, None, 2.0, "x")),
-    (6, b'{"Vehicle_Count":"3","Latitude":"2.5","Weather_Condition":7}', (True, None, None, "7")),
+    (6, b'{"Vehicle_Count":"3","Latitude":"2.5","Weather_Condition":7}', (True, None, None, None)),
     (7, b'{"vehicle_count":1,"Latitude":40.712345678,"q":1}', (True, None, 40.712345678, None)),
     (8, b'\xff\xfe{"Vehicle_Count":1}', (False, None, None, None)),
     (9, b'{"Timestamp": "2024-02-01T10:00:00.000Z", "Lat', (False, None, None, None)),
     (10, b'{"Vehicle_Count":12,"Weather_Condition":"caf\xc3\xa9"}', (True, 12, None, "café")),
     (11, b'{"Vehicle_Count":1} trailing', (False, None, None, None)),
     (12, b'  {"Vehicle_Count":2}\n', (True, 2, None, None)),
+    (13, b'{"Vehicle_Count":1}{"Vehicle_Count":2}', (False, None, None, None)),
+    (14, b'{"Vehicle_Count":1} junk}', (False, None, None, None)),
+    (15, b"{'Vehicle_Count':1}", (False, None, None, None)),
+    (16, b'{"Latitude":"NaN","Weather_Condition":"7"}', (True, None, None, "7")),
+    (17, b'{"Latitude":"Infinity"}', (True, None, None, None)),
+    (18, b'{"Vehicle_Count":1,"Vehicle_Count":2}', (False, None, None, None)),
+    (19, b'{"Vehicle_Count":1},{"Vehicle_Count":2}', (False, None, None, None)),
+    (20, b'1,"n":{}', (False, None, None, None)),
 ]
 
 

@@ -73,7 +73,7 @@ def test_decode_matches_python_json(spark, folder):
             lat = m.obj.get("Latitude")
             want = float(lat) if isinstance(lat, (int, float)) and not isinstance(lat, bool) else None
             assert row["latitude"] == want
-            assert row["timestamp_text"] == (m.obj.get("Timestamp") if isinstance(m.obj.get("Timestamp"), str) else row["timestamp_text"])
+            assert row["timestamp_text"] == (m.obj.get("Timestamp") if isinstance(m.obj.get("Timestamp"), str) else None)
 
 
 def test_stream_scores_equal_batch_and_restart_adds_nothing(spark, sf001):
@@ -112,7 +112,7 @@ def test_exactly_once_survives_retried_batch(spark, sf001):
     assert keys.count() == keys.distinct().count()
     model = load_pipeline(modeling.production_model_path(spark, sf001))
     target = run_dir(spark, "retry-test")
-    writer = scoring._parquet_writer(target, idempotent=True)
+    writer = scoring._parquet_writer(target, stream="a-")
     batch = scoring.score_batch(model, scoring.prepare(read_topic(spark, topic_path(sf001)), scoring.model_vocabulary(model)))
     writer(batch, 7)
     writer(batch, 7)
