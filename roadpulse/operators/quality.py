@@ -146,24 +146,29 @@ def quality_report(failures: DataFrame) -> DataFrame:
 def late_lines(raw: DataFrame, tolerance_seconds: int = 3600, run: int = LINE_RUN) -> DataFrame:
     """Lines whose reading time lags the latest earlier reading time by more than ``tolerance_seconds``.
 
+    A time with white space around it is junk that may lie months ahead: it
+    never sets ``max_before``, but its own line is still checked.
     ``max_before`` is a running maximum over all earlier line numbers. It is
     computed in two levels so no task sees the whole table: lines are cut
     into fixed runs of ``run`` line numbers; each run's maximum is folded
     into a prefix maximum over runs (one small row per run), and a window
     inside each run adds the maximum of the lines before it in that run.
     """
-    parsed = raw.select("line_no", parse_reading_time("timestamp_text").alias("reading_ts")).where(
-        F.col("reading_ts").isNotNull()
+    padded = F.col("timestamp_text").rlike(r"^\s|\s$")
+    parsed = (
+        raw.select("line_no", parse_reading_time("timestamp_text").alias("reading_ts"), padded.alias("_padded"))
+        .where(F.col("reading_ts").isNotNull())
+        .withColumn("_sound", F.when(~F.col("_padded"), F.col("reading_ts")))
     )
     runs = F.floor(F.col("line_no") / F.lit(run))
     parsed = parsed.withColumn("_run", runs)
-    per_run = parsed.groupBy("_run").agg(F.max("reading_ts").alias("_run_max"))
+    per_run = parsed.groupBy("_run").agg(F.max("_sound").alias("_run_max"))
     before_run = per_run.select(
         "_run",
         F.max("_run_max").over(Window.orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)).alias("_prior"),
     )
     in_run = Window.partitionBy("_run").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
-    local = parsed.withColumn("_local", F.max("reading_ts").over(in_run))
+    local = parsed.withColumn("_local", F.max("_sound").over(in_run))
     joined = local.join(before_run, "_run", "left")
     max_before = F.greatest(F.col("_local"), F.col("_prior"))
     lag = F.unix_micros(max_before) - F.unix_micros(F.col("reading_ts"))

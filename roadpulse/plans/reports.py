@@ -473,8 +473,10 @@ SELECT line_no, reading_ts, max_before,
        CAST(floor(epoch_us(max_before - reading_ts) / 1000000) AS BIGINT) AS lateness_seconds
 FROM (
   SELECT line_no, reading_ts,
-         max(reading_ts) OVER (ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_before
-  FROM (SELECT line_no, {READING_TIME_SQL} AS reading_ts FROM raw_readings) WHERE reading_ts IS NOT NULL
+         max(CASE WHEN NOT padded THEN reading_ts END)
+           OVER (ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_before
+  FROM (SELECT line_no, {READING_TIME_SQL} AS reading_ts, regexp_matches(timestamp_text, '^[\\s\\v]|[\\s\\v]$') AS padded
+        FROM raw_readings) WHERE reading_ts IS NOT NULL
 ) WHERE max_before - reading_ts > INTERVAL 1 HOUR
 """
 
