@@ -20,11 +20,14 @@ from roadpulse.sources.topic import read_topic, read_topic_stream
 from roadpulse.streaming import aggregates, merge, scoring
 from roadpulse.streaming.messages import KEY, decode
 
+# Topic files read per micro-batch, so that a long backlog isn't one batch.
+FILES_PER_BATCH = 64
+
 
 def _stream(spark: SparkSession, folder: str) -> DataFrame:
     ensure_utc(spark)
     prefer_rocksdb_state(spark)
-    return read_topic_stream(spark, topic_path(folder))
+    return read_topic_stream(spark, topic_path(folder), max_per_trigger=FILES_PER_BATCH)
 
 
 def _replay(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,29 +165,21 @@ def upsert_readings_by_identity(spark: SparkSession, folder: str) -> DataFrame:
     """Merge decoded messages into a table keyed by (timestamp_text, latitude, longitude)."""
     out = run_dir(spark, "upsert")
     decoded = decode(_stream(spark, folder), extra=["broker_ts"])
-    merge.start_upsert(decoded, f"{out}/readings", f"{out}/staging", f"{out}/checkpoint").awaitTermination()
-    return merge.read_table(spark, f"{out}/readings").select(*KEY, "decoded", *DECODED_COLUMNS)
+    merge.start_upsert(decoded, f"{out}/readings", f"{out}/checkpoint").awaitTermination()
+    return merge.read_table(spark, f"{out}/readings", decoded.schema).select(*KEY, "decoded", *DECODED_COLUMNS)
 
 
 def stream_dedupe_redelivered(spark: SparkSession, folder: str) -> DataFrame:
     """First delivery and copies of every distinct payload on the topic."""
     out = run_dir(spark, "dedupe")
-    aggregates.start_dedupe(_stream(spark, folder), f"{out}/state", f"{out}/checkpoint").awaitTermination()
-    return aggregates.deduped(spark, f"{out}/state")
+    aggregates.start_dedupe(_stream(spark, folder), f"{out}/payloads", f"{out}/checkpoint").awaitTermination()
+    return aggregates.deduped(spark, f"{out}/payloads", _replay(spark, folder))
 
 
 def _windowed(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     out = run_dir(spark, f"windows-{kind}")
-    aggregates.start_windowed(_stream(spark, folder), kind, f"{out}/windows", f"{out}/checkpoint").awaitTermination()
-    emitted = aggregates.read_batches(spark, f"{out}/windows")
-    emitted = emitted.drop("batch_id") if emitted is not None else None
-    replay = _replay(spark, folder)
-    open_windows = (
-        aggregates.hourly_condition_counts(replay, watermark=None)
-        if kind == "hourly"
-        else aggregates.sliding_location_load(replay, watermark=None)
-    )
-    return aggregates.drain_windows(emitted, open_windows)
+    aggregates.start_windowed(_stream(spark, folder), kind, f"{out}/counts", f"{out}/checkpoint").awaitTermination()
+    return aggregates.windows(spark, kind, f"{out}/counts", _replay(spark, folder))
 
 
 def stream_hourly_condition_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -201,12 +196,11 @@ def stream_late_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Streamed readings too late for event-time windows, with how late they were."""
     out = run_dir(spark, "late")
     aggregates.start_late_messages(_stream(spark, folder), f"{out}/late", f"{out}/checkpoint").awaitTermination()
-    rows = aggregates.read_batches(spark, f"{out}/late")
-    return rows.drop("batch_id")
+    return aggregates.found_late(spark, f"{out}/late", _replay(spark, folder))
 
 
 def stream_running_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """The dashboard's headline figures kept current over the stream."""
     out = run_dir(spark, "kpis")
-    aggregates.start_running_kpis(_stream(spark, folder), f"{out}/parts", f"{out}/checkpoint").awaitTermination()
-    return aggregates.running_kpis(spark, f"{out}/parts")
+    aggregates.start_running_kpis(_stream(spark, folder), f"{out}/figures", f"{out}/checkpoint").awaitTermination()
+    return aggregates.running_kpis(spark, f"{out}/figures", _replay(spark, folder))

@@ -1,90 +1,140 @@
 """Event-time windows, late arrivals, running figures and redelivery dedupe on the stream.
 
-Window counts run in append mode behind a watermark: a window is written
-once, when the watermark has passed its end and it can no longer change.
-Late messages (event time more than two hours before broker time) are
-filtered out explicitly, so the result does not depend on batch
-boundaries; the watermark delay adds an allowance on top so no on-time
-message is ever dropped by it. State holds only the open windows.
-
-A bounded replay ends with the last windows still open. ``drain_windows``
-finishes them by computing the same aggregate over the replayed input for
-the windows the stream has not emitted.
+Running results are totals per group. Each micro-batch adds its own totals to
+the open ones of the batch before and writes the sum under its batch id, so a
+retried batch replaces what it wrote and nothing counts twice. Groups that can
+no longer change are written once more, as settled, and then left alone.
+
+Only messages more than two hours behind the broker's clock are late. That
+clock rises within a topic partition, so a window is settled once every
+partition has passed its end by two hours; a reading time in the future moves
+nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from roadpulse.functions.numeric import rint_round
 from roadpulse.session import path_exists
+from roadpulse.streaming.batches import latest_batch, run_batches
 from roadpulse.streaming.messages import KEY, decode, lateness_seconds, late, on_time_events, with_event_time
 
-WATERMARK_DELAY = "3 hours"
+MAX_DELAY_HOURS = 2
 
 
-def _batch_folder_writer(path: str):
-    def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+class Totals(NamedTuple):
+    """Figures per group: one row per message from `rows`, rows of equal `keys` joined by `combine`."""
 
-    return write
+    rows: Callable[[DataFrame], DataFrame]
+    keys: tuple[str, ...]
+    combine: dict[str, Callable[[str], Column]]
 
+    def fold(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(*[how(name).alias(name) for name, how in self.combine.items()])
 
-def _start(df: DataFrame, path: str, checkpoint: str, mode: str, trigger: dict | None) -> StreamingQuery:
-    return (
-        df.writeStream.outputMode(mode)
-        .foreachBatch(_batch_folder_writer(path))
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
+
+def add_batch(totals: Totals, batch: DataFrame, batch_id: int, path: str, settled: Column | None = None) -> None:
+    """Write the open totals of the batch before, with this batch's added; `settled` marks those now complete."""
+    spark = batch.sparkSession
+    rows = totals.fold(totals.rows(batch))
+    before = latest_batch(spark, path, before=batch_id)
+    if before is not None:
+        stored = spark.read.schema(_with_folders(rows.schema, "settled")).parquet(f"{path}/batch={before}")
+        rows = totals.fold(rows.unionByName(stored.where("settled = 0").drop("settled")))
+    done = F.lit(0) if settled is None else F.coalesce(settled, F.lit(False)).cast("int")
+    rows.withColumn("settled", done).write.mode("overwrite").partitionBy("settled").parquet(f"{path}/batch={batch_id}")
+
+
+def current_totals(spark: SparkSession, totals: Totals, path: str, messages: DataFrame) -> DataFrame:
+    """Totals of all finished batches, settled or not; `messages` is any frame of the topic, for its column types."""
+    schema = totals.fold(totals.rows(messages)).schema
+    latest = latest_batch(spark, path)
+    if latest is None:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(_with_folders(schema, "batch", "settled")).parquet(path)
+    return totals.fold(rows.where((F.col("batch") == latest) | ((F.col("batch") < latest) & (F.col("settled") == 1))))
 
 
-def read_batches(spark, path: str) -> DataFrame | None:
-    """Everything the batches wrote, or None when no batch ran."""
-    if not path_exists(spark, path):
-        return None
-    return spark.read.parquet(path)
+def _with_folders(schema: StructType, *names: str) -> StructType:
+    """The schema of files that lie in folders named after such numbers."""
+    return StructType([*schema.fields, *[StructField(name, LongType()) for name in names]])
 
 
-def hourly_condition_counts(messages: DataFrame, watermark: str | None = WATERMARK_DELAY) -> DataFrame:
-    """On-time messages per UTC hour window and observed condition."""
-    rows = on_time_events(messages)
-    if watermark:
-        rows = rows.withWatermark("event_ts", watermark)
-    counts = rows.groupBy(F.window("event_ts", "1 hour"), "traffic_condition").agg(F.count(F.lit(1)).alias("n"))
-    return counts.select(F.col("window.start").alias("window_start"), "traffic_condition", "n")
+def _one() -> Column:
+    return F.lit(1).cast("long")
+
+
+# --- event-time windows -------------------------------------------------------
+
+
+def _hourly_rows(messages: DataFrame) -> DataFrame:
+    return on_time_events(messages, MAX_DELAY_HOURS).select(
+        F.date_trunc("hour", "event_ts").alias("window_start"), "traffic_condition", _one().alias("n")
+    )
 
 
-def sliding_location_load(messages: DataFrame, watermark: str | None = WATERMARK_DELAY) -> DataFrame:
-    """On-time messages and mean vehicle count per location in 30-minute windows sliding by 10 minutes."""
-    rows = on_time_events(messages).where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    if watermark:
-        rows = rows.withWatermark("event_ts", watermark)
-    agg = rows.groupBy(F.window("event_ts", "30 minutes", "10 minutes"), "latitude", "longitude").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("vehicle_count").alias("avg_vehicle_count")
+def _sliding_rows(messages: DataFrame) -> DataFrame:
+    rows = on_time_events(messages, MAX_DELAY_HOURS).where("latitude IS NOT NULL AND longitude IS NOT NULL")
+    return rows.withColumn("window", F.window("event_ts", "30 minutes", "10 minutes")).select(
+        F.col("window.start").alias("window_start"),
+        "latitude",
+        "longitude",
+        _one().alias("n"),
+        F.col("vehicle_count").cast("long").alias("vehicle_sum"),
+        F.col("vehicle_count").isNotNull().cast("long").alias("vehicle_n"),
     )
-    return agg.select(F.col("window.start").alias("window_start"), "latitude", "longitude", "n", "avg_vehicle_count")
+
+
+# Per kind of window: its length in minutes and what is counted.
+WINDOWS = {
+    "hourly": (60, Totals(_hourly_rows, ("window_start", "traffic_condition"), {"n": F.sum})),
+    "sliding": (
+        30,
+        Totals(
+            _sliding_rows, ("window_start", "latitude", "longitude"), {"n": F.sum, "vehicle_sum": F.sum, "vehicle_n": F.sum}
+        ),
+    ),
+}
+BROKER_CLOCKS = Totals(lambda messages: messages.select("kafka_partition", "broker_ts"), ("kafka_partition",), {"broker_ts": F.max})
 
 
 def start_windowed(stream: DataFrame, kind: str, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Run a window aggregate in append mode; each finished window is written once."""
-    agg = hourly_condition_counts(stream) if kind == "hourly" else sliding_location_load(stream)
-    return _start(agg, sink, checkpoint, "append", trigger)
+    """Count on-time messages per window; windows are settled when every topic partition has passed them."""
+    minutes, totals = WINDOWS[kind]
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            add_batch(BROKER_CLOCKS, batch, batch_id, f"{sink}/clocks")
+            clocks = current_totals(batch.sparkSession, BROKER_CLOCKS, f"{sink}/clocks", batch)
+            passed = clocks.agg(F.min(F.unix_micros("broker_ts"))).first()[0]
+            closes = F.unix_micros("window_start") + (minutes + 60 * MAX_DELAY_HOURS) * 60_000_000
+            add_batch(totals, batch, batch_id, f"{sink}/windows", settled=closes <= F.lit(passed))
+        finally:
+            batch.unpersist()
+
+    return run_batches(stream, per_batch, checkpoint, trigger)
 
 
-def drain_windows(emitted: DataFrame | None, replayed: DataFrame) -> DataFrame:
-    """Emitted windows plus the ones still open at the end of a bounded replay."""
-    if emitted is None:
-        return replayed
-    emitted = emitted.select(*replayed.columns)
-    done = emitted.select("window_start").distinct()
-    return emitted.unionByName(replayed.join(done, "window_start", "left_anti"))
+def windows(spark: SparkSession, kind: str, sink: str, messages: DataFrame) -> DataFrame:
+    """Every window as counted so far, the open ones included."""
+    found = current_totals(spark, WINDOWS[kind][1], f"{sink}/windows", messages)
+    if kind == "hourly":
+        return found
+    return found.withColumn("avg_vehicle_count", F.try_divide("vehicle_sum", "vehicle_n")).drop("vehicle_sum", "vehicle_n")
 
 
-def late_messages(messages: DataFrame, max_delay_hours: int = 2) -> DataFrame:
+# --- late messages ------------------------------------------------------------
+
+
+def late_messages(messages: DataFrame, max_delay_hours: int = MAX_DELAY_HOURS) -> DataFrame:
     """Messages whose event time is more than ``max_delay_hours`` before broker time, and by how much."""
     rows = with_event_time(decode(messages, extra=["broker_ts"]))
     return rows.where(F.col("decoded") & F.col("event_ts").isNotNull() & late(max_delay_hours)).select(
@@ -93,79 +143,87 @@ def late_messages(messages: DataFrame, max_delay_hours: int = 2) -> DataFrame:
 
 
 def start_late_messages(stream: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    return _start(late_messages(stream), sink, checkpoint, "append", trigger)
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
 
+    return run_batches(late_messages(stream), per_batch, checkpoint, trigger)
 
-# --- running headline figures ------------------------------------------------
 
+def found_late(spark: SparkSession, sink: str, messages: DataFrame) -> DataFrame:
+    """The late messages of all batches; `messages` is any frame of the topic, for its column types."""
+    schema = late_messages(messages).schema
+    return spark.read.schema(schema).parquet(sink) if path_exists(spark, sink) else spark.createDataFrame([], schema)
 
-def start_running_kpis(stream: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Keep partial figures per micro-batch: counts and sums, and the batch's distinct locations.
 
-    Each batch writes its own folder (overwrite by batch id, so a retry
-    replaces it); ``running_kpis`` folds them into the current figures. The
-    distinct-location sets are each bounded by the number of sensors.
-    """
-    decoded = decode(stream)
+# --- running headline figures -------------------------------------------------
+
+
+HEADLINE = Totals(
+    lambda messages: decode(messages).select(
+        _one().alias("total_messages"),
+        F.col("decoded").cast("long").alias("decoded_messages"),
+        F.col("vehicle_count").cast("long").alias("vehicle_sum"),
+        F.col("vehicle_count").isNotNull().cast("long").alias("vehicle_n"),
+    ),
+    (),
+    dict.fromkeys(["total_messages", "decoded_messages", "vehicle_sum", "vehicle_n"], F.sum),
+)
+LOCATIONS = Totals(
+    lambda messages: decode(messages)
+    .where("latitude IS NOT NULL AND longitude IS NOT NULL")
+    .select("latitude", "longitude", _one().alias("n")),
+    ("latitude", "longitude"),
+    {"n": F.sum},
+)
+
+
+def start_running_kpis(stream: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep counts and sums over all messages, and one row for each sensor location."""
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            batch.agg(
-                F.count(F.lit(1)).alias("total_messages"),
-                F.count_if("decoded").alias("decoded_messages"),
-                F.sum("vehicle_count").alias("vehicle_sum"),
-                F.count("vehicle_count").alias("vehicle_n"),
-            ).write.mode("overwrite").parquet(f"{sink}/totals/batch_id={batch_id}")
-            batch.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
-                "latitude", "longitude"
-            ).distinct().write.mode("overwrite").parquet(f"{sink}/locations/batch_id={batch_id}")
+            add_batch(HEADLINE, batch, batch_id, f"{sink}/headline")
+            add_batch(LOCATIONS, batch, batch_id, f"{sink}/locations")
         finally:
             batch.unpersist()
 
-    return (
-        decoded.writeStream.foreachBatch(per_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
+    return run_batches(stream, per_batch, checkpoint, trigger)
 
 
-def running_kpis(spark, sink: str) -> DataFrame:
-    """Current figures from all committed batches: one row."""
-    totals = spark.read.parquet(f"{sink}/totals").agg(
-        F.sum("total_messages").cast("bigint").alias("total_messages"),
-        F.sum("decoded_messages").cast("bigint").alias("decoded_messages"),
-        rint_round(F.sum("vehicle_sum") / F.sum("vehicle_n"), 1).alias("avg_vehicle_count"),
+def running_kpis(spark: SparkSession, sink: str, messages: DataFrame) -> DataFrame:
+    """The current figures: one row."""
+    # Summed once more, so that a topic without messages gives a row too.
+    totals = HEADLINE.fold(current_totals(spark, HEADLINE, f"{sink}/headline", messages))
+    locations = current_totals(spark, LOCATIONS, f"{sink}/locations", messages).agg(F.count("*"))
+    return totals.select(
+        F.coalesce("total_messages", F.lit(0)).alias("total_messages"),
+        F.coalesce("decoded_messages", F.lit(0)).alias("decoded_messages"),
+        rint_round(F.try_divide("vehicle_sum", "vehicle_n"), 1).alias("avg_vehicle_count"),
+        locations.scalar().alias("unique_locations"),
     )
-    locs = spark.read.parquet(f"{sink}/locations").agg(F.count_distinct("latitude", "longitude"))
-    return totals.withColumn("unique_locations", locs.scalar())
 
 
 # --- redelivery dedupe --------------------------------------------------------
 
 
-def first_deliveries(messages: DataFrame) -> DataFrame:
-    """Per distinct payload: its first delivery (broker time, partition, offset) and its copies."""
-    return messages.groupBy("payload").agg(
-        F.min(F.struct("broker_ts", "kafka_partition", "msg_offset")).alias("first"),
-        F.count(F.lit(1)).alias("copies"),
-    )
+DELIVERIES = Totals(
+    lambda messages: messages.select("payload", F.struct("broker_ts", *KEY).alias("first"), _one().alias("copies")),
+    ("payload",),
+    {"first": F.min, "copies": F.sum},
+)
 
 
 def start_dedupe(stream: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Stateful dedupe in update mode: each batch writes the payloads whose first delivery or copies changed."""
-    return _start(first_deliveries(stream), sink, checkpoint, "update", trigger)
-
-
-def deduped(spark, sink: str) -> DataFrame:
-    """Latest state per payload across the written batches."""
-    rows = spark.read.parquet(sink)
-    latest = rows.groupBy("payload").agg(F.max_by(F.struct("first", "copies"), "batch_id").alias("s"))
-    return latest.select(
-        F.col("s.first.kafka_partition").alias("kafka_partition"),
-        F.col("s.first.msg_offset").alias("msg_offset"),
-        F.col("s.first.broker_ts").alias("broker_ts"),
-        "payload",
-        F.col("s.copies").alias("copies"),
-    )
+    """Write each batch's distinct payloads once; no payload is kept in memory or carried on to later batches."""
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        add_batch(DELIVERIES, batch, batch_id, sink, settled=F.lit(True))
+
+    return run_batches(stream, per_batch, checkpoint, trigger)
+
+
+def deduped(spark: SparkSession, sink: str, messages: DataFrame) -> DataFrame:
+    """Per distinct payload: its first delivery (broker time, partition, offset) and its copies."""
+    found = current_totals(spark, DELIVERIES, sink, messages)
+    return found.select("first.kafka_partition", "first.msg_offset", "first.broker_ts", "payload", "copies")
