@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadpulse.schema import RAW_SCHEMA
@@ -27,25 +27,34 @@ CSV_HEADER = {
 }
 
 
+# Lines of one file are numbered below this; the next file's numbers start there.
+LINES_PER_FILE = 1 << 40
+
+
 def read_landed_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read headed CSV files with a declared schema: no inference pass over the data.
+    """Read CSV files that hold the declared columns in any order; each file's header says which.
 
-    Columns are bound by position to the declared 15 fields; a malformed value
-    becomes null (PERMISSIVE), and an empty field is missing. ``line_no`` numbers the lines with
-    ``monotonically_increasing_id``: unique and increasing in file order
-    within one read, without a shuffle or a single-task numbering pass.
+    A column that a file lacks and values of the wrong type become null, as do
+    empty fields. Texts may hold quotes, commas and line breaks, so one task
+    reads one file. ``line_no`` follows from the order of the file names and a
+    line's place in its file, however files are dealt to tasks.
     """
-    csv_schema = ", ".join(
-        f"`{RAW_SCHEMA[name].name}` {RAW_SCHEMA[name].dataType.simpleString()}" for name in CSV_HEADER.values()
-    )
-    df = (
-        spark.read.option("header", True)
-        .option("mode", "PERMISSIVE")
-        .option("enforceSchema", True)
-        .schema(csv_schema)
-        .csv(path)
+    places = [f"c{i}" for i in range(len(CSV_HEADER))]
+    files = spark.read.schema(", ".join(f"{place} string" for place in places)).option("multiLine", True).option("escape", '"').csv(path)
+    records = files.select(
+        F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("at"), F.array(*places).alias("cells")
     )
-    return df.select(F.monotonically_increasing_id().alias("line_no"), *CSV_HEADER.values())
+    first = records.groupBy("file").agg(F.min(F.struct("at", "cells")).alias("header"))
+    # One row per file.
+    headers = first.select("file", "header", (F.row_number().over(Window.orderBy("file")) - 1).cast("long").alias("file_no"))
+    lines = records.join(headers, "file").where(F.col("at") > F.col("header.at"))
+
+    def value(name: str, column: str) -> Column:
+        cell = F.get("cells", F.array_position("header.cells", F.lit(name)).cast("int") - 1)
+        return cell.try_cast(RAW_SCHEMA[column].dataType).alias(column)
+
+    line_no = F.col("file_no") * LINES_PER_FILE + F.col("at") - F.col("header.at")
+    return lines.select(line_no.alias("line_no"), *[value(name, column) for name, column in CSV_HEADER.items()])
 
 
 def read_landed(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

@@ -37,6 +37,22 @@ def test_csv_landing_round_trip(spark, sf001):
     assert diff.count() == 0, diff.limit(3).collect()
 
 
+def test_csv_columns_follow_each_files_header(spark):
+    # Made-up files: one in the declared order, one reversed.
+    out = run_dir(spark, "csv-headers")
+    names = list(CSV_HEADER)
+    for number, order in enumerate([names, names[::-1]]):
+        rows = [{"Timestamp": f"2024-03-0{i} 08:00:00", "Latitude": "1.5", "Vehicle_Count": str(number), "Weather_Condition": 'Fog, "thick"\nRain'} for i in (1, 2)]
+        lines = spark.createDataFrame([tuple(row.get(name) for name in order) for row in rows], ", ".join(f"`{name}` string" for name in order))
+        lines.coalesce(1).write.option("header", True).option("escape", '"').csv(f"{out}/file={number}")
+    landed = read_landed_csv(spark, f"{out}/*").orderBy("line_no").collect()
+    assert [(row.timestamp_text[:10], row.latitude, row.vehicle_count) for row in landed] == [
+        ("2024-03-01", 1.5, 0), ("2024-03-02", 1.5, 0), ("2024-03-01", 1.5, 1), ("2024-03-02", 1.5, 1)
+    ]
+    assert {row.weather_condition for row in landed} == {'Fog, "thick"\nRain'}
+    assert [row.line_no % (1 << 40) for row in landed] == [1, 2, 1, 2]
+
+
 def test_published_messages_decode_to_processed_values(spark, sf001):
     published = ingest_jobs.publish_readings_to_topic(spark, sf001)
     processed = clean_readings(raw_lines(spark, sf001))
