@@ -50,13 +50,13 @@ def ingest(raw: DataFrame, target: str, replace: str = "all", layout: str = "as_
     """Clean ``raw``, write it as day-partitioned Parquet at ``target`` and read it back.
 
     ``replace="all"`` swaps the whole target; ``"touched"`` replaces only the
-    days present in ``raw``. ``layout`` is passed to ``write_partitioned``. Input and written row counts are logged; the
-    count rides along the write as an observed metric instead of a second
-    pass over the input.
+    days present in ``raw``. ``layout`` is passed to ``write_partitioned``. The input
+    lines, counted while they are written, and the rows that the dataset then
+    holds are logged.
     """
     seen = Observation("ingest")
     cleaned = clean_readings(raw).observe(seen, F.count(F.lit(1)).alias("rows"))
     write_partitioned(cleaned, target, replace=replace, layout=layout)
-    written = seen.get["rows"]
-    log.info("ingest: %d input lines, %d rows written to %s", written, written, target)
-    return read_processed(raw.sparkSession, target).select(*PROCESSED_COLUMNS)
+    written = read_processed(raw.sparkSession, target).select(*PROCESSED_COLUMNS)
+    log.info("ingest: %d input lines, %d rows now in %s", seen.get["rows"], written.count(), target)
+    return written

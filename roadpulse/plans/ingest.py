@@ -116,8 +116,10 @@ def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality.quality_report(written)
 
 
-def publish_readings_to_topic(spark: SparkSession, folder: str, kafka_options: dict | None = None) -> DataFrame:
-    """Encode every processed reading as one JSON message and publish it.
+def publish_readings_to_topic(
+    spark: SparkSession, folder: str, kafka_options: dict | None = None, topic: str = "readings"
+) -> DataFrame:
+    """Encode every processed reading as one JSON message and publish it to `topic`.
 
     Messages go to Kafka when ``kafka_options`` name the brokers, otherwise
     to a folder of JSON lines. Returns line_no beside each message for
@@ -125,7 +127,7 @@ def publish_readings_to_topic(spark: SparkSession, folder: str, kafka_options: d
     """
     processed = clean_readings(raw_lines(spark, folder))
     messages = processed.select("line_no", encode_reading(["reading_ts"] + MEASUREMENTS + ["year", "month", "day"]).alias("value"))
-    target = "mobility_data" if kafka_options is not None else f"{run_dir(spark, 'topic')}/mobility_data"
+    target = topic if kafka_options is not None else f"{run_dir(spark, 'topic')}/{topic}"
     publish(messages, target, kafka_options)
     log.info("published readings to %s", target)
     return messages

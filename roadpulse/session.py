@@ -8,8 +8,6 @@ import uuid
 from pyspark.sql import SparkSession
 
 UTC = "UTC"
-STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def build_session(app_name: str = "roadpulse", master: str | None = None, **conf: str) -> SparkSession:
@@ -28,7 +26,6 @@ def build_session(app_name: str = "roadpulse", master: str | None = None, **conf
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
-        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE,
     }
     defaults.update(conf)
     for key, value in defaults.items():
@@ -42,16 +39,6 @@ def ensure_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", UTC)
 
 
-def prefer_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB (off-heap, spills to local disk) unless a provider is configured.
-
-    Dedupe and window state grow with distinct payloads and open windows; the
-    default in-memory provider would hold all of it on the executor heap.
-    """
-    if spark.conf.get(STATE_PROVIDER, None) is None:
-        spark.conf.set(STATE_PROVIDER, ROCKSDB_STATE)
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as the session names it.
 

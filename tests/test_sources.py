@@ -14,6 +14,7 @@ from roadpulse.schema import RAW_COLUMNS
 from roadpulse.session import run_dir
 from roadpulse.sources.landing import CSV_HEADER, read_landed_csv
 from roadpulse.sources.processed import read_processed
+from roadpulse.sources.topic import publish
 
 
 def test_csv_landing_round_trip(spark, sf001):
@@ -53,6 +54,13 @@ def test_csv_columns_follow_each_files_header(spark):
     assert [row.line_no % (1 << 40) for row in landed] == [1, 2, 1, 2]
 
 
+def test_publishing_writes_every_message(spark):
+    # Made-up messages.
+    out = run_dir(spark, "published")
+    publish(spark.createDataFrame([('{"a":1}',), ('{"a":1}',), ('{"b":"é"}',)], "value string"), out)
+    assert sorted(row.value for row in spark.read.text(out).collect()) == ['{"a":1}', '{"a":1}', '{"b":"é"}']
+
+
 def test_published_messages_decode_to_processed_values(spark, sf001):
     published = ingest_jobs.publish_readings_to_topic(spark, sf001)
     processed = clean_readings(raw_lines(spark, sf001))
