@@ -138,7 +138,3 @@ def category_index(train: DataFrame) -> DataFrame:
     counts = parts[0].unionByName(parts[1])
     order = Window.partitionBy("feature").orderBy(F.desc("n"), F.asc("value"))
     return counts.select("feature", "value", "n", (F.row_number().over(order) - 1).cast("int").alias("index"))
-
-
-def onehot_array(column: str = "weather_onehot"):
-    return vector_to_array(F.col(column))

@@ -15,13 +15,13 @@ from roadpulse.sources.processed import read_processed, write_partitioned
 log = logging.getLogger(__name__)
 
 
-def clean_readings(raw: DataFrame) -> DataFrame:
+def clean_readings(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Processed readings from landed lines, one row per line, repeated lines kept.
 
     ``reading_ts`` is the parsed UTC time (null for junk); ``year``, ``month``
     and ``day`` are its UTC calendar parts. NaN becomes null in the double
     columns; every other value is copied unchanged, so category variants and
-    out-of-range numbers are still visible downstream.
+    out-of-range numbers are still visible downstream. Columns to ``keep`` come along as they are.
     """
     renamed = raw.withColumnRenamed("road_occupancy_pct", "road_occupancy_percent")
     ts = parse_reading_time("timestamp_text")
@@ -36,7 +36,7 @@ def clean_readings(raw: DataFrame) -> DataFrame:
             continue
         else:
             out.append(F.col(name))
-    staged = renamed.select(*out)
+    staged = renamed.select(*out, *keep)
     return staged.select(*staged.columns, *[cal[p].alias(p) for p in ("year", "month", "day")])
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.functions.calendar import parse_reading_time
@@ -42,16 +42,29 @@ def preview(raw: DataFrame, n: int = 5, order_by: list[str] | None = None) -> Da
 
 
 def profile_columns(raw: DataFrame) -> DataFrame:
-    """Per column: type, rows, missing values (null, or NaN for doubles) and exact distinct values."""
+    """Per column: type, rows, missing values (null, or NaN for doubles) and exact distinct values.
+
+    Every line is taken apart into narrow (column, value) rows, which are
+    counted by value before they are shuffled.
+    """
     fields = raw.schema.fields
-    aggs = [F.count(F.lit(1)).alias("n_rows")]
+    cells = []
     for i, f in enumerate(fields):
-        c = F.col(f"`{f.name}`")
-        is_double = f.dataType.typeName() in ("double", "float")
-        ok = present(c) if is_double else c.isNotNull()
-        aggs.append(F.count_if(~ok).alias(f"m{i}"))
-        aggs.append(F.count_distinct(F.when(ok, c)).alias(f"d{i}"))
-    stats = raw.agg(*aggs)
+        value = F.col(f"`{f.name}`")
+        if f.dataType.typeName() in ("double", "float"):
+            # Adding zero makes both zeros one value.
+            value = F.when(present(value), value + F.lit(0.0))
+        cells.append(F.struct(F.lit(i).alias("i"), value.cast("string").alias("value")))
+    values = raw.select(F.inline(F.array(*cells))).groupBy("i", "value").agg(F.count("*").alias("n"))
+
+    def total(rows: Column) -> Column:
+        return F.coalesce(F.sum(F.when(rows, F.col("n"))), F.lit(0))
+
+    aggs = [total(F.col("i") == 0).alias("n_rows")]
+    for i in range(len(fields)):
+        aggs.append(total((F.col("i") == i) & F.col("value").isNull()).alias(f"m{i}"))
+        aggs.append(F.count_if((F.col("i") == i) & F.col("value").isNotNull()).alias(f"d{i}"))
+    stats = values.agg(*aggs)
     rows = F.array(*[
         F.struct(
             F.lit(f.name).alias("column"),
@@ -72,28 +85,20 @@ def copy_groups(raw: DataFrame) -> DataFrame:
     return groups.select("line_no", "copies")
 
 
-def _with_first_line(raw: DataFrame) -> DataFrame:
-    """Every line with ``_first``, the smallest line_no among lines of the same content.
+def repeated_lines(raw: DataFrame) -> DataFrame:
+    """Line numbers of lines that repeat an earlier line field for field.
 
-    Content equality counts null equal to null and NaN equal to NaN. The
-    first line_no of each content is a min per group, combined map-side, so
-    even a group of copies holding a large share of all lines reaches the
-    shuffle as one row per task. Lines are then matched back to their
-    group's first line_no on null-safe content keys; that side has one row
-    per content, and AQE splits a hot content's partition across tasks.
+    Two 64-bit hashes stand for a line's content, so only these and line numbers
+    are shuffled, and only contents found more than once are matched back.
+    Null counts as equal to null and NaN to NaN.
     """
     content = [c for c in raw.columns if c != "line_no"]
-    keys = [f"_key{i}" for i in range(len(content))]
-    firsts = raw.groupBy(*content).agg(F.min("line_no").alias("_first")).select(
-        *[F.col(c).alias(k) for c, k in zip(content, keys)], "_first"
-    )
-    on = [F.col(c).eqNullSafe(F.col(k)) for c, k in zip(content, keys)]
-    return raw.join(firsts, on, "inner").select(*raw.columns, "_first")
-
-
-def repeated_lines(raw: DataFrame) -> DataFrame:
-    """Line numbers of lines that repeat an earlier line field for field."""
-    return _with_first_line(raw).where(F.col("line_no") > F.col("_first")).select("line_no")
+    # Hashes pass over nulls, so where these are goes in as well.
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "-").otherwise("+") for c in content])
+    keys = ["hash1", "hash2"]
+    lines = raw.select("line_no", *[F.xxhash64(F.lit(key), nulls, *content).alias(key) for key in keys])
+    copies = lines.groupBy(*keys).agg(F.min("line_no").alias("first"), F.count("*").alias("n")).where("n > 1")
+    return lines.join(copies, keys).where("line_no > first").select("line_no")
 
 
 def _check_conditions() -> dict:
@@ -119,20 +124,10 @@ def _failing_names(conds: dict):
     )
 
 
-def failing_checks(raw: DataFrame) -> DataFrame:
-    """(check, line_no) for every line failing a row-level check (all but repeated_line)."""
-    return raw.select(F.explode(_failing_names(_check_conditions())).alias("check"), "line_no")
-
-
 def quality_failures(raw: DataFrame) -> DataFrame:
-    """(check, line_no) for every failing line, all ten checks in one pass.
-
-    The row-level checks are evaluated on the rows the repeated-line match
-    already carries, so the table is read for the match only.
-    """
-    conds = _check_conditions()
-    conds["repeated_line"] = F.col("line_no") > F.col("_first")
-    return _with_first_line(raw).select(F.explode(_failing_names(conds)).alias("check"), "line_no")
+    """(check, line_no) for every line and each of the ten checks that it fails."""
+    by_row = raw.select(F.explode(_failing_names(_check_conditions())).alias("check"), "line_no")
+    return by_row.unionByName(repeated_lines(raw).select(F.lit("repeated_line").alias("check"), "line_no"))
 
 
 def quality_report(failures: DataFrame) -> DataFrame:

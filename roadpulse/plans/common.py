@@ -62,7 +62,3 @@ def model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def topic_path(folder: str) -> str:
     return table_path(folder, "stream_messages")
-
-
-def raw_path(folder: str) -> str:
-    return table_path(folder, "raw_readings")

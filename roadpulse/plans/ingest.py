@@ -15,7 +15,8 @@ from roadpulse.operators import quality
 from roadpulse.operators.ingest import clean_readings, ingest
 from roadpulse.plans.common import PROCESSED_READINGS_SQL, READING_TIME_SQL, raw_lines
 from roadpulse.schema import MEASUREMENTS, PROCESSED_COLUMNS
-from roadpulse.session import path_exists, run_dir, stable_dir
+from roadpulse.session import ensure_utc, path_exists, run_dir, stable_dir
+from roadpulse.sources.landing import read_landed_csv
 from roadpulse.sources.processed import read_day_range
 from roadpulse.sources.topic import publish
 
@@ -31,6 +32,12 @@ def ingest_csv_to_parquet(spark: SparkSession, folder: str) -> DataFrame:
     return ingest(raw_lines(spark, folder), target)
 
 
+def land_csv(spark: SparkSession, path: str, target: str) -> DataFrame:
+    """Land headed CSV files, whose columns may stand in any order, as the dataset at `target`, replacing it."""
+    ensure_utc(spark)
+    return ingest(read_landed_csv(spark, path), target, layout="rebalance")
+
+
 def processed_dataset(spark: SparkSession, folder: str) -> str:
     """Path of the processed dataset for ``folder``'s landed lines, ingesting it on first use."""
     raw = raw_lines(spark, folder)

@@ -19,9 +19,12 @@ from roadpulse.ml import training
 from roadpulse.ml.forecast import forecast_backtest as backtest
 from roadpulse.ml.forecast import forecast_next_hour
 from roadpulse.ml.registry import load_pipeline, model_dir, model_exists, save_model
+from roadpulse.operators.ingest import with_model_calendar
 from roadpulse.plans.common import READINGS_SQL, raw_lines, readings
+from roadpulse.plans.ingest import processed_dataset
 from roadpulse.schema import SINK_COLUMNS
 from roadpulse.session import run_dir, stable_dir
+from roadpulse.sources.processed import read_processed
 from roadpulse.sources.tables import in_fixed_order
 
 log = logging.getLogger(__name__)
@@ -216,6 +219,26 @@ def compare_three_models(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(result, table.schema)
 
 
+def retrain_month_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """For every month but the first: the production model fitted on all months before it, and the first model still in use.
+
+    There is one fit per month of history. Neither model is saved.
+    """
+    dataset = read_processed(spark, processed_dataset(spark, folder))
+    rows = fx.usable(with_model_calendar(dataset)).withColumn("period", F.make_date("year", "month", F.lit(1)))
+    months = [r.period for r in rows.select("period").distinct().orderBy("period").collect()]
+    first, results = None, []
+    for month in months[1:]:
+        trained, result = training.train_and_evaluate(rows.where(F.col("period") < month), rows.where(F.col("period") == month))
+        current = result.first()
+        first = first or trained
+        scored = first.model.transform(training.evaluation_rows(first, rows.where(F.col("period") == month)))
+        unchanged = current if first is trained else training.metrics(scored, len(first.labels)).first()
+        results.append((month, current.train_rows, current.test_rows, current.accuracy, current.weighted_f1, unchanged.accuracy))
+    columns = "month date, train_rows bigint, test_rows bigint, accuracy double, weighted_f1 double, first_accuracy double"
+    return spark.createDataFrame(results, columns)
+
+
 def train_logistic_regression(spark: SparkSession, folder: str) -> DataFrame:
     """The notebook's multinomial logistic regression, predicting the test rows."""
     data = training.comparison_data(_train(spark, folder), _test(spark, folder))
@@ -268,5 +291,5 @@ def forecast_next_hour_condition(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
-    """Held-out accuracy of the next-hour forecast over the whole history, beside repeating the last hour."""
+    """Accuracy of the next-hour forecast on the last 90 days, beside two simpler forecasts."""
     return backtest(readings(spark, folder))

@@ -11,13 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse.ml.registry import load_pipeline
-from roadpulse.plans.common import topic_path
-from roadpulse.plans.common import READING_TIME_SQL
+from roadpulse.plans.common import PROCESSED_READINGS_SQL, READING_TIME_SQL, readings, topic_path
 from roadpulse.plans.modeling import USABLE_SPLIT_SQL, production_model_path
 from roadpulse.schema import DECODED_COLUMNS, WIRE_SCHEMA, WIRE_TO_SINK
 from roadpulse.session import ensure_utc, run_dir
 from roadpulse.sources.topic import read_topic, read_topic_stream
-from roadpulse.streaming import aggregates, merge, scoring
+from roadpulse.streaming import aggregates, merge, scoring, unusual
 from roadpulse.streaming.messages import KEY, decode
 
 # Topic files read per micro-batch, so that a long backlog isn't one batch.
@@ -124,6 +123,19 @@ WHERE NOT decoded OR event_ts IS NULL OR weather_condition IS NULL
 """
 
 
+STREAM_UNUSUAL_COUNTS_SQL = _EVENTS_SQL + f"""
+, usual AS (
+  SELECT CAST(latitude AS FLOAT) AS lat32, CAST(longitude AS FLOAT) AS lon32,
+         avg(vehicle_count) AS usual_count, stddev_pop(vehicle_count) AS spread
+  FROM ({PROCESSED_READINGS_SQL}) WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND vehicle_count IS NOT NULL
+  GROUP BY 1, 2 HAVING count(*) >= 30
+)
+SELECT kafka_partition, msg_offset, latitude, longitude, vehicle_count, usual_count, spread
+FROM events JOIN usual ON CAST(latitude AS FLOAT) = lat32 AND CAST(longitude AS FLOAT) = lon32
+WHERE abs(vehicle_count - usual_count) > 2 * spread
+"""
+
+
 def decode_stream_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The whole topic backlog decoded into typed reading rows, one per message."""
     return decode(_replay(spark, folder)).select(*KEY, "decoded", *DECODED_COLUMNS)
@@ -203,3 +215,12 @@ def stream_running_kpis(spark: SparkSession, folder: str) -> DataFrame:
     out = run_dir(spark, "kpis")
     aggregates.start_running_kpis(_stream(spark, folder), f"{out}/figures", f"{out}/checkpoint").awaitTermination()
     return aggregates.running_kpis(spark, f"{out}/figures", _replay(spark, folder))
+
+
+def stream_unusual_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Streamed readings whose vehicle count is far from what their sensor usually reports."""
+    out = run_dir(spark, "unusual")
+    unusual.usual_counts(readings(spark, folder)).write.parquet(f"{out}/usual")
+    usual = spark.read.parquet(f"{out}/usual")
+    unusual.start_unusual_counts(_stream(spark, folder), usual, f"{out}/messages", f"{out}/checkpoint").awaitTermination()
+    return unusual.unusual_messages(spark, f"{out}/messages")

@@ -30,17 +30,20 @@ CSV_HEADER = {
 # Lines of one file are numbered below this; the next file's numbers start there.
 LINES_PER_FILE = 1 << 40
 
+# Stands for a field with nothing in it, which is null; two quotes are an empty text.
+_NOTHING = "\0nothing\0"
+
 
 def read_landed_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV files that hold the declared columns in any order; each file's header says which.
 
     A column that a file lacks and values of the wrong type become null, as do
-    empty fields. Texts may hold quotes, commas and line breaks, so one task
+    fields with nothing in them; a quoted empty field is an empty text. Texts may hold quotes, commas and line breaks, so one task
     reads one file. ``line_no`` follows from the order of the file names and a
     line's place in its file, however files are dealt to tasks.
     """
     places = [f"c{i}" for i in range(len(CSV_HEADER))]
-    files = spark.read.schema(", ".join(f"{place} string" for place in places)).option("multiLine", True).option("escape", '"').csv(path)
+    files = spark.read.schema(", ".join(f"{place} string" for place in places)).options(multiLine=True, escape='"', nullValue=_NOTHING, emptyValue="").csv(path)
     records = files.select(
         F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("at"), F.array(*places).alias("cells")
     )

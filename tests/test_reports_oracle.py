@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from roadpulse.plans import common, ingest, modeling, reports, streams
+from roadpulse.plans import common, history, ingest, modeling, reports, streams
 from tests.compare import assert_same, duck
 
 ORACLES = {
@@ -48,6 +48,11 @@ ORACLES = {
     "stream_running_kpis": (streams.stream_running_kpis, streams.STREAM_RUNNING_KPIS_SQL),
     "stream_dedupe_redelivered": (streams.stream_dedupe_redelivered, streams.STREAM_DEDUPE_REDELIVERED_SQL),
     "upsert_readings_by_identity": (streams.upsert_readings_by_identity, streams.UPSERT_READINGS_BY_IDENTITY_SQL),
+    "stream_unusual_counts": (streams.stream_unusual_counts, streams.STREAM_UNUSUAL_COUNTS_SQL),
+    "clean_readings": (history.clean_readings, history.CLEAN_READINGS_SQL),
+    "congestion_episodes": (history.congestion_episodes, history.CONGESTION_EPISODES_SQL),
+    "location_drift_by_week": (history.location_drift_by_week, history.LOCATION_DRIFT_BY_WEEK_SQL),
+    "accident_slowdown_nearby": (history.accident_slowdown_nearby, history.ACCIDENT_SLOWDOWN_NEARBY_SQL),
     "quarantine_bad_messages": (streams.quarantine_bad_messages, streams.QUARANTINE_BAD_MESSAGES_SQL),
 }
 for _name in [

@@ -29,11 +29,7 @@ def test_csv_landing_round_trip(spark, sf001):
     assert back.count() == raw.count()
     assert back.select("line_no").distinct().count() == raw.count()
     left = back.drop("line_no").groupBy(back.columns[1:]).count()
-    # CSV has one spelling for an empty field, so empty text lands as missing.
-    as_landed = raw.select(*[
-        F.when(F.col(c) != "", F.col(c)).alias(c) if t == "string" else F.col(c) for c, t in raw.dtypes
-    ])
-    right = as_landed.drop("line_no").groupBy(raw.columns[1:]).count()
+    right = raw.drop("line_no").groupBy(raw.columns[1:]).count()
     diff = left.exceptAll(right)
     assert diff.count() == 0, diff.limit(3).collect()
 
