@@ -46,7 +46,7 @@ def with_model_calendar(readings: DataFrame) -> DataFrame:
     return readings.withColumn("hour", cal["hour"]).withColumn("is_weekend", cal["is_weekend"])
 
 
-def ingest(raw: DataFrame, target: str, replace: str = "all", layout: str = "as_landed") -> DataFrame:
+def ingest(raw: DataFrame, target: str, replace: str = "all", layout: str = "rebalance") -> DataFrame:
     """Clean ``raw``, write it as day-partitioned Parquet at ``target`` and read it back.
 
     ``replace="all"`` swaps the whole target; ``"touched"`` replaces only the

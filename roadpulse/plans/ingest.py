@@ -35,7 +35,7 @@ def ingest_csv_to_parquet(spark: SparkSession, folder: str) -> DataFrame:
 def land_csv(spark: SparkSession, path: str, target: str) -> DataFrame:
     """Land headed CSV files, whose columns may stand in any order, as the dataset at `target`, replacing it."""
     ensure_utc(spark)
-    return ingest(read_landed_csv(spark, path), target, layout="rebalance")
+    return ingest(read_landed_csv(spark, path), target)
 
 
 def processed_dataset(spark: SparkSession, folder: str) -> str:

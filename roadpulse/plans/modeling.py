@@ -24,7 +24,7 @@ from roadpulse.plans.common import READINGS_SQL, raw_lines, readings
 from roadpulse.plans.ingest import processed_dataset
 from roadpulse.schema import SINK_COLUMNS
 from roadpulse.session import run_dir, stable_dir
-from roadpulse.sources.processed import read_processed
+from roadpulse.sources.processed import read_processed, write_partitioned
 from roadpulse.sources.tables import in_fixed_order
 
 log = logging.getLogger(__name__)
@@ -281,7 +281,7 @@ def backfill_predictions_table(spark: SparkSession, folder: str) -> DataFrame:
     tagged = rows.withColumn("reason", reason)
     tagged.where(F.col("reason").isNotNull()).select("line_no", "reason").write.mode("overwrite").parquet(f"{out}/rejects")
     scored = model.transform(tagged.where(F.col("reason").isNull())).select("line_no", *SINK_COLUMNS)
-    scored.write.mode("overwrite").partitionBy("year", "month", "day").parquet(f"{out}/predictions")
+    write_partitioned(scored, f"{out}/predictions", layout="rebalance")
     return spark.read.parquet(f"{out}/predictions").select("line_no", *SINK_COLUMNS)
 
 
