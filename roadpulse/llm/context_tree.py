@@ -1,243 +1,206 @@
 """A byte-level language model by context-tree weighting.
 
-A text's bytes become symbols of six bits: the 63 most frequent bytes have one
-each, the others share the last and are told apart by their own frequencies.
-Every bit of a symbol is predicted in the contexts of no, one, two, ... symbols
-before it by Krichevsky-Trofimov estimates. The weighting of the context tree
-says how much each depth is to be trusted in each context: as much as it would
-have shortened the training texts.
-
-The counts behind it come from every training text. Contexts become nodes of
-the tree if they make up at least one in NODE_SHARE of the training bytes, so
-no depth has more than NODE_SHARE nodes, whatever the size of the corpus; what
-rarer contexts have seen counts for the node above them.
+Every byte is eight decisions, one for each bit. Each decision is predicted in
+the contexts of no, one, two, ... bytes before it by Krichevsky-Trofimov
+estimates. The weighting of the context tree says how much each depth is to be
+trusted in each context: as much as it would have shortened the training texts.
+
+The tree has a node for every context that occurs, however rare, so it grows
+with the corpus and no process ever holds all of it. A run is a byte with the
+DEPTH bytes before it. All runs whose nearest SHARED bytes agree are weighed
+together, apart from others. Only the sums of shorter contexts than that come
+together in one place; there are as many as the texts have different sequences
+of SHARED bytes, at most.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from roadpulse.llm.texts import Texts, text_slices
+from roadpulse.llm.texts import Texts, mix
 
-BITS, SYMBOLS = 6, 64
 DEPTH = 5
-NODE_SHARE = 1 << 17
+SHARED = 3
 # Stands before and after each text; no byte of UTF-8.
 MARK = 0xFF
-# Contexts whose estimates are worked out at once.
-PART = 2048
 
 
-class Tree(NamedTuple):
-    """Nodes are numbered from the root, 0, by depth.
+class Layer(NamedTuple):
+    """All decisions in contexts of one length, in the order of their names.
 
-    children[64 * node + symbol] is the node one symbol further back, or 0; log10[64 * node + symbol] is the
-    log10 probability of a symbol in that context; within[byte] that of a byte given its symbol.
+    A name is the bits of the byte decided before, behind a one, and then the context, nearest byte first. `made`
+    and `ones` count the decisions and their ones, `code` is the weighted log probability of their outcomes, and
+    `trust` the share in it of the estimate made here, against those of longer contexts.
     """
 
-    symbol_of: np.ndarray
-    children: np.ndarray
-    log10: np.ndarray
-    within: np.ndarray
+    names: np.ndarray
+    made: np.ndarray
+    ones: np.ndarray
+    code: np.ndarray
+    trust: np.ndarray
 
 
-class Level(NamedTuple):
-    """The contexts of one depth: sorted names (nearest symbol first) and what followed each."""
+class Mixture(NamedTuple):
+    """What contexts up to one length say of each decision: `mixed` is their part of the probability of a one,
+    `left` the weight that longer ones have, and `one` the estimate of the longest that has seen the decision."""
 
     names: np.ndarray
-    counts: np.ndarray
+    mixed: np.ndarray
+    left: np.ndarray
+    one: np.ndarray
 
 
-def with_contexts(texts: Texts, symbol_of: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The texts as symbols with DEPTH marks before each, and where the bytes and ends to predict stand.
+def runs_of(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """The run of every byte and end, as a number: the byte first, then those before it, nearest first.
 
-    Text i is to be predicted at places[first[i]:first[i + 1]], its end included.
+    Text i has the runs first[i]:first[i + 1].
     """
     n = len(texts.offsets) - 1
     spaced = np.full(len(texts.data) + DEPTH * (n + 1), MARK, dtype=np.uint8)
     first = texts.offsets + np.arange(n + 1)
-    places = np.arange(first[-1]) + np.repeat(DEPTH + (DEPTH - 1) * np.arange(n), np.diff(first))
+    # Where the window of each run starts: DEPTH bytes before the one to predict.
+    places = np.arange(first[-1]) + np.repeat((DEPTH - 1) * np.arange(n), np.diff(first))
     inside = np.ones(len(places), dtype=bool)
     inside[first[1:] - 1] = False
-    spaced[places[inside]] = texts.data
-    return spaced, places, first
+    spaced[places[inside] + DEPTH] = texts.data
+    # Eight bytes read as one little-endian number from every place; the last two are cut off.
+    windows = np.ndarray(len(spaced) - 7, "<u8", spaced, strides=(1,))
+    return windows[places] & np.uint64((1 << 8 * (DEPTH + 1)) - 1), first
 
 
-def fit_context_tree(texts: DataFrame) -> Tree:
-    """Learn from all texts of a frame with that one column. Nulls count as empty texts."""
+def count_runs(slices: Iterable[tuple[Texts, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """All different runs in order, and how often each occurs in texts to learn from; a flag for each text says which are."""
+    parts = []
+    for texts, learn in slices:
+        runs, first = runs_of(texts)
+        runs = np.sort(runs << np.uint64(1) | np.repeat(learn, np.diff(first)).astype(np.uint64))
+        parts.append(_sum_equal(runs >> np.uint64(1), (runs & np.uint64(1)).astype(np.int64)))
+    return add_counts(*zip(*parts)) if parts else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
 
-    def bytes_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(256, dtype=np.int64)
-        for batch in batches:
-            for part in text_slices(batch.column(0)):
-                total += np.bincount(part.data, minlength=256)
-                total[MARK] += len(part.offsets) - 1
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(256)), pa.array(total)], ["byte", "n"])
 
-    seen = np.zeros(256, dtype=np.int64)
-    for byte, n in texts.mapInArrow(bytes_in, "byte long, n long").groupBy("byte").agg(F.sum("n")).collect():
-        seen[byte] = n
-    symbol_of = number_symbols(seen)
+def add_counts(runs: Iterable[np.ndarray], counts: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    runs, counts = np.concatenate(runs), np.concatenate(counts)
+    order = np.argsort(runs, kind="stable")
+    return _sum_equal(runs[order], counts[order])
 
-    def runs_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            runs, n = count_runs(text_slices(batch.column(0)), symbol_of)
-            for at in range(0, len(runs), 1 << 16):
-                part = slice(at, at + (1 << 16))
-                yield pa.RecordBatch.from_arrays([pa.array(runs[part]), pa.array(n[part])], ["run", "n"])
 
-    runs = texts.mapInArrow(runs_in, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).checkpoint()
-    least = max(2, int(seen.sum()) // NODE_SHARE)
-    levels = [_level(runs, depth, least) for depth in range(DEPTH + 1)]
-    return weigh_tree(levels, seen, symbol_of)
+def _starts(ordered: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.concatenate([np.ones(min(len(ordered), 1), bool), ordered[1:] != ordered[:-1]]))
 
 
-def number_symbols(seen: np.ndarray) -> np.ndarray:
-    symbol_of = np.full(256, SYMBOLS - 1, dtype=np.uint8)
-    symbol_of[np.argsort(-seen, kind="stable")[: SYMBOLS - 1]] = np.arange(SYMBOLS - 1)
-    return symbol_of
+def _sum_equal(ordered: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
+    first = _starts(ordered)
+    return ordered[first], *(np.add.reduceat(x, first) if len(first) else x for x in values)
 
 
-def count_runs(slices: Iterator[Texts], symbol_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All runs of a symbol and the DEPTH before it, and how often each occurs.
+def bucket_of(runs: np.ndarray, buckets: int) -> np.ndarray:
+    """Runs that are weighed together share a bucket."""
+    nearest = runs >> np.uint64(8 * (DEPTH - SHARED)) & np.uint64((1 << 8 * SHARED) - 1)
+    return (mix(nearest) % np.uint64(buckets)).astype(np.int64)
 
-    A run is a number of six bits per symbol: the nearest context symbol first, the predicted one last.
-    """
-    parts = []
-    for texts in slices:
-        spaced, places, _ = with_contexts(texts, symbol_of)
-        symbols = symbol_of[spaced].astype(np.int64)
-        run = symbols[places - 1]
-        for back in range(2, DEPTH + 1):
-            run = run << BITS | symbols[places - back]
-        parts.append(_sum_equal(np.sort(run << BITS | symbols[places])))
-    if not parts:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    runs, n = (np.concatenate(side) for side in zip(*parts))
-    order = np.argsort(runs)
-    return _sum_equal(runs[order], n[order])
-
-
-def _sum_equal(ordered: np.ndarray, n: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if len(ordered) else np.zeros(0, np.int64)
-    return ordered[first], np.diff(np.append(first, len(ordered))) if n is None else np.add.reduceat(n, first)
-
-
-def _level(runs: DataFrame, depth: int, least: int) -> Level:
-    """The contexts of one depth that were seen often enough, with counts of what followed."""
-    context = F.shiftright("run", BITS * (DEPTH - depth + 1)).alias("context")
-    follows = runs.groupBy(context, F.col("run").bitwiseAND(F.lit(SYMBOLS - 1)).cast("int").alias("symbol")).agg(F.sum("n").alias("n"))
-    counts = F.map_from_entries(F.collect_list(F.struct("symbol", "n")))
-    # At most NODE_SHARE rows, each with one count per symbol.
-    rows = follows.groupBy("context").agg(F.sum("n").alias("total"), counts.alias("counts")).where(F.col("total") >= (least if depth else 0))
-    dense = rows.select("context", F.transform(F.sequence(F.lit(0), F.lit(SYMBOLS - 1)), lambda i: F.coalesce(F.element_at("counts", i), F.lit(0))).alias("counts"))
-    table = dense.toArrow().sort_by("context")
-    counts = np.array(table["counts"].combine_chunks().flatten(), dtype=np.float64).reshape(-1, SYMBOLS)
-    if not depth and not len(counts):  # the root is there even if nothing was learnt
-        return Level(np.zeros(1, np.int64), np.zeros((1, SYMBOLS)))
-    return Level(table["context"].to_numpy(), counts)
-
-
-def bit_estimates(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each bit decision of the last axis's symbols: how often it was made, the log probability that
-    Krichevsky-Trofimov estimates gave its outcomes, and the estimate of a one now.
-
-    Decision 0 is the first bit, 1 and 2 are the second after a zero or a one, and so on. Many contexts are
-    taken in parts, which keeps the arrays in between small.
-    """
-    if counts.ndim > 1 and len(counts) > PART:
-        parts = [bit_estimates(counts[at : at + PART]) for at in range(0, len(counts), PART)]
-        return tuple(np.concatenate(side) for side in zip(*parts))
-    zeros, ones = [], []
-    width = counts.shape[-1]
-    while width > 1:
-        halves = counts.reshape(*counts.shape[:-1], counts.shape[-1] // width, 2, width // 2).sum(axis=-1)
-        zeros.append(halves[..., 0])
-        ones.append(halves[..., 1])
-        width //= 2
-    a, b = (np.concatenate(side, axis=-1).astype(np.float64) for side in (zeros, ones))
-    code = log_gamma(a + 0.5) + log_gamma(b + 0.5) - log_gamma(a + b + 1) - np.log(np.pi)
-    return (a + b).astype(np.float32), code, ((b + 0.5) / (a + b + 1)).astype(np.float32)
+
+def deepest_layer(runs: np.ndarray, counts: np.ndarray) -> tuple[Layer, np.ndarray, np.ndarray]:
+    """The decisions of different runs in their whole contexts; with each run's eight, their places there and outcomes."""
+    byte, context = (runs >> np.uint64(8 * DEPTH)).astype(np.int64), (runs & np.uint64((1 << 8 * DEPTH) - 1)).astype(np.int64)
+    bit = np.arange(8)[:, None]
+    names = (1 << bit | byte >> 8 - bit) << 8 * DEPTH | context
+    outcomes = byte >> 7 - bit & 1
+    names, which = np.unique(names, return_inverse=True)
+    which = which.reshape(outcomes.shape)
+    made, ones = (np.bincount(which.ravel(), x.ravel(), len(names)) for x in (np.broadcast_to(counts, which.shape), outcomes * counts))
+    return Layer(names, made, ones, estimates_code(made, ones), np.ones(len(names))), which, outcomes
+
+
+def shorter_sums(layer: Layer) -> tuple[np.ndarray, ...]:
+    """Names, `made`, `ones` and `code`, summed over the contexts that differ in their farthest byte only."""
+    return _sum_equal(layer.names >> 8, layer.made, layer.ones, layer.code)
+
+
+def weigh(names: np.ndarray, made: np.ndarray, ones: np.ndarray, longer: np.ndarray) -> Layer:
+    """Weigh the estimates made in these contexts against the longer ones."""
+    own = estimates_code(made, ones)
+    code = np.logaddexp(own, longer) - np.log(2)
+    return Layer(names, made, ones, code, np.exp(own - np.log(2) - code))
+
+
+def estimates_code(made: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """The log probability that Krichevsky-Trofimov estimates gave the outcomes of decisions."""
+    return log_gamma(ones + 0.5) + log_gamma(made - ones + 0.5) - log_gamma(made + 1) - np.log(np.pi)
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
     """ln Gamma(x) for x > 0: Stirling's series at x + 7, stepped back down."""
     y = x + 7
-    steps = sum(np.log(x + i) for i in range(7))
+    steps = np.log(x * (x + 1) * (x + 2) * (x + 3) * (x + 4) * (x + 5) * (x + 6))
     return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3) + 1 / (1260 * y**5) - steps
 
 
-def weigh_tree(levels: list[Level], seen: np.ndarray, symbol_of: np.ndarray) -> Tree:
-    """Weigh every context against its longer ones, then mix the estimates along each path from the root."""
-    parents = [np.searchsorted(above.names, level.names >> BITS) for above, level in zip(levels, levels[1:])]
-    trust, below = [np.ones((len(level.names), SYMBOLS - 1), dtype=np.float32) for level in levels], None
-    for depth in reversed(range(len(levels))):
-        _, own, _ = bit_estimates(levels[depth].counts)
-        if below is not None and len(below):
-            # Longer contexts: those that are nodes, and the rest of what this one has seen as one more.
-            parent = parents[depth]
-            rest = levels[depth].counts.copy()
-            np.subtract.at(rest, parent, levels[depth + 1].counts)
-            longer = bit_estimates(rest)[1]
-            np.add.at(longer, parent, below)
-            inner = np.bincount(parent, minlength=len(own)) > 0
-            weighted = np.where(inner[:, None], np.logaddexp(own, longer) - np.log(2), own)
-            trust[depth][inner] = np.exp(own - np.log(2) - weighted)[inner]
-            own = weighted
-        below = own
-    starts = np.concatenate([[0], np.cumsum([len(level.names) for level in levels])])
-    children, log10 = np.zeros(SYMBOLS * starts[-1], dtype=np.int32), np.empty(SYMBOLS * starts[-1], dtype=np.float32)
-    mixed, open_share, estimate = (np.full((1, 1), start, dtype=np.float32) for start in (0, 1, 0.5))
-    for depth, level in enumerate(levels):
-        if depth:
-            parent = parents[depth - 1]
-            mixed, open_share, estimate = mixed[parent], open_share[parent], estimate[parent]
-            children[SYMBOLS * (starts[depth - 1] + parent) + (level.names & (SYMBOLS - 1))] = starts[depth] + np.arange(len(parent))
-        made, _, one = bit_estimates(level.counts)
-        estimate = np.where(made > 0, one, estimate)  # a decision never made here is left to the shorter context
-        rest = level.counts.copy()
-        if depth + 1 < len(levels):
-            np.subtract.at(rest, parents[depth], levels[depth + 1].counts)
-        made, _, one = bit_estimates(rest)
-        last = np.where(made > 0, one, estimate)
-        mixed = mixed + open_share * trust[depth] * estimate
-        open_share = open_share * (1 - trust[depth])
-        ones = (mixed + open_share * last).astype(np.float64)
-        for at in range(0, len(ones), PART):
-            part = symbol_log10(ones[at : at + PART]).ravel()
-            log10[SYMBOLS * (starts[depth] + at) :][: len(part)] = part
-    rare = symbol_of == SYMBOLS - 1
-    return Tree(symbol_of, children, log10, np.where(rare, symbol_log10(bit_estimates(np.where(rare, seen, 0))[2]), 0))
-
-
-def symbol_log10(one: np.ndarray) -> np.ndarray:
-    """log10 probabilities of the symbols from the probabilities of a one in each bit decision."""
-    total = np.zeros((*one.shape[:-1], 1))
-    start, width = 0, 1
-    while start < one.shape[-1]:
-        step = one[..., start : start + width]
-        total = np.stack([total + np.log10(1 - step), total + np.log10(step)], axis=-1).reshape(*one.shape[:-1], -1)
-        start, width = start + width, 2 * width
-    return total
-
-
-def log10_probabilities(texts: Texts, tree: Tree) -> np.ndarray:
-    """log10 of the probability of each text, its end included."""
-    spaced, places, first = with_contexts(texts, tree.symbol_of)
-    symbols = tree.symbol_of[spaced].astype(np.int32)
-    node = np.zeros(len(places), dtype=np.int32)
-    going = np.arange(len(places))
-    for back in range(1, DEPTH + 1):
-        deeper = tree.children[SYMBOLS * node[going] + symbols[places[going] - back]]
-        going, deeper = going[deeper > 0], deeper[deeper > 0]
-        node[going] = deeper
-    sums = np.add.reduceat(tree.log10[SYMBOLS * node + symbols[places]].astype(np.float64), first[:-1])
-    within = tree.within[spaced[places]]
-    rare = np.flatnonzero(within)
-    return sums + np.bincount(np.searchsorted(first, rare, "right") - 1, within[rare], len(sums))
+def mix_in(above: Mixture | None, layer: Layer) -> Mixture:
+    """Add the estimates of contexts one byte longer. A decision never made there is left to the shorter context."""
+    mixed, left, one = 0.0, 1.0, 0.5
+    if above is not None:
+        at = np.searchsorted(above.names, layer.names >> 8)
+        mixed, left, one = above.mixed[at], above.left[at], above.one[at]
+    one = np.where(layer.made > 0, (layer.ones + 0.5) / (layer.made + 1), one)
+    return Mixture(layer.names, mixed + left * layer.trust * one, left * (1 - layer.trust), one)
+
+
+def shared_sums(runs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """What runs of a bucket add to the contexts shorter than SHARED."""
+    layer = deepest_layer(runs, counts)[0]
+    for _ in range(DEPTH - SHARED):
+        layer = weigh(*shorter_sums(layer))
+    return shorter_sums(layer)
+
+
+def mix_shared(names: np.ndarray, made: np.ndarray, ones: np.ndarray, longer: np.ndarray) -> Mixture:
+    """The mixture of all contexts shorter than SHARED from the sums of all buckets, in the order of their names."""
+    layers = [weigh(names, made, ones, longer)]
+    for _ in range(SHARED - 1):
+        layers.append(weigh(*shorter_sums(layers[-1])))
+    mixture = None
+    for layer in reversed(layers):
+        mixture = mix_in(mixture, layer)
+    return mixture
+
+
+def log10_of_runs(runs: np.ndarray, counts: np.ndarray, shared: Mixture) -> np.ndarray:
+    """log10 of the probability of each run's byte after the others, for all different runs of a bucket."""
+    layer, which, outcomes = deepest_layer(runs, counts)
+    layers = [layer]
+    for _ in range(DEPTH - SHARED):
+        layers.append(weigh(*shorter_sums(layers[-1])))
+    mixture = shared
+    for layer in reversed(layers):
+        mixture = mix_in(mixture, layer)
+    one = mixture.mixed[which]
+    return np.log10(np.where(outcomes == 1, one, 1 - one)).sum(axis=0)
+
+
+def finder(known: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that gives the places of runs in `known`, which is in order and holds them all."""
+    bits = max(10, len(known).bit_length() + 2)
+
+    def slot_of(runs: np.ndarray) -> np.ndarray:
+        return runs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - bits)
+
+    # One guess for each run; the few that share a slot with another are searched for.
+    guesses = np.zeros(1 << bits, dtype=np.int32)
+    guesses[slot_of(known)] = np.arange(len(known))
+
+    def find(runs: np.ndarray) -> np.ndarray:
+        at = guesses[slot_of(runs)]
+        wrong = np.flatnonzero(known[at] != runs)
+        at[wrong] = np.searchsorted(known, runs[wrong])
+        return at
+
+    return find
+
+
+def log10_probabilities(texts: Texts, find: Callable[[np.ndarray], np.ndarray], log10: np.ndarray) -> np.ndarray:
+    """log10 of the probability of each text, its end included, from that of every run in it."""
+    runs, first = runs_of(texts)
+    return np.add.reduceat(log10[find(runs)].astype(np.float64), first[:-1])

@@ -1,9 +1,11 @@
 """How probable whole texts are: by the context tree, and by word frequencies for comparison.
 
-The vocabulary of a corpus has no bound, so word counts never travel as a
-whole. Each block of texts asks for the counts of its own words: hashes go to
-the task that adds up their bucket, which answers each block. A word found in
-many blocks is asked for once by each, however often it occurs there.
+The vocabulary of a corpus has no bound, nor has its context tree, so neither
+ever travels as a whole. Each block of texts asks for the counts of its own
+words: hashes go to the task that adds up their bucket, which answers each
+block. A word found in many blocks is asked for once by each, however often it
+occurs there. In the same way each block asks for the probabilities of its own
+runs of bytes.
 """
 
 from __future__ import annotations
@@ -17,8 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructType
 
-from roadpulse.llm.context_tree import Tree, fit_context_tree, log10_probabilities
-from roadpulse.llm.texts import NOT_SPACE, Hasher, find_words, text_slices
+from roadpulse.llm import context_tree
+from roadpulse.llm.context_tree import Mixture
+from roadpulse.llm.texts import NOT_SPACE, Hasher, Texts, find_words, text_slices
 
 # Rows that share one request for word counts.
 BLOCK_ROWS = 4000
@@ -26,8 +29,8 @@ BLOCK_ROWS = 4000
 SMOOTHING = 0.1
 
 BLOCKS = (
-    "block long, learnt long, others binary, tokens binary, lengths binary, scores binary,"
-    " words array<struct<bucket: int, hashes: binary, counts: binary>>"
+    "block long, learnt long, others binary, tokens binary, lengths binary, texts binary,"
+    " words array<struct<bucket: int, hashes: binary, counts: binary>>, runs array<struct<bucket: int, runs: binary, counts: binary>>"
 )
 
 
@@ -44,26 +47,28 @@ def score_texts(docs: DataFrame, learn: Column, text: str = "text") -> DataFrame
     gives no rows. Other columns pass through; those with the names of new ones
     are replaced. Words are told apart by 64-bit hashes.
     """
-    tree = fit_context_tree(docs.where(learn).select(text))
     new = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     others = [name for name in docs.columns if name not in (text, *new)]
     rows = docs.select(*others, F.coalesce(learn, F.lit(False)).alias(" learn"), F.col(text).alias(" text"))
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = rows.mapInArrow(_summarise(tree, buckets), BLOCKS).checkpoint()
+    blocks = rows.mapInArrow(_summarise(buckets), BLOCKS).checkpoint()
     asked = blocks.select("block", F.explode("words").alias("word")).select("block", "word.*")
     answers = asked.groupBy("bucket").applyInArrow(_add_up, "block long, bucket int, counts binary, tokens long, words long").checkpoint()
     tokens, words = answers.agg(F.sum("tokens"), F.sum("words")).first()
     ends = blocks.agg(F.sum("learnt")).first()[0] or 0
     train_tokens, vocabulary = (tokens or 0) + ends, (words or 0) + (ends > 0)
+    runs = blocks.select("block", F.explode("runs").alias("run")).select("block", "run.*")
+    likely = runs.groupBy("bucket").applyInArrow(_look_up(_shared_contexts(runs)), "block long, runs binary, log10 binary")
+    likely = likely.groupBy("block").agg(F.collect_list(F.struct("runs", "log10")).alias("likely"))
     answered = answers.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("bucket", "counts"))).alias("answers"))
     schema = StructType(docs.select(*others).schema.fields)
     for name, kind in zip(new, (LongType(), LongType(), LongType(), DoubleType(), DoubleType())):
         schema = schema.add(name, kind)
     finish = _finish(train_tokens, vocabulary, ends)
-    return blocks.drop("words").join(answered, "block", "left").mapInArrow(finish, schema)
+    return blocks.drop("words", "runs").join(answered, "block", "left").join(likely, "block").mapInArrow(finish, schema)
 
 
-def _summarise(tree: Tree, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _summarise(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """One row for each block of texts: its words once each, by bucket, and its tokens as numbers of these."""
     edges = np.array([(i << 64) // buckets for i in range(buckets)], dtype=np.uint64)
 
@@ -72,29 +77,37 @@ def _summarise(tree: Tree, buckets: int) -> Callable[[Iterator[pa.RecordBatch]],
         for batch in batches:
             for at in range(0, batch.num_rows, BLOCK_ROWS):
                 part = batch.slice(at, BLOCK_ROWS)
-                hashes, lengths, scores = [], [], []
+                hashes, lengths = [], []
+                learn = part.column(" learn").to_numpy(zero_copy_only=False).astype(bool)
                 for texts in text_slices(part.column(" text")):
                     words = find_words(texts, NOT_SPACE)
                     hashes.append(hasher.words(texts, words))
                     lengths.append(np.diff(words.first))
-                    scores.append(log10_probabilities(texts, tree))
                 lengths = np.concatenate(lengths)
                 distinct, tokens = np.unique(np.concatenate(hashes), return_inverse=True)
-                learn = part.column(" learn").to_numpy(zero_copy_only=False).astype(bool)
                 counts = np.bincount(tokens[np.repeat(learn, lengths)], minlength=len(distinct)).astype(np.int32)
                 cuts = [*np.searchsorted(distinct, edges).tolist(), len(distinct)]
+                runs, seen = context_tree.count_runs(_with_flags(part.column(" text"), learn))
+                bucket = context_tree.bucket_of(runs, buckets)
+                order = np.argsort(bucket, kind="stable")
+                runs, seen, ends = runs[order], seen[order], np.searchsorted(bucket[order], np.arange(buckets + 1)).tolist()
                 row = {
                     "block": block,
                     "learnt": int(learn.sum()),
                     "others": _pack_table(part.drop_columns([" learn", " text"])),
                     "tokens": _squeeze(tokens.astype(np.int32)),
                     "lengths": _squeeze(lengths),
-                    "scores": np.concatenate(scores).tobytes(),
+                    "texts": _squeeze(np.frombuffer(_pack_table(part.select([" text"])), np.uint8)),
                     "words": [
                         {"bucket": i, "hashes": distinct[a:b].tobytes(), "counts": counts[a:b].tobytes()}
                         for i, (a, b) in enumerate(zip(cuts, cuts[1:]))
                         if b > a
                     ],
+                    "runs": [
+                        {"bucket": i, "runs": _squeeze(np.diff(runs[a:b], prepend=np.uint64(0))), "counts": _squeeze(seen[a:b])}
+                        for i, (a, b) in enumerate(zip(ends, ends[1:]))
+                        if b > a
+                    ],
                 }
                 yield pa.RecordBatch.from_pylist([row], BLOCK_SCHEMA)
                 block += 1
@@ -109,12 +122,56 @@ BLOCK_SCHEMA = pa.schema(
         ("others", pa.binary()),
         ("tokens", pa.binary()),
         ("lengths", pa.binary()),
-        ("scores", pa.binary()),
+        ("texts", pa.binary()),
         ("words", pa.list_(pa.struct([("bucket", pa.int32()), ("hashes", pa.binary()), ("counts", pa.binary())]))),
+        ("runs", pa.list_(pa.struct([("bucket", pa.int32()), ("runs", pa.binary()), ("counts", pa.binary())]))),
     ]
 )
 
 
+def _with_flags(column: pa.Array, flags: np.ndarray) -> Iterator[tuple[Texts, np.ndarray]]:
+    at = 0
+    for texts in text_slices(column):
+        n = len(texts.offsets) - 1
+        yield texts, flags[at : at + n]
+        at += n
+
+
+def _runs(data: bytes) -> np.ndarray:
+    return np.cumsum(_unsqueeze(data, np.uint64), dtype=np.uint64)
+
+
+def _all_runs(asked: pa.Table) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """The runs each block asks for, and all of them once with their counts."""
+    runs = [_runs(x.as_py()) for x in asked["runs"]]
+    return runs, *context_tree.add_counts(runs, [_unsqueeze(x.as_py(), np.int64) for x in asked["counts"]])
+
+
+def _shared_contexts(runs: DataFrame) -> Mixture:
+    """What the shortest contexts say, which runs of many buckets have in common."""
+
+    def sums(asked: pa.Table) -> pa.Table:
+        return pa.table(dict(zip(("name", "made", "ones", "code"), context_tree.shared_sums(*_all_runs(asked)[1:]))))
+
+    parts = runs.groupBy("bucket").applyInArrow(sums, "name long, made double, ones double, code double")
+    # A context has at most 256 longer ones. Adding them up in order gives the same sum every time.
+    code = F.aggregate(F.sort_array(F.collect_list("code")), F.lit(0.0), lambda total, x: total + x)
+    table = parts.groupBy("name").agg(F.sum("made").alias("made"), F.sum("ones").alias("ones"), code.alias("code")).toArrow().sort_by("name")
+    return context_tree.mix_shared(*(table[name].to_numpy() for name in ("name", "made", "ones", "code")))
+
+
+def _look_up(shared: Mixture) -> Callable[[pa.Table], pa.Table]:
+    """Work out the probabilities of one bucket's runs, and answer each block."""
+
+    def look_up(asked: pa.Table) -> pa.Table:
+        runs, known, counts = _all_runs(asked)
+        log10 = context_tree.log10_of_runs(known, counts, shared).astype(np.float32)
+        find = context_tree.finder(known)
+        return pa.table({"block": asked["block"], "runs": asked["runs"], "log10": pa.array([_squeeze(log10[find(x)]) for x in runs], pa.binary())})
+
+    return look_up
+
+
 def _add_up(asked: pa.Table) -> pa.Table:
     """Sum the counts of one bucket's words over all blocks, and answer each block in its own order."""
     hashes = [np.frombuffer(x.as_py(), np.uint64) for x in asked["hashes"]]
@@ -141,12 +198,16 @@ def _finish(train_tokens: int, vocabulary: int, ends: int) -> Callable[[Iterator
                 known = np.bincount(owner, counts[tokens] > 0, len(lengths)).astype(np.int64) + (ends > 0)
                 base = np.bincount(owner, log10(counts)[tokens], len(lengths)) + log10(np.array(ends))
                 others = pa.ipc.open_stream(row["others"]).read_all()
+                runs = np.concatenate([_runs(x["runs"]) for x in row["likely"]])
+                order = np.argsort(runs)
+                likely, find = np.concatenate([_unsqueeze(x["log10"], np.float32) for x in row["likely"]])[order], context_tree.finder(runs[order])
+                column = pa.ipc.open_stream(_unsqueeze(row["texts"], np.uint8)).read_all()[" text"].combine_chunks()
                 new = {
                     "n_tokens": lengths + 1,
                     "n_known": known,
                     "train_tokens": np.full(len(lengths), train_tokens),
                     "base_score": base,
-                    "score": np.frombuffer(row["scores"]),
+                    "score": np.concatenate([context_tree.log10_probabilities(texts, find, likely) for texts in text_slices(column)]),
                 }
                 for name, values in new.items():
                     others = others.append_column(name, pa.array(values))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import hashlib
+import math
 import os
 import random
 import re
@@ -246,21 +247,59 @@ def test_language_model(docs, rows):
 
 
 def test_context_tree_is_a_distribution():
-    parts = list(texts.text_slices(pa.array(["abracadabra", "abrac", "", "cad abra"] * 20)))
-    seen = np.bincount(np.concatenate([p.data for p in parts]), minlength=256)
-    seen[context_tree.MARK] = 80
-    symbols = context_tree.number_symbols(seen)
-    runs, n = context_tree.count_runs(iter(parts), symbols)
-    levels = []
-    for depth in range(context_tree.DEPTH + 1):
-        names, which = np.unique(runs >> 6 * (context_tree.DEPTH - depth + 1), return_inverse=True)
-        counts = np.zeros((len(names), 64))
-        np.add.at(counts, (which, runs & 63), n)
-        levels.append(context_tree.Level(names, counts))
-    tree = context_tree.weigh_tree(levels, seen, symbols)
-    assert (10.0 ** tree.log10.reshape(-1, 64)).sum(axis=1) == pytest.approx(1, abs=1e-5)
-    usual, odd = context_tree.log10_probabilities(next(texts.text_slices(pa.array(["abracad", "dcarbaa"]))), tree)
-    assert usual > odd + 3
+    column = pa.array(["abracadabra", "abrac", "", "cad abra"] * 20)
+    runs, n = context_tree.count_runs((part, np.ones(len(part.offsets) - 1, bool)) for part in texts.text_slices(column))
+    assert n.sum() == 20 * (11 + 5 + 8 + 4)
+    contexts = np.unique(runs & np.uint64((1 << 40) - 1))
+    every = (np.arange(256, dtype=np.uint64)[:, None] << np.uint64(40) | contexts).ravel()
+    runs, n = context_tree.add_counts([runs, every], [n, np.zeros(len(every), np.int64)])
+    log10 = context_tree.log10_of_runs(runs, n, context_tree.mix_shared(*context_tree.shared_sums(runs, n)))
+    assert (10.0 ** log10.reshape(256, -1)).sum(axis=0) == pytest.approx(1, abs=1e-5)
+
+
+def test_context_tree_keeps_every_context(spark, docs, rows):
+    """Against the rule written out: a tree for each decision, with all contexts and all 256 bytes."""
+    depth, made = 5, collections.defaultdict(lambda: [0, 0])
+
+    def decisions(text):
+        data = b"\xff" * depth + (text or "").translate(LOWER).encode() + b"\xff"
+        for at in range(depth, len(data)):
+            for bit in range(8):
+                yield (1 << bit | data[at] >> 8 - bit), data[at - depth : at], data[at] >> 7 - bit & 1
+
+    for i, text in rows:
+        if i % 3:
+            for node, context, outcome in decisions(text):
+                for d in range(depth + 1):
+                    made[node, context[depth - d :]][outcome] += 1
+    own = {k: math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.lgamma(a + b + 1) - math.log(math.pi) for k, (a, b) in made.items()}
+    longer, code = collections.defaultdict(float), {}
+    for key in sorted(made, key=lambda k: -len(k[1])):
+        node, context = key
+        code[key] = own[key] if len(context) == depth else np.logaddexp(own[key], longer[key]) - math.log(2)
+        if context:
+            longer[node, context[1:]] += code[key]
+
+    def one(node, context, d=0, estimate=0.5):
+        key = node, context[depth - d :]
+        if key not in made:
+            return estimate
+        zeros, ones = made[key]
+        estimate = (ones + 0.5) / (zeros + ones + 1)
+        trust = 1 if d == depth else math.exp(own[key] - math.log(2) - code[key])
+        return estimate if d == depth else trust * estimate + (1 - trust) * one(node, context, d + 1, estimate)
+
+    scored = by_id(scoring.score_texts(docs, learn=F.col("doc_id") % 3 != 0))
+    for i, text in rows:
+        expected = sum(math.log10(p if outcome else 1 - p) for node, context, outcome in decisions(text) for p in [one(node, context)])
+        assert scored[i].score == pytest.approx(expected, rel=1e-5)
+
+
+def test_context_tree_prefers_usual_texts(spark):
+    made = [(i, text, True) for i, text in enumerate(["abracadabra", "abrac", "", "cad abra"] * 20)]
+    docs = spark.createDataFrame([*made, (100, "abracad", False), (101, "dcarbaa", False)], "doc_id long, text string, learn boolean")
+    scored = by_id(scoring.score_texts(docs, learn=F.col("learn")))
+    assert scored[100].score > scored[101].score + 3
 
 
 def test_toxicity_on_unseen_texts(spark):
