@@ -205,7 +205,7 @@ def test_components_of_a_long_chain(spark):
 def test_top_k(spark):
     rng = np.random.default_rng(2)
     vectors = [(i, [float(x) for x in rng.normal(size=5)]) for i in range(40)]
-    vectors += [(40 + i, vectors[0][1]) for i in range(5)] + [(60, None), (61, [1.0, None, 1.0, 1.0, 1.0]), (62, [float("nan")] * 5), (63, [1e30] * 5), (64, [1.0, 2.0])]
+    vectors += [(40 + i, vectors[0][1]) for i in range(5)] + [(60, None), (61, [1.0, None, 1.0, 1.0, 1.0]), (62, [float("nan")] * 5), (63, [float("inf")] * 5), (64, [1.0, 2.0])]
     got = collections.defaultdict(dict)
     for r in nearest.top_k(spark.createDataFrame(vectors, "vec_id long, embedding array<double>").repartition(3), F.col("vec_id") % 4 == 0, k=6).collect():
         got[r.query_id][r["rank"]] = (r.vec_id, r.score)
@@ -216,6 +216,18 @@ def test_top_k(spark):
     assert not {60, 61, 62, 63, 64} & got.keys()
 
 
+def test_top_k_of_long_vectors(spark):
+    vectors = [(0, [3e6, 1.0, 0.0]), (1, [1.0, -2.0, 5.0]), (2, [-4e6, 0.5, 0.0]), (3, [0.0, 7.0, 1e300]), (4, [2.5, 1e9, 0.0]), (5, [2.0, 0.0, 0.0])]
+    frame = lambda rows: spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(2)
+    got = [(r["rank"], r.vec_id, r.score) for r in nearest.top_k(frame(vectors), F.col("vec_id") == 0, k=4).sort("rank").collect()]
+    whole = {i: [int(1024 * x) for x in v] for i, v in vectors}
+    best = sorted((-sum(a * b for a, b in zip(whole[0], whole[i])), i) for i in whole if i)[:4]
+    assert got == [(n, i, -s) for n, (s, i) in enumerate(best, 1)]
+    for far in (1e30, -1e30):
+        with pytest.raises(Exception, match="fit into 64 bits"):
+            nearest.top_k(frame([(0, [1.0] * 3), (1, [far] * 3)]), F.col("vec_id") == 0).collect()
+
+
 @pytest.mark.parametrize("length", [12, 40])
 def test_repeated_passages(docs, rows, length):
     seen = set()
