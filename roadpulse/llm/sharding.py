@@ -11,9 +11,9 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# The order has this many places. Equal texts always share one; what the driver
-# holds is one number per place, however large the table.
-PLACES = 1 << 16
+# The order has 2 ** PLACE_BITS places. Equal texts always share one. What the driver
+# holds is one number per place, and one per group in the few places where cuts may fall.
+PLACE_BITS = 16
 
 
 def shard_by_size(docs: DataFrame, n_shards: int, overhead: int = 8, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -31,20 +31,18 @@ def shard_by_size(docs: DataFrame, n_shards: int, overhead: int = 8, doc_id: str
             F.col(doc_id).alias("doc_id"),
             (F.octet_length(content) + F.lit(overhead)).cast("long").alias("size"),
             F.crc32(content).alias("text_crc32"),
-            F.pmod(F.xxhash64(content), F.lit(PLACES)).cast("int").alias("place"),
+            F.xxhash64(content).alias("group"),
         )
-        .sortWithinPartitions("place")
+        .sortWithinPartitions("group")
         .checkpoint()
     )
-    sizes = np.zeros(PLACES, dtype=np.int64)
-    for place, total in rows.groupBy("place").agg(F.sum("size")).collect():
-        sizes[place] = total
-    cuts = F.lit(np.array(minimax_cuts(sizes, n_shards), dtype=np.int32))
+    starts, sizes = _units(rows, n_shards)
+    cuts = F.lit(np.array([starts[cut] for cut in minimax_cuts(sizes, n_shards) if cut < len(starts)], dtype=np.int64))
     placed = rows.select(
         "doc_id",
         "size",
         "text_crc32",
-        F.size(F.filter(cuts, lambda cut: cut <= F.col("place"))).alias("shard"),
+        F.size(F.filter(cuts, lambda cut: cut <= F.col("group"))).alias("shard"),
         F.monotonically_increasing_id().alias("row"),
     ).withColumn("part", F.shiftright("row", 33))
     # Rows of a shard stand together in each partition, so a slot is the shard's
@@ -60,6 +58,46 @@ def shard_by_size(docs: DataFrame, n_shards: int, overhead: int = 8, doc_id: str
     )
 
 
+def _units(rows: DataFrame, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the parts of the order start that cuts may separate, and their sizes.
+
+    These are whole places, but single groups wherever that lets the largest shard be smaller.
+    """
+    place = F.shiftright("group", 64 - PLACE_BITS)
+    table = rows.groupBy(place.alias("place")).agg(F.sum("size").alias("size")).toArrow().sort_by("place")
+    starts, sizes = table["place"].to_numpy() << 64 - PLACE_BITS, table["size"].to_numpy()
+    whole = np.ones(len(starts), dtype=bool)
+    while len(starts):
+        # A smaller capacity fails only because of the units that don't fit in where a shard ends.
+        split = [i for i in shard_ends(sizes, n_shards, smallest_capacity(sizes, n_shards) - 1) if i < len(starts) and whole[i]]
+        if not split:
+            break
+        places = (starts[split] >> 64 - PLACE_BITS).tolist()
+        groups = rows.where(place.isin(places)).groupBy("group").agg(F.sum("size").alias("size")).toArrow()
+        starts = np.concatenate([np.delete(starts, split), groups["group"].to_numpy()])
+        sizes = np.concatenate([np.delete(sizes, split), groups["size"].to_numpy()])
+        whole = np.concatenate([np.delete(whole, split), np.zeros(len(groups), dtype=bool)])
+        order = np.argsort(starts)
+        starts, sizes, whole = starts[order], sizes[order], whole[order]
+    return starts, sizes
+
+
+def shard_ends(sizes: np.ndarray, n_shards: int, capacity: int) -> list[int]:
+    """Where shards end that are filled one after the other; each end once."""
+    prefix, ends = np.concatenate([[0], np.cumsum(sizes)]), [0]
+    for _ in range(n_shards):
+        ends.append(int(np.searchsorted(prefix, prefix[ends[-1]] + capacity, "right")) - 1)
+    return sorted(set(ends[1:]))
+
+
+def smallest_capacity(sizes: np.ndarray, n_shards: int) -> int:
+    low, high = int(sizes.max(initial=0)), int(sizes.sum())
+    while low < high:
+        middle = (low + high) // 2
+        low, high = (low, middle) if shard_ends(sizes, n_shards, middle)[-1] == len(sizes) else (middle + 1, high)
+    return low
+
+
 def minimax_cuts(sizes: np.ndarray, n_shards: int) -> list[int]:
     """Where shards 1, 2, ... begin so that the largest shard is as small as can be.
 
@@ -72,16 +110,7 @@ def minimax_cuts(sizes: np.ndarray, n_shards: int) -> list[int]:
     def reach(start: int, capacity: int) -> int:
         return int(np.searchsorted(prefix, prefix[start] + capacity, "right")) - 1
 
-    def suffices(capacity: int) -> bool:
-        at = 0
-        for _ in range(n_shards):
-            at = reach(at, capacity)
-        return at == end
-
-    low, high = int(sizes.max()), int(prefix[-1])
-    while low < high:
-        middle = (low + high) // 2
-        low, high = (low, middle) if suffices(middle) else (middle + 1, high)
+    low = smallest_capacity(sizes, n_shards)
 
     # earliest[k]: the first start from which k shards can hold the rest.
     earliest = [end]

@@ -228,6 +228,18 @@ def test_top_k_of_long_vectors(spark):
             nearest.top_k(frame([(0, [1.0] * 3), (1, [far] * 3)]), F.col("vec_id") == 0).collect()
 
 
+def test_shards_are_cut_between_texts(spark, monkeypatch):
+    """With few places, as if each held many texts."""
+    monkeypatch.setattr(sharding, "PLACE_BITS", 2)
+    docs = spark.range(300).select(F.col("id").alias("doc_id"), F.expr("repeat(string(id % 200), int(1 + id % 7))").alias("text"))
+    rows = sharding.shard_by_size(docs, 5).collect()
+    groups = docs.groupBy(F.xxhash64("text").alias("h")).agg(F.sum(F.octet_length("text") + 8).alias("size")).sort("h").collect()
+    totals = collections.Counter()
+    for r in rows:
+        totals[r.shard] += r.size
+    assert len(rows) == 300 and max(totals.values()) == sharding.smallest_capacity(np.array([g["size"] for g in groups]), 5)
+
+
 @pytest.mark.parametrize("length", [12, 40])
 def test_repeated_passages(docs, rows, length):
     seen = set()
