@@ -15,8 +15,10 @@ from roadpulse.llm.repeats import remove_repeats
 from roadpulse.llm.scoring import score_texts
 from roadpulse.llm.sharding import shard_by_size
 from roadpulse.llm.simhash import near_duplicates
+from roadpulse.llm.text_quality import fit_quality, quality_score
 from roadpulse.llm.toxicity import fit_toxicity, toxicity_score
 from roadpulse.llm.url_filter import judge_urls
+from roadpulse.llm.whitening import fit_whitening, grid_vectors, whiten
 from roadpulse.sources.tables import read_table
 
 # Which parts of the crawl to keep: hosts with their subdomains, and where their paths begin.
@@ -109,3 +111,37 @@ def shared_line_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Lines dropped from each document because an earlier document holds them, with a digest of what stays."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return drop_shared_lines(docs).select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality, by a model that has not seen the labels of a fifth of them.
+
+    Good documents are common and cheap to lose, so three chances in ten are enough to keep one.
+    """
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    labels = read_table(spark, folder, "labels")
+    model = fit_quality(docs, labels.where(~held_out(5)))
+    scored = docs.select("doc_id", held_out(5).alias("held_out"), quality_score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector on the four strongest components, in units of their standard deviations."""
+    vectors = grid_vectors(read_table(spark, folder, "embeddings").select("vec_id", "embedding"), scale=256)
+    model = fit_whitening(vectors, components=4)
+    if model is None:
+        return spark.createDataFrame([], WHITENED)
+    rows = vectors.select("vec_id", whiten(F.col("grid"), model).alias("new"))
+    explained = F.array(*[F.lit(float(e / model.total)) for e in model.eigenvalues])
+    return rows.select("vec_id", "new.deviation", F.posexplode("new.whitened").alias("at", "whitened")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.vectors).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        explained[F.col("at")].alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+WHITENED = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
