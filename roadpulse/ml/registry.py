@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,19 +31,22 @@ def load_pipeline(path: str, session: SparkSession | None = None) -> PipelineMod
 
 
 def input_fingerprint(df: DataFrame) -> list[str]:
-    """The files a frame reads, with size and modification time where they are local.
+    """The files a frame reads, with size and modification time, as their file system gives them.
 
     A model trained on those files is reused only while they are unchanged.
+    Every folder is listed once, however many of the files it holds.
     """
-    out = []
-    for f in sorted(df.inputFiles()):
-        local = f[len("file:"):] if f.startswith("file:") else f
-        if os.path.exists(local):
-            st = os.stat(local)
-            out.append(f"{f}:{st.st_size}:{int(st.st_mtime)}")
-        else:
-            out.append(f)
-    return out
+    context = df.sparkSession.sparkContext
+    files, found = set(df.inputFiles()), []
+    for folder in sorted({file.rsplit("/", 1)[0] for file in files}):
+        # Input files are named as URIs, in which blanks and the like are escaped.
+        path = context._jvm.org.apache.hadoop.fs.Path(context._jvm.java.net.URI(folder))
+        for status in path.getFileSystem(context._jsc.hadoopConfiguration()).listStatus(path):
+            name = status.getPath().toUri().toString()
+            if name in files:
+                files.discard(name)
+                found.append(f"{name}:{status.getLen()}:{status.getModificationTime()}")
+    return sorted([*found, *files])
 
 
 def model_dir(spark: SparkSession, kind: str, source: DataFrame) -> str:

@@ -9,10 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadpulse.operators.globe import EARTH_RADIUS_KM, position
 from roadpulse.operators.locations import LOCATION, located
 
-EARTH_RADIUS_KM = 6371.0
-
 
 def congestion_episodes(readings: DataFrame, condition: str = "High", max_gap_hours: int = 2) -> DataFrame:
     """Every longest run of consecutive readings of one location with `condition`, none further apart than the gap.
@@ -100,16 +99,6 @@ def location_drift(readings: DataFrame, limit: float = 3.0) -> DataFrame:
     )
 
 
-def _position() -> list[Column]:
-    """A place on the globe as kilometres along three axes: near places are near on each, at the poles too."""
-    lat, lon = F.radians("latitude"), F.radians("longitude")
-    return [
-        (EARTH_RADIUS_KM * F.cos(lat) * F.cos(lon)).alias("x"),
-        (EARTH_RADIUS_KM * F.cos(lat) * F.sin(lon)).alias("y"),
-        (EARTH_RADIUS_KM * F.sin(lat)).alias("z"),
-    ]
-
-
 def speed_around_accidents(readings: DataFrame, radius_km: float = 1.0, seconds: int = 3600) -> DataFrame:
     """Mean speed within the radius of every accident in the time before and after it.
 
@@ -125,10 +114,10 @@ def speed_around_accidents(readings: DataFrame, radius_km: float = 1.0, seconds:
         return F.floor(value / (2 * reach[axis]))
 
     speeds = rows.where("traffic_speed_kmh IS NOT NULL").groupBy(*LOCATION, "t").agg(F.sum("traffic_speed_kmh").alias("speed"), F.count("*").alias("n"))
-    speeds = speeds.select("t", "speed", "n", *_position())
+    speeds = speeds.select("t", "speed", "n", *position())
     speeds = speeds.select(F.struct("x", "y", "z", "t", "speed", "n").alias("near"), *[cell(F.col(a), a).alias(c) for a, c in zip(reach, cells)])
     own = ["line_no", "reading_ts", *LOCATION]
-    around = rows.where("accident_report = 1").select(*own, "t", *_position())
+    around = rows.where("accident_report = 1").select(*own, "t", *position())
     for axis, name in zip(reach, cells):
         value = F.col(axis)
         around = around.withColumn(name, F.explode(F.sequence(cell(value - reach[axis], axis), cell(value + reach[axis], axis))))

@@ -11,7 +11,8 @@ from roadpulse.plans.common import PROCESSED_READINGS_SQL, raw_lines, readings
 from roadpulse.schema import PROCESSED_COLUMNS, RAW_COLUMNS
 from roadpulse.session import stable_dir
 
-_LANDED = ", ".join(name for name in RAW_COLUMNS if name != "line_no")
+# All that a landed line says, for finding its copies.
+LANDED_SQL = ", ".join(name for name in RAW_COLUMNS if name != "line_no")
 _CONTENT = ", ".join(name for name in PROCESSED_COLUMNS if name != "line_no")
 
 
@@ -97,7 +98,7 @@ def location_drift_by_week(spark: SparkSession, folder: str) -> DataFrame:
 
 
 ACCIDENT_SLOWDOWN_NEARBY_SQL = f"""
-WITH firsts AS (SELECT min(line_no) AS line_no FROM raw_readings GROUP BY {_LANDED}),
+WITH firsts AS (SELECT min(line_no) AS line_no FROM raw_readings GROUP BY {LANDED_SQL}),
 r AS (
   SELECT *, radians(latitude) AS lat, radians(longitude) AS lon FROM ({PROCESSED_READINGS_SQL}) JOIN firsts USING (line_no)
   WHERE reading_ts IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL

@@ -118,7 +118,7 @@ def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     out = run_dir(spark, "quality")
     failures = quality.quality_failures(raw_lines(spark, folder))
     failures.write.mode("overwrite").partitionBy("check").parquet(f"{out}/failing_lines")
-    written = spark.read.parquet(f"{out}/failing_lines")
+    written = spark.read.schema(failures.schema).parquet(f"{out}/failing_lines")
     log.info("data quality: failing line numbers in %s/failing_lines", out)
     return quality.quality_report(written)
 

@@ -19,6 +19,7 @@ from roadpulse.ml import training
 from roadpulse.ml.forecast import forecast_backtest as backtest
 from roadpulse.ml.forecast import forecast_next_hour
 from roadpulse.ml.registry import load_pipeline, model_dir, model_exists, save_model
+from roadpulse.ml.risk import fit_risk, risk_months, score_risk
 from roadpulse.operators.ingest import with_model_calendar
 from roadpulse.plans.common import READINGS_SQL, raw_lines, readings
 from roadpulse.plans.ingest import processed_dataset
@@ -239,6 +240,26 @@ def retrain_month_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(results, columns)
 
 
+def calibrated_risk_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Every reading of the last two months with its chance of High congestion, by a model of the months before.
+
+    The month before those two calibrates the classifier, which learns from all
+    earlier ones. Both are saved as one model, apart from the production model.
+    """
+    dataset = read_processed(spark, processed_dataset(spark, folder))
+    rows = fx.usable(with_model_calendar(dataset)).withColumn("period", F.make_date("year", "month", F.lit(1)))
+    months, model = risk_months(rows), None
+    if months:
+        calibration, test = months
+        model = fit_risk(rows.where(F.col("period") < calibration), rows.where(F.col("period") == calibration))
+    if model is None:
+        return spark.createDataFrame([], "line_no long, is_high int, raw_risk double, risk double")
+    path = model_dir(spark, "risk", raw_lines(spark, folder))
+    save_model(model, path)
+    scored = score_risk(load_pipeline(path), rows.where(F.col("period") >= test))
+    return scored.select("line_no", (F.col("traffic_condition") == "High").cast("int").alias("is_high"), "raw_risk", "risk")
+
+
 def train_logistic_regression(spark: SparkSession, folder: str) -> DataFrame:
     """The notebook's multinomial logistic regression, predicting the test rows."""
     data = training.comparison_data(_train(spark, folder), _test(spark, folder))
@@ -282,7 +303,7 @@ def backfill_predictions_table(spark: SparkSession, folder: str) -> DataFrame:
     tagged.where(F.col("reason").isNotNull()).select("line_no", "reason").write.mode("overwrite").parquet(f"{out}/rejects")
     scored = model.transform(tagged.where(F.col("reason").isNull())).select("line_no", *SINK_COLUMNS)
     write_partitioned(scored, f"{out}/predictions", layout="rebalance")
-    return spark.read.parquet(f"{out}/predictions").select("line_no", *SINK_COLUMNS)
+    return spark.read.schema(scored.schema).parquet(f"{out}/predictions").select("line_no", *SINK_COLUMNS)
 
 
 def forecast_next_hour_condition(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from roadpulse.plans.modeling import USABLE_SPLIT_SQL, production_model_path
 from roadpulse.schema import DECODED_COLUMNS, WIRE_SCHEMA, WIRE_TO_SINK
 from roadpulse.session import ensure_utc, run_dir
 from roadpulse.sources.topic import read_topic, read_topic_stream
-from roadpulse.streaming import aggregates, merge, scoring, unusual
+from roadpulse.streaming import aggregates, merge, scoring, silence, unusual
 from roadpulse.streaming.messages import KEY, decode
 
 # Topic files read per micro-batch, so that a long backlog isn't one batch.
@@ -136,6 +136,14 @@ WHERE abs(vehicle_count - usual_count) > 2 * spread
 """
 
 
+SILENT_SENSOR_ALARMS_SQL = _EVENTS_SQL + """
+, heard AS (SELECT DISTINCT latitude, longitude, broker_ts FROM events WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
+gaps AS (SELECT *, lead(broker_ts) OVER (PARTITION BY latitude, longitude ORDER BY broker_ts) AS heard_again FROM heard)
+SELECT latitude, longitude, broker_ts AS last_heard, broker_ts + INTERVAL 7 DAY AS alarm_ts FROM gaps
+WHERE (heard_again IS NULL OR heard_again > alarm_ts) AND alarm_ts < (SELECT max(broker_ts) FROM events)
+"""
+
+
 def decode_stream_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The whole topic backlog decoded into typed reading rows, one per message."""
     return decode(_replay(spark, folder)).select(*KEY, "decoded", *DECODED_COLUMNS)
@@ -224,3 +232,10 @@ def stream_unusual_counts(spark: SparkSession, folder: str) -> DataFrame:
     usual = spark.read.parquet(f"{out}/usual")
     unusual.start_unusual_counts(_stream(spark, folder), usual, f"{out}/messages", f"{out}/checkpoint").awaitTermination()
     return unusual.unusual_messages(spark, f"{out}/messages")
+
+
+def silent_sensor_alarms(spark: SparkSession, folder: str) -> DataFrame:
+    """One alarm for every time that a sensor on the stream sent nothing for seven days."""
+    out = run_dir(spark, "silence")
+    silence.start_silence_alarms(_stream(spark, folder), f"{out}/sensors", f"{out}/checkpoint").awaitTermination()
+    return silence.alarms(spark, f"{out}/sensors", _replay(spark, folder))

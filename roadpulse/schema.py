@@ -43,6 +43,10 @@ DATE_PARTS = ["year", "month", "day"]
 # Processed readings: the ingest output, partitioned by the date parts.
 PROCESSED_COLUMNS = ["line_no", "reading_ts"] + MEASUREMENTS + DATE_PARTS
 
+_RAW_TYPES = {field.name: field.dataType for field in RAW_SCHEMA.fields}
+_OTHER_TYPES = {"reading_ts": T.TimestampType(), "road_occupancy_percent": T.DoubleType(), **dict.fromkeys(DATE_PARTS, T.IntegerType())}
+PROCESSED_SCHEMA = T.StructType([T.StructField(name, _OTHER_TYPES.get(name) or _RAW_TYPES[name]) for name in PROCESSED_COLUMNS])
+
 # The predictions table, in the order its DDL declares.
 SINK_COLUMNS = MEASUREMENTS + DATE_PARTS + ["hour", "is_weekend", "prediction"]
 

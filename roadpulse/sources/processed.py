@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.functions.calendar import date_from_parts
-from roadpulse.schema import DATE_PARTS
+from roadpulse.schema import DATE_PARTS, PROCESSED_SCHEMA
 
 
 def write_partitioned(df: DataFrame, path: str, replace: str = "all", layout: str = "as_landed") -> None:
@@ -38,8 +38,8 @@ def write_partitioned(df: DataFrame, path: str, replace: str = "all", layout: st
 
 
 def read_processed(spark: SparkSession, path: str) -> DataFrame:
-    """Read the dataset back; year, month and day come from the folder names."""
-    return spark.read.parquet(path)
+    """Read the dataset back; year, month and day come from the folder names. One without rows has all columns too."""
+    return spark.read.schema(PROCESSED_SCHEMA).parquet(path)
 
 
 def day_range_filter(start: dt.date | str, end: dt.date | str):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(folder: str, name: str) -> str:
@@ -23,14 +24,16 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
-def in_fixed_order(df: DataFrame, key: str = "line_no", partitions: int = 24) -> DataFrame:
+def in_fixed_order(df: DataFrame, key: str = "line_no", least: int = 24, lines: int = 1_000_000) -> DataFrame:
     """The rows in the same partitions and order on every cluster, however the table is split into files.
 
     Model fits draw samples partition by partition, so this is what makes a fit
-    depend on its rows and seed alone. More partitions suit larger training
-    sets; with another number, the same seed draws another sample.
+    depend on its rows and seed alone. There is a partition for every `lines`
+    line numbers up to the largest, and `least` of them in any case: neither the
+    cores nor the files of a table have a say in it.
     """
-    return df.repartition(partitions, key).sortWithinPartitions(key)
+    largest = df.agg(F.max(key)).first()[0] or 0
+    return df.repartition(max(least, largest // lines + 1), key).sortWithinPartitions(key)
 
 
 def read_table(spark: SparkSession, folder: str, name: str, schema=None) -> DataFrame:

@@ -152,7 +152,10 @@ def start_late_messages(stream: DataFrame, sink: str, checkpoint: str, trigger:
 def found_late(spark: SparkSession, sink: str, messages: DataFrame) -> DataFrame:
     """The late messages of all batches; `messages` is any frame of the topic, for its column types."""
     schema = late_messages(messages).schema
-    return spark.read.schema(schema).parquet(sink) if path_exists(spark, sink) else spark.createDataFrame([], schema)
+    if not path_exists(spark, sink):
+        return spark.createDataFrame([], schema)
+    # The folders' batch numbers come along as a column.
+    return spark.read.schema(schema).parquet(sink).select(schema.names)
 
 
 # --- running headline figures -------------------------------------------------

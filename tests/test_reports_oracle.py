@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from roadpulse.plans import common, history, ingest, modeling, reports, streams
+from roadpulse.plans import common, history, ingest, modeling, places, reports, streams
 from tests.compare import assert_same, duck
 
 ORACLES = {
@@ -53,6 +53,10 @@ ORACLES = {
     "congestion_episodes": (history.congestion_episodes, history.CONGESTION_EPISODES_SQL),
     "location_drift_by_week": (history.location_drift_by_week, history.LOCATION_DRIFT_BY_WEEK_SQL),
     "accident_slowdown_nearby": (history.accident_slowdown_nearby, history.ACCIDENT_SLOWDOWN_NEARBY_SQL),
+    "silent_sensor_alarms": (streams.silent_sensor_alarms, streams.SILENT_SENSOR_ALARMS_SQL),
+    "congestion_spread_paths": (places.congestion_spread_paths, places.CONGESTION_SPREAD_PATHS_SQL),
+    "accident_clusters": (places.accident_clusters, places.ACCIDENT_CLUSTERS_SQL),
+    "nearest_sensors_to_accidents": (places.nearest_sensors_to_accidents, places.NEAREST_SENSORS_TO_ACCIDENTS_SQL),
     "quarantine_bad_messages": (streams.quarantine_bad_messages, streams.QUARANTINE_BAD_MESSAGES_SQL),
 }
 for _name in [
