@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.operators import cleaning, history
+from roadpulse.operators import cleaning, history, levels, summaries
 from roadpulse.operators.ingest import clean_readings as processed
 from roadpulse.plans.common import PROCESSED_READINGS_SQL, raw_lines, readings
 from roadpulse.schema import PROCESSED_COLUMNS, RAW_COLUMNS
@@ -119,3 +119,65 @@ GROUP BY a.line_no, a.reading_ts, a.latitude, a.longitude
 def accident_slowdown_nearby(spark: SparkSession, folder: str) -> DataFrame:
     """Mean traffic speed within a kilometre of every accident, in the hour before and the hour after."""
     return history.speed_around_accidents(processed(cleaning.first_copies(raw_lines(spark, folder))))
+
+
+_COUNTED_SQL = f"""
+counted AS (
+  SELECT * FROM ({PROCESSED_READINGS_SQL})
+  WHERE reading_ts IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL AND vehicle_count IS NOT NULL
+)
+"""
+
+SENSOR_CHANGE_POINTS_SQL = f"""
+WITH {_COUNTED_SQL},
+running AS (
+  SELECT latitude, longitude, line_no AS change_line_no, reading_ts AS change_ts,
+         count(*) OVER past AS n_before, sum(vehicle_count) OVER past AS v_before,
+         count(*) OVER place AS n, sum(vehicle_count) OVER place AS v, min(vehicle_count) OVER place < max(vehicle_count) OVER place AS varies
+  FROM counted
+  WINDOW place AS (PARTITION BY latitude, longitude),
+         past AS (PARTITION BY latitude, longitude ORDER BY reading_ts, line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+),
+splits AS (
+  SELECT latitude, longitude, change_line_no, change_ts, n_before, n - n_before AS n_after,
+         v_before / n_before AS mean_before, (v - v_before) / (n - n_before) AS mean_after,
+         n_before * (n - n_before) / n * (mean_after - mean_before) ** 2 AS gain
+  FROM running WHERE varies AND n >= 30 AND n_before >= 10 AND n - n_before >= 10
+),
+best AS (SELECT *, max(gain) OVER (PARTITION BY latitude, longitude) AS largest FROM splits)
+SELECT * EXCLUDE (largest) FROM best WHERE gain >= largest * (1 - 1e-9)
+QUALIFY row_number() OVER (PARTITION BY latitude, longitude ORDER BY change_ts, change_line_no) = 1
+"""
+
+
+def sensor_change_points(spark: SparkSession, folder: str) -> DataFrame:
+    """When each sensor's usual vehicle count changed most clearly, and from what to what."""
+    return levels.change_points(readings(spark, folder))
+
+
+SEASONAL_TRAFFIC_LEVELS_SQL = f"""
+WITH {_COUNTED_SQL},
+daily AS (SELECT latitude, longitude, CAST(reading_ts AS DATE) AS day, median(vehicle_count) AS observed FROM counted GROUP BY ALL),
+days AS (
+  SELECT latitude, longitude, CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM daily GROUP BY latitude, longitude
+),
+trends AS (
+  SELECT *, median(observed) OVER (PARTITION BY latitude, longitude ORDER BY day ROWS BETWEEN 14 PRECEDING AND 14 FOLLOWING) AS trend
+  FROM days LEFT JOIN daily USING (latitude, longitude, day)
+),
+seasons AS (SELECT *, coalesce(median(observed - trend) OVER (PARTITION BY latitude, longitude, dayofweek(day)), 0) AS season FROM trends)
+SELECT *, observed - trend - season AS remainder, coalesce(observed, trend + season) AS level FROM seasons
+"""
+
+
+def seasonal_traffic_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sensor's traffic by the day as trend, weekly pattern and remainder, with the days without readings filled."""
+    return levels.seasonal_levels(readings(spark, folder))
+
+
+def rolling_28_day_figures(spark: SparkSession, folder: str) -> DataFrame:
+    """The dashboard's figures for the 28 days up to every date, from stored daily summaries alone."""
+    path = f"{stable_dir(spark, 'summaries', folder)}/days"
+    summaries.write_summaries(readings(spark, folder), path)
+    return summaries.rolling_figures(summaries.read_summaries(spark, path), days=28)

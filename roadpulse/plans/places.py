@@ -13,6 +13,10 @@ from roadpulse.operators.locations import located
 from roadpulse.operators.spread import spread_paths
 from roadpulse.plans.common import PROCESSED_READINGS_SQL, raw_lines, readings
 from roadpulse.plans.history import CONGESTION_EPISODES_SQL, LANDED_SQL
+from roadpulse.plans.ingest import processed_dataset
+from roadpulse.session import stable_dir
+from roadpulse.sources.clustered import rows_read_by_area, write_clustered
+from roadpulse.sources.processed import read_processed
 
 
 def _km(a: str, b: str) -> str:
@@ -109,3 +113,11 @@ FROM runs GROUP BY ALL HAVING days >= 3
 def congestion_spread_paths(spark: SparkSession, folder: str) -> DataFrame:
     """Chains of neighbouring sensors along which congestion has spread on three days or more."""
     return spread_paths(readings(spark, folder))
+
+
+def cluster_readings_by_place_and_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Lay the processed readings out by place and time, and tell how much a question about one area and month reads there."""
+    dataset = read_processed(spark, processed_dataset(spark, folder))
+    path = f"{stable_dir(spark, 'clustered', folder)}/readings"
+    write_clustered(dataset, path)
+    return rows_read_by_area(spark.read.schema(dataset.schema).parquet(path))

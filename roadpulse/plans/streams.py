@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse.ml.registry import load_pipeline
 from roadpulse.plans.common import PROCESSED_READINGS_SQL, READING_TIME_SQL, readings, topic_path
+from roadpulse.plans.ingest import processed_dataset
 from roadpulse.plans.modeling import USABLE_SPLIT_SQL, production_model_path
 from roadpulse.schema import DECODED_COLUMNS, WIRE_SCHEMA, WIRE_TO_SINK
 from roadpulse.session import ensure_utc, run_dir
+from roadpulse.sources.processed import read_processed
 from roadpulse.sources.topic import read_topic, read_topic_stream
-from roadpulse.streaming import aggregates, merge, scoring, silence, unusual
+from roadpulse.streaming import aggregates, last_reading, merge, scoring, silence, unusual
 from roadpulse.streaming.messages import KEY, decode
 
 # Topic files read per micro-batch, so that a long backlog isn't one batch.
@@ -144,6 +146,22 @@ WHERE (heard_again IS NULL OR heard_again > alarm_ts) AND alarm_ts < (SELECT max
 """
 
 
+LAST_READING_PER_MESSAGE_SQL = _EVENTS_SQL + f"""
+, asked AS (
+  SELECT *, CAST(latitude AS FLOAT) AS lat32, CAST(longitude AS FLOAT) AS lon32 FROM events
+  WHERE event_ts IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
+),
+landed AS (
+  SELECT CAST(latitude AS FLOAT) AS lat32, CAST(longitude AS FLOAT) AS lon32, reading_ts, max(line_no) AS line_no,
+         arg_max(struct_pack(c := traffic_condition, v := vehicle_count), line_no) AS last
+  FROM ({PROCESSED_READINGS_SQL}) WHERE reading_ts IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY 1, 2, 3
+)
+SELECT kafka_partition, msg_offset, event_ts AS message_ts, line_no AS last_line_no, reading_ts AS last_ts,
+       last.c AS last_condition, vehicle_count - last.v AS vehicle_count_change
+FROM asked ASOF LEFT JOIN landed ON asked.lat32 = landed.lat32 AND asked.lon32 = landed.lon32 AND event_ts >= reading_ts
+"""
+
+
 def decode_stream_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The whole topic backlog decoded into typed reading rows, one per message."""
     return decode(_replay(spark, folder)).select(*KEY, "decoded", *DECODED_COLUMNS)
@@ -239,3 +257,13 @@ def silent_sensor_alarms(spark: SparkSession, folder: str) -> DataFrame:
     out = run_dir(spark, "silence")
     silence.start_silence_alarms(_stream(spark, folder), f"{out}/sensors", f"{out}/checkpoint").awaitTermination()
     return silence.alarms(spark, f"{out}/sensors", _replay(spark, folder))
+
+
+def last_reading_per_message(spark: SparkSession, folder: str) -> DataFrame:
+    """Every streamed reading with its sensor's last landed one and how the vehicle count has changed since."""
+    out = run_dir(spark, "last-reading")
+    history = read_processed(spark, processed_dataset(spark, folder))
+    last_reading.hourly_last(history).write.parquet(f"{out}/hours")
+    hours = spark.read.parquet(f"{out}/hours")
+    last_reading.start_last_readings(_stream(spark, folder), history, hours, f"{out}/messages", f"{out}/checkpoint").awaitTermination()
+    return last_reading.found_readings(spark, f"{out}/messages")

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from roadpulse.ml.registry import load_pipeline
 from roadpulse.plans import modeling, streams
-from roadpulse.plans.common import topic_path
+from roadpulse.plans.common import readings, topic_path
 from roadpulse.session import run_dir
 from roadpulse.sources.topic import read_topic, read_topic_stream
-from roadpulse.streaming import aggregates, merge, scoring
+from roadpulse.streaming import aggregates, last_reading, merge, scoring, silence
 from roadpulse.streaming.messages import decode
 
 
@@ -152,3 +152,47 @@ def test_stream_jobs_over_an_empty_topic(spark, sf001):
                 streams.stream_dedupe_redelivered, streams.upsert_readings_by_identity):
         assert job(spark, folder).count() == 0
     assert tuple(streams.stream_running_kpis(spark, folder).first()) == (0, 0, None, 0)
+
+
+def test_silences_over_many_batches_and_restarts(spark, sf001):
+    path = _split_topic(spark, sf001, parts=6)
+    out = run_dir(spark, "silent-batches")
+    raised = []
+    for _ in range(2):
+        query = silence.start_silence_alarms(_stream(spark, path), f"{out}/s", f"{out}/c")
+        query.awaitTermination()
+        raised.append(spark.read.parquet(f"{out}/s/alarms"))
+    got = silence.alarms(spark, f"{out}/s", read_topic(spark, path))
+    want = streams.silent_sensor_alarms(spark, sf001)
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty() and not want.isEmpty()
+    # Each alarm stands in one batch only, and most came before the last one.
+    assert raised[1].count() == want.count() and raised[1].where("batch < 5").count() > want.count() / 2
+
+
+def test_a_lagging_partition_takes_an_alarm_back(spark):
+    # Made-up messages: (partition, day, sensor), one list per micro-batch.
+    batches = [[(0, 1, 1), (0, 1, 2), (0, 20, 3)], [(1, 5, 1), (1, 12, 1), (0, 21, 3)], [(1, 19, 1), (1, 26, 3)]]
+    start, out, offset = dt.datetime(2024, 3, 1), run_dir(spark, "lagging-silence"), 0
+    for number, batch in enumerate(batches):
+        rows = []
+        for partition, day, sensor in batch:
+            payload = json.dumps({"Latitude": 47.0, "Longitude": float(sensor)}).encode()
+            rows.append((partition, offset, "readings", start + dt.timedelta(days=day), None, payload))
+            offset += 1
+        schema = "kafka_partition int, msg_offset long, topic string, broker_ts timestamp, msg_key binary, payload binary"
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{out}/topic/part={number}")
+    silence.start_silence_alarms(_stream(spark, f"{out}/topic"), f"{out}/s", f"{out}/c").awaitTermination()
+    # The first sensor was heard every seven days at least, but only the second batch tells.
+    got = [(r.longitude, (r.last_heard - start).days) for r in silence.alarms(spark, f"{out}/s", read_topic(spark, f"{out}/topic")).collect()]
+    assert got == [(2.0, 1)]
+
+
+def test_last_readings_over_many_batches(spark, sf001):
+    path = _split_topic(spark, sf001, parts=3)
+    out = run_dir(spark, "last-batches")
+    history = readings(spark, sf001)
+    hours = last_reading.hourly_last(history)
+    for _ in range(2):
+        last_reading.start_last_readings(_stream(spark, path), history, hours, f"{out}/m", f"{out}/c").awaitTermination()
+    got, want = last_reading.found_readings(spark, f"{out}/m"), streams.last_reading_per_message(spark, sf001)
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty() and not want.isEmpty()
