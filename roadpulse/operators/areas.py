@@ -36,15 +36,19 @@ def accident_clusters(accidents: DataFrame, radius_km: float = 0.5, least: int =
 def connected(links: DataFrame) -> DataFrame:
     """(node, component) for a graph of links (a, b), each given in both directions; a component is named after its smallest node.
 
-    In every round nodes take over the smallest name next to them, and then the
-    name that its owner has by now, so names travel twice as far each time.
+    In every round each node joins the smallest one that it is linked to, and
+    whatever that one has joined. The joined nodes' links then go on as links of
+    what they are part of, so the graph shrinks quickly, long chains too.
     """
-    names = links.groupBy(F.col("a").alias("node")).agg(F.min(F.least("a", "b")).alias("component")).checkpoint()
-    while True:
-        beside = links.join(names.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node")).agg(F.min("component").alias("beside"))
-        nearer = names.join(beside, "node").select("node", "component", F.least("component", "beside").alias("name"))
-        owners = names.select(F.col("node").alias("name"), F.col("component").alias("further"))
-        joined = nearer.join(owners, "name").select("node", F.least("name", "further").alias("component"), F.col("component").alias("before")).checkpoint()
-        names = joined.select("node", "component")
-        if joined.where("component < before").isEmpty():
-            return names
+    names = links.select(F.col("a").alias("node"), F.col("a").alias("component")).distinct()
+    links = links.where("a != b").distinct().checkpoint()
+    while not links.isEmpty():
+        joined = links.groupBy(F.col("a").alias("part")).agg(F.least(F.min("b"), F.first("a")).alias("whole")).checkpoint()
+        for _ in range(2):
+            further = joined.select(F.col("part").alias("whole"), F.col("whole").alias("next"))
+            joined = joined.join(further, "whole").select("part", F.col("next").alias("whole")).checkpoint()
+        names = names.join(joined, names.component == joined.part, "left").select("node", F.coalesce("whole", "component").alias("component")).checkpoint()
+        for end in ("a", "b"):
+            links = links.join(joined.withColumnRenamed("part", end), end).drop(end).withColumnRenamed("whole", end)
+        links = links.where("a != b").distinct().checkpoint()
+    return names
