@@ -58,5 +58,7 @@ def ingest(raw: DataFrame, target: str, replace: str = "all", layout: str = "reb
     cleaned = clean_readings(raw).observe(seen, F.count(F.lit(1)).alias("rows"))
     write_partitioned(cleaned, target, replace=replace, layout=layout)
     written = read_processed(raw.sparkSession, target).select(*PROCESSED_COLUMNS)
-    log.info("ingest: %d input lines, %d rows now in %s", seen.get["rows"], written.count(), target)
+    # Nothing is observed on the way of no lines.
+    lines = 0 if raw.isEmpty() else seen.get["rows"]
+    log.info("ingest: %d input lines, %d rows now in %s", lines, written.count(), target)
     return written
