@@ -260,6 +260,27 @@ def calibrated_risk_score(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("line_no", (F.col("traffic_condition") == "High").cast("int").alias("is_high"), "raw_risk", "risk")
 
 
+FOREST_SIZES = [{"numTrees": trees, "maxDepth": depth} for trees in (10, 40) for depth in (5, 10)]
+
+
+def tune_forest_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Cross-validated scores of four forest sizes, with the winner's on the hold-out rows.
+
+    Of equally good ones the smallest wins. It is saved apart from the production model.
+    """
+    train = _train(spark, folder).select(*fx.MODEL_INPUTS).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        scores = training.cross_validate(train, FOREST_SIZES)
+        best = scores.index(max(scores))
+        trained, result = training.train_and_evaluate(train, _test(spark, folder), **FOREST_SIZES[best])
+    finally:
+        train.unpersist()
+    save_model(trained.model, model_dir(spark, "tuned-forest", raw_lines(spark, folder)))
+    test_score = result.first().weighted_f1
+    rows = [(size["numTrees"], size["maxDepth"], score, i == best, test_score if i == best else None) for i, (size, score) in enumerate(zip(FOREST_SIZES, scores))]
+    return spark.createDataFrame(rows, "num_trees int, max_depth int, cv_weighted_f1 double, chosen boolean, test_weighted_f1 double")
+
+
 def train_logistic_regression(spark: SparkSession, folder: str) -> DataFrame:
     """The notebook's multinomial logistic regression, predicting the test rows."""
     data = training.comparison_data(_train(spark, folder), _test(spark, folder))

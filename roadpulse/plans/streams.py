@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadpulse.ml.features import split_column, usable
 from roadpulse.ml.registry import load_pipeline
+from roadpulse.operators import skew
 from roadpulse.plans.common import PROCESSED_READINGS_SQL, READING_TIME_SQL, readings, topic_path
 from roadpulse.plans.ingest import processed_dataset
 from roadpulse.plans.modeling import USABLE_SPLIT_SQL, production_model_path
@@ -19,7 +21,7 @@ from roadpulse.session import ensure_utc, run_dir
 from roadpulse.sources.processed import read_processed
 from roadpulse.sources.topic import read_topic, read_topic_stream
 from roadpulse.streaming import aggregates, last_reading, merge, scoring, silence, unusual
-from roadpulse.streaming.messages import KEY, decode
+from roadpulse.streaming.messages import KEY, decode, scoring_features, with_event_time
 
 # Topic files read per micro-batch, so that a long backlog isn't one batch.
 FILES_PER_BATCH = 64
@@ -162,6 +164,46 @@ FROM asked ASOF LEFT JOIN landed ON asked.lat32 = landed.lat32 AND asked.lon32 =
 """
 
 
+TRAINING_SERVING_SKEW_SQL = _EVENTS_SQL + f"""
+, live AS (
+  SELECT CAST(date_trunc('week', event_ts) AS DATE) AS week_start, vehicle_count, CAST(CAST(road_occupancy_percent AS FLOAT) AS DOUBLE) AS road_occupancy_percent,
+         weather_condition, hour(event_ts) AS hour, CAST(isodow(event_ts) >= 6 AS INT) AS is_weekend
+  FROM events WHERE event_ts IS NOT NULL
+),
+trained AS (
+  SELECT vehicle_count, CAST(CAST(road_occupancy_percent AS FLOAT) AS DOUBLE) AS road_occupancy_percent, weather_condition, hour, is_weekend
+  FROM ({USABLE_SPLIT_SQL}) WHERE split = 'train'
+),
+numbers AS ({" UNION ALL ".join(f"SELECT '{c}' AS feature, week_start, CAST({c} AS DOUBLE) AS x FROM live WHERE {c} IS NOT NULL" for c in skew.NUMBERS)}),
+trained_numbers AS ({" UNION ALL ".join(f"SELECT '{c}' AS feature, CAST({c} AS DOUBLE) AS x FROM trained WHERE {c} IS NOT NULL" for c in skew.NUMBERS)}),
+points AS (
+  SELECT feature, week_start, x, count(*) AS n, 0 AS t FROM numbers GROUP BY ALL
+  UNION ALL
+  SELECT feature, week_start, x, 0, count(*) FROM trained_numbers, (SELECT DISTINCT week_start FROM live) GROUP BY ALL
+),
+steps AS (
+  SELECT feature, week_start, sum(n) OVER below / sum(n) OVER every - sum(t) OVER below / sum(t) OVER every AS apart FROM points
+  WINDOW every AS (PARTITION BY feature, week_start), below AS (PARTITION BY feature, week_start ORDER BY x RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+words AS (
+  SELECT week_start, weather_condition, count(*) AS n, 0 AS t FROM live WHERE weather_condition IS NOT NULL GROUP BY ALL
+  UNION ALL
+  SELECT week_start, weather_condition, 0, count(*) FROM trained, (SELECT DISTINCT week_start FROM live) GROUP BY ALL
+),
+word_shares AS (
+  SELECT week_start, sum(n) / any_value(all_n) - sum(t) / any_value(all_t) AS apart
+  FROM (SELECT *, sum(n) OVER w AS all_n, sum(t) OVER w AS all_t FROM words WINDOW w AS (PARTITION BY week_start)) GROUP BY week_start, weather_condition
+),
+distances AS (
+  SELECT feature, week_start, max(abs(apart)) AS distance FROM steps GROUP BY ALL
+  UNION ALL
+  SELECT 'weather_condition', week_start, sum(abs(apart)) / 2 FROM word_shares GROUP BY ALL
+),
+missing AS ({" UNION ALL ".join(f"SELECT '{c}' AS feature, week_start, count(*) AS n, 1 - count({c}) / count(*) AS missing_share, (SELECT 1 - count({c}) / count(*) FROM trained) AS training_missing_share FROM live GROUP BY week_start" for c in (*skew.NUMBERS, *skew.TEXTS))})
+SELECT feature, week_start, n, missing_share, training_missing_share, distance FROM missing LEFT JOIN distances USING (feature, week_start)
+"""
+
+
 def decode_stream_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The whole topic backlog decoded into typed reading rows, one per message."""
     return decode(_replay(spark, folder)).select(*KEY, "decoded", *DECODED_COLUMNS)
@@ -267,3 +309,10 @@ def last_reading_per_message(spark: SparkSession, folder: str) -> DataFrame:
     hours = spark.read.parquet(f"{out}/hours")
     last_reading.start_last_readings(_stream(spark, folder), history, hours, f"{out}/messages", f"{out}/checkpoint").awaitTermination()
     return last_reading.found_readings(spark, f"{out}/messages")
+
+
+def training_serving_skew(spark: SparkSession, folder: str) -> DataFrame:
+    """Week by week, how far the messages that the model scores have moved from its training rows."""
+    training = usable(readings(spark, folder)).where(split_column() == "train")
+    live = scoring_features(with_event_time(decode(_replay(spark, folder)))).where("event_ts IS NOT NULL")
+    return skew.weekly_skew(training, live)

@@ -57,6 +57,7 @@ ORACLES = {
     "congestion_spread_paths": (places.congestion_spread_paths, places.CONGESTION_SPREAD_PATHS_SQL),
     "accident_clusters": (places.accident_clusters, places.ACCIDENT_CLUSTERS_SQL),
     "nearest_sensors_to_accidents": (places.nearest_sensors_to_accidents, places.NEAREST_SENSORS_TO_ACCIDENTS_SQL),
+    "training_serving_skew": (streams.training_serving_skew, streams.TRAINING_SERVING_SKEW_SQL),
     "last_reading_per_message": (streams.last_reading_per_message, streams.LAST_READING_PER_MESSAGE_SQL),
     "sensor_change_points": (history.sensor_change_points, history.SENSOR_CHANGE_POINTS_SQL),
     "seasonal_traffic_levels": (history.seasonal_traffic_levels, history.SEASONAL_TRAFFIC_LEVELS_SQL),
