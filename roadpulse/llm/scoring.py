@@ -6,6 +6,9 @@ words: hashes go to the task that adds up their bucket, which answers each
 block. A word found in many blocks is asked for once by each, however often it
 occurs there. In the same way each block asks for the probabilities of its own
 runs of bytes.
+
+Requests and answers name neither side's words again: a block works out from its
+texts, when the answers are there, which of them belongs to which word and run.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,13 +27,16 @@ from roadpulse.llm import context_tree
 from roadpulse.llm.context_tree import Mixture
 from roadpulse.llm.texts import NOT_SPACE, Hasher, Texts, find_words, text_slices
 
-# Rows that share one request for word counts.
-BLOCK_ROWS = 4000
+# Texts that share one request for word counts: so many bytes together, where each text counts for some more.
+BLOCK_BYTES = 1 << 25
+TEXT_BYTES = 1 << 12
+# Bytes of text for each bucket of words or runs, once there are more than the session has shuffle partitions.
+BUCKET_BYTES = 1 << 26
 # Added to every word's count, and once more for all words never seen.
 SMOOTHING = 0.1
 
 BLOCKS = (
-    "block long, learnt long, others binary, tokens binary, lengths binary, texts binary,"
+    "block long, learnt long, others binary, texts binary,"
     " words array<struct<bucket: int, hashes: binary, counts: binary>>, runs array<struct<bucket: int, runs: binary, counts: binary>>"
 )
 
@@ -50,7 +57,8 @@ def score_texts(docs: DataFrame, learn: Column, text: str = "text") -> DataFrame
     new = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     others = [name for name in docs.columns if name not in (text, *new)]
     rows = docs.select(*others, F.coalesce(learn, F.lit(False)).alias(" learn"), F.col(text).alias(" text"))
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // BUCKET_BYTES)
     blocks = rows.mapInArrow(_summarise(buckets), BLOCKS).checkpoint()
     asked = blocks.select("block", F.explode("words").alias("word")).select("block", "word.*")
     answers = asked.groupBy("bucket").applyInArrow(_add_up, "block long, bucket int, counts binary, tokens long, words long").checkpoint()
@@ -58,48 +66,39 @@ def score_texts(docs: DataFrame, learn: Column, text: str = "text") -> DataFrame
     ends = blocks.agg(F.sum("learnt")).first()[0] or 0
     train_tokens, vocabulary = (tokens or 0) + ends, (words or 0) + (ends > 0)
     runs = blocks.select("block", F.explode("runs").alias("run")).select("block", "run.*")
-    likely = runs.groupBy("bucket").applyInArrow(_look_up(_shared_contexts(runs)), "block long, runs binary, log10 binary")
-    likely = likely.groupBy("block").agg(F.collect_list(F.struct("runs", "log10")).alias("likely"))
+    likely = runs.groupBy("bucket").applyInArrow(_look_up(_shared_contexts(runs)), "block long, bucket int, log10 binary")
+    likely = likely.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("bucket", "log10"))).alias("likely"))
     answered = answers.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("bucket", "counts"))).alias("answers"))
     schema = StructType(docs.select(*others).schema.fields)
     for name, kind in zip(new, (LongType(), LongType(), LongType(), DoubleType(), DoubleType())):
         schema = schema.add(name, kind)
-    finish = _finish(train_tokens, vocabulary, ends)
+    finish = _finish(train_tokens, vocabulary, ends, buckets)
     return blocks.drop("words", "runs").join(answered, "block", "left").join(likely, "block").mapInArrow(finish, schema)
 
 
 def _summarise(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """One row for each block of texts: its words once each, by bucket, and its tokens as numbers of these."""
+    """One row for each block of texts, with its words and its runs of bytes once each, by bucket."""
     edges = np.array([(i << 64) // buckets for i in range(buckets)], dtype=np.uint64)
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, block = Hasher(), TaskContext.get().partitionId() << 32
         for batch in batches:
-            for at in range(0, batch.num_rows, BLOCK_ROWS):
-                part = batch.slice(at, BLOCK_ROWS)
-                hashes, lengths = [], []
+            for part in _blocks(batch):
                 learn = part.column(" learn").to_numpy(zero_copy_only=False).astype(bool)
-                for texts in text_slices(part.column(" text")):
-                    words = find_words(texts, NOT_SPACE)
-                    hashes.append(hasher.words(texts, words))
-                    lengths.append(np.diff(words.first))
-                lengths = np.concatenate(lengths)
-                distinct, tokens = np.unique(np.concatenate(hashes), return_inverse=True)
-                counts = np.bincount(tokens[np.repeat(learn, lengths)], minlength=len(distinct)).astype(np.int32)
+                hashes, lengths = _hash_words(hasher, part.column(" text"))
+                distinct = np.unique(hashes)
+                counts = np.bincount(context_tree.finder(distinct)(hashes[np.repeat(learn, lengths)]), minlength=len(distinct))
                 cuts = [*np.searchsorted(distinct, edges).tolist(), len(distinct)]
                 runs, seen = context_tree.count_runs(_with_flags(part.column(" text"), learn))
-                bucket = context_tree.bucket_of(runs, buckets)
-                order = np.argsort(bucket, kind="stable")
-                runs, seen, ends = runs[order], seen[order], np.searchsorted(bucket[order], np.arange(buckets + 1)).tolist()
+                order, ends = _by_bucket(runs, buckets)
+                runs, seen = runs[order], seen[order]
                 row = {
                     "block": block,
                     "learnt": int(learn.sum()),
                     "others": _pack_table(part.drop_columns([" learn", " text"])),
-                    "tokens": _squeeze(tokens.astype(np.int32)),
-                    "lengths": _squeeze(lengths),
                     "texts": _squeeze(np.frombuffer(_pack_table(part.select([" text"])), np.uint8)),
                     "words": [
-                        {"bucket": i, "hashes": distinct[a:b].tobytes(), "counts": counts[a:b].tobytes()}
+                        {"bucket": i, "hashes": distinct[a:b].tobytes(), "counts": _squeeze(counts[a:b])}
                         for i, (a, b) in enumerate(zip(cuts, cuts[1:]))
                         if b > a
                     ],
@@ -120,8 +119,6 @@ BLOCK_SCHEMA = pa.schema(
         ("block", pa.int64()),
         ("learnt", pa.int64()),
         ("others", pa.binary()),
-        ("tokens", pa.binary()),
-        ("lengths", pa.binary()),
         ("texts", pa.binary()),
         ("words", pa.list_(pa.struct([("bucket", pa.int32()), ("hashes", pa.binary()), ("counts", pa.binary())]))),
         ("runs", pa.list_(pa.struct([("bucket", pa.int32()), ("runs", pa.binary()), ("counts", pa.binary())]))),
@@ -129,6 +126,32 @@ BLOCK_SCHEMA = pa.schema(
 )
 
 
+def _blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    sizes = pc.fill_null(pc.binary_length(batch.column(" text")), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    block = np.cumsum(sizes + TEXT_BYTES) // BLOCK_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), batch.num_rows]
+    for a, b in zip(cuts, cuts[1:]):
+        if b > a:
+            yield batch.slice(a, b - a)
+
+
+def _hash_words(hasher: Hasher, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words, text after text, and how many each text has."""
+    hashes, lengths = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for texts in text_slices(column):
+        words = find_words(texts, NOT_SPACE)
+        hashes.append(hasher.words(texts, words))
+        lengths.append(np.diff(words.first))
+    return np.concatenate(hashes), np.concatenate(lengths)
+
+
+def _by_bucket(runs: np.ndarray, buckets: int) -> tuple[np.ndarray, list[int]]:
+    """The order of runs by bucket, and where each bucket starts in it."""
+    bucket = context_tree.bucket_of(runs, buckets)
+    order = np.argsort(bucket, kind="stable")
+    return order, np.searchsorted(bucket[order], np.arange(buckets + 1)).tolist()
+
+
 def _with_flags(column: pa.Array, flags: np.ndarray) -> Iterator[tuple[Texts, np.ndarray]]:
     at = 0
     for texts in text_slices(column):
@@ -167,7 +190,7 @@ def _look_up(shared: Mixture) -> Callable[[pa.Table], pa.Table]:
         runs, known, counts = _all_runs(asked)
         log10 = context_tree.log10_of_runs(known, counts, shared).astype(np.float32)
         find = context_tree.finder(known)
-        return pa.table({"block": asked["block"], "runs": asked["runs"], "log10": pa.array([_squeeze(log10[find(x)]) for x in runs], pa.binary())})
+        return pa.table({"block": asked["block"], "bucket": asked["bucket"], "log10": pa.array([_squeeze(log10[find(x)]) for x in runs], pa.binary())})
 
     return look_up
 
@@ -175,7 +198,7 @@ def _look_up(shared: Mixture) -> Callable[[pa.Table], pa.Table]:
 def _add_up(asked: pa.Table) -> pa.Table:
     """Sum the counts of one bucket's words over all blocks, and answer each block in its own order."""
     hashes = [np.frombuffer(x.as_py(), np.uint64) for x in asked["hashes"]]
-    counts = np.concatenate([np.frombuffer(x.as_py(), np.int32) for x in asked["counts"]])
+    counts = np.concatenate([_unsqueeze(x.as_py(), np.int64) for x in asked["counts"]])
     distinct, which = np.unique(np.concatenate(hashes), return_inverse=True)
     total = np.bincount(which, counts, len(distinct)).astype(np.int64)
     answers = np.split(total[which], np.cumsum([len(x) for x in hashes])[:-1])
@@ -185,23 +208,26 @@ def _add_up(asked: pa.Table) -> pa.Table:
     return pa.table({"block": asked["block"], "bucket": asked["bucket"], "counts": [_squeeze(x) for x in answers], "tokens": tokens, "words": words})
 
 
-def _finish(train_tokens: int, vocabulary: int, ends: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _finish(train_tokens: int, vocabulary: int, ends: int, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def log10(counts: np.ndarray) -> np.ndarray:
         return np.log10((counts + SMOOTHING) / (train_tokens + SMOOTHING * (vocabulary + 1)))
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = Hasher()
         for batch in batches:
             for row in batch.to_pylist():
-                tokens, lengths = _unsqueeze(row["tokens"], np.int32), _unsqueeze(row["lengths"], np.int64)
+                column = pa.ipc.open_stream(_unsqueeze(row["texts"], np.uint8)).read_all()[" text"].combine_chunks()
+                hashes, lengths = _hash_words(hasher, column)
                 counts = np.concatenate([np.zeros(0, np.int64), *(_unsqueeze(x["counts"], np.int64) for x in row["answers"] or ())])
+                counts = counts[context_tree.finder(np.unique(hashes))(hashes)]
                 owner = np.repeat(np.arange(len(lengths)), lengths)
-                known = np.bincount(owner, counts[tokens] > 0, len(lengths)).astype(np.int64) + (ends > 0)
-                base = np.bincount(owner, log10(counts)[tokens], len(lengths)) + log10(np.array(ends))
+                known = np.bincount(owner, counts > 0, len(lengths)).astype(np.int64) + (ends > 0)
+                base = np.bincount(owner, log10(counts), len(lengths)) + log10(np.array(ends))
                 others = pa.ipc.open_stream(row["others"]).read_all()
-                runs = np.concatenate([_runs(x["runs"]) for x in row["likely"]])
-                order = np.argsort(runs)
-                likely, find = np.concatenate([_unsqueeze(x["log10"], np.float32) for x in row["likely"]])[order], context_tree.finder(runs[order])
-                column = pa.ipc.open_stream(_unsqueeze(row["texts"], np.uint8)).read_all()[" text"].combine_chunks()
+                runs = context_tree.count_runs((texts, np.zeros(len(texts.offsets) - 1, bool)) for texts in text_slices(column))[0]
+                likely = np.empty(len(runs), np.float32)
+                likely[_by_bucket(runs, buckets)[0]] = np.concatenate([_unsqueeze(x["log10"], np.float32) for x in row["likely"]])
+                find = context_tree.finder(runs)
                 new = {
                     "n_tokens": lengths + 1,
                     "n_known": known,
