@@ -69,7 +69,7 @@ def without(*ids):
 
 def test_toxic_documents_go(spark, folder, docs):
     learnt = spark.createDataFrame(
-        [(i, f"{'calm road news' if i % 5 else RUDE} number {i}") for i in range(100, 700)], "doc_id long, text string"
+        [(i, f"{f'news{i % 97} road{i % 89}' if i % 5 else RUDE} town{i % 83}") for i in range(100, 700)], "doc_id long, text string"
     )
     both = docs.unionByName(learnt, allowMissingColumns=True)
     stays = corpus_pipeline.without_toxic(spark, both, folder).where("doc_id < 100 OR doc_id IS NULL")
