@@ -161,8 +161,13 @@ def found_late(spark: SparkSession, sink: str, messages: DataFrame) -> DataFrame
 # --- running headline figures -------------------------------------------------
 
 
+def _headline_columns(messages: DataFrame) -> DataFrame:
+    """What both totals below are counted from, so that a payload is decoded once for them."""
+    return decode(messages).select("decoded", "vehicle_count", "latitude", "longitude")
+
+
 HEADLINE = Totals(
-    lambda messages: decode(messages).select(
+    lambda decoded: decoded.select(
         _one().alias("total_messages"),
         F.col("decoded").cast("long").alias("decoded_messages"),
         F.col("vehicle_count").cast("long").alias("vehicle_sum"),
@@ -172,9 +177,9 @@ HEADLINE = Totals(
     dict.fromkeys(["total_messages", "decoded_messages", "vehicle_sum", "vehicle_n"], F.sum),
 )
 LOCATIONS = Totals(
-    lambda messages: decode(messages)
-    .where("latitude IS NOT NULL AND longitude IS NOT NULL")
-    .select("latitude", "longitude", _one().alias("n")),
+    lambda decoded: decoded.where("latitude IS NOT NULL AND longitude IS NOT NULL").select(
+        "latitude", "longitude", _one().alias("n")
+    ),
     ("latitude", "longitude"),
     {"n": F.sum},
 )
@@ -184,18 +189,19 @@ def start_running_kpis(stream: DataFrame, sink: str, checkpoint: str, trigger: d
     """Keep counts and sums over all messages, and one row for each sensor location."""
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        decoded = _headline_columns(batch).persist()
         try:
-            add_batch(HEADLINE, batch, batch_id, f"{sink}/headline")
-            add_batch(LOCATIONS, batch, batch_id, f"{sink}/locations")
+            add_batch(HEADLINE, decoded, batch_id, f"{sink}/headline")
+            add_batch(LOCATIONS, decoded, batch_id, f"{sink}/locations")
         finally:
-            batch.unpersist()
+            decoded.unpersist()
 
     return run_batches(stream, per_batch, checkpoint, trigger)
 
 
 def running_kpis(spark: SparkSession, sink: str, messages: DataFrame) -> DataFrame:
-    """The current figures: one row."""
+    """The current figures: one row; `messages` is any frame of the topic, for its column types."""
+    messages = _headline_columns(messages)
     # Summed once more, so that a topic without messages gives a row too.
     totals = HEADLINE.fold(current_totals(spark, HEADLINE, f"{sink}/headline", messages))
     locations = current_totals(spark, LOCATIONS, f"{sink}/locations", messages).agg(F.count("*"))
