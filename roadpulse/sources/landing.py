@@ -38,28 +38,52 @@ def read_landed_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV files that hold the declared columns in any order; each file's header says which.
 
     A column that a file lacks and values of the wrong type become null, as do
-    fields with nothing in them; a quoted empty field is an empty text. Texts may hold quotes, commas and line breaks, so one task
-    reads one file. ``line_no`` follows from the order of the file names and a
-    line's place in its file, however files are dealt to tasks.
+    fields with nothing in them; a quoted empty field is an empty text. Texts may
+    hold quotes, commas and line breaks. Where none holds a line break, which one
+    parallel pass finds out, many tasks share a large file; else one task reads
+    each file. ``line_no`` follows from the order of the file names and a
+    line's place in its file, however files are cut and dealt to tasks.
     """
     places = [f"c{i}" for i in range(len(CSV_HEADER))]
-    files = spark.read.schema(", ".join(f"{place} string" for place in places)).options(multiLine=True, escape='"', nullValue=_NOTHING, emptyValue="").csv(path)
+    options = {"multiLine": has_broken_lines(spark, path), "escape": '"', "nullValue": _NOTHING, "emptyValue": ""}
+    files = spark.read.schema(", ".join(f"{place} string" for place in places)).options(**options).csv(path)
     records = files.select(
-        F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("at"), F.array(*places).alias("cells")
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("at"),
+        F.array(*places).alias("cells"),
+    )
+    # One row for each piece of a file that a task reads as a whole.
+    blocks = records.groupBy("file", "block").agg(F.min(F.struct("at", "cells")).alias("first"), F.count("*").alias("n"))
+    in_file = Window.partitionBy("file").orderBy("block")
+    blocks = blocks.select(
+        "file",
+        "block",
+        (F.sum("n").over(in_file) - F.col("n") - F.col("first.at")).alias("shift"),
+        F.first("first.cells").over(in_file).alias("header"),
     )
-    first = records.groupBy("file").agg(F.min(F.struct("at", "cells")).alias("header"))
     # One row per file.
-    headers = first.select("file", "header", (F.row_number().over(Window.orderBy("file")) - 1).cast("long").alias("file_no"))
-    lines = records.join(headers, "file").where(F.col("at") > F.col("header.at"))
+    numbers = blocks.select("file").distinct().select("file", (F.row_number().over(Window.orderBy("file")) - 1).cast("long").alias("file_no"))
+    lines = records.join(blocks.join(numbers, "file"), ["file", "block"]).withColumn("place", F.col("at") + F.col("shift")).where("place > 0")
 
     def value(name: str, column: str) -> Column:
-        cell = F.get("cells", F.array_position("header.cells", F.lit(name)).cast("int") - 1)
+        cell = F.get("cells", F.array_position("header", F.lit(name)).cast("int") - 1)
         return cell.try_cast(RAW_SCHEMA[column].dataType).alias(column)
 
-    line_no = F.col("file_no") * LINES_PER_FILE + F.col("at") - F.col("header.at")
+    line_no = F.col("file_no") * LINES_PER_FILE + F.col("place")
     return lines.select(line_no.alias("line_no"), *[value(name, column) for name, column in CSV_HEADER.items()])
 
 
+def has_broken_lines(spark: SparkSession, path: str) -> bool:
+    """Whether a record may go on over several lines: then its first one has an odd number of quotes.
+
+    Lines of blanks alone count too, as only a reader of whole files takes them for records.
+    """
+    line = F.col("value")
+    doubtful = (F.regexp_count(line, F.lit('"')) % 2 == 1) | line.rlike(r"^[\x00-\x20]+$")
+    return bool(spark.read.text(path).agg(F.max(doubtful)).first()[0])
+
+
 def read_landed(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Landed lines with the declared raw schema, from CSV or Parquet."""
     if fmt == "csv":

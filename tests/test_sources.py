@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from roadpulse.functions.wire import decode_messages
@@ -12,7 +13,7 @@ from roadpulse.plans import ingest as ingest_jobs
 from roadpulse.plans.common import raw_lines
 from roadpulse.schema import RAW_COLUMNS
 from roadpulse.session import run_dir
-from roadpulse.sources.landing import CSV_HEADER, read_landed_csv
+from roadpulse.sources.landing import CSV_HEADER, has_broken_lines, read_landed_csv
 from roadpulse.sources.processed import read_processed
 from roadpulse.sources.topic import publish
 
@@ -50,6 +51,25 @@ def test_csv_columns_follow_each_files_header(spark):
     assert [row.line_no % (1 << 40) for row in landed] == [1, 2, 1, 2]
 
 
+@pytest.mark.parametrize("weather", ['Fog, "thick"', "Fog\nRain"])
+def test_one_large_csv_file_is_shared_by_many_tasks(spark, weather):
+    # Made-up lines; a text with a line break keeps its file in one task.
+    out = run_dir(spark, "csv-large")
+    rows = spark.range(5000).select(
+        *[{"Vehicle_Count": F.col("id"), "Weather_Condition": F.lit(weather)}.get(name, F.lit("1")).cast("string").alias(name) for name in CSV_HEADER]
+    )
+    rows.coalesce(1).write.option("header", True).option("escape", '"').csv(out)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        found = read_landed_csv(spark, out).collect()
+        splits = spark.read.csv(out, multiLine=has_broken_lines(spark, out)).rdd.getNumPartitions()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted((row.line_no, row.vehicle_count, row.weather_condition) for row in found) == [(i + 1, i, weather) for i in range(5000)]
+    assert (splits > 5) == ("\n" not in weather)
+
+
 def test_publishing_writes_every_message(spark):
     # Made-up messages.
     out = run_dir(spark, "published")
