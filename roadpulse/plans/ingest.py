@@ -17,7 +17,7 @@ from roadpulse.plans.common import PROCESSED_READINGS_SQL, READING_TIME_SQL, raw
 from roadpulse.schema import MEASUREMENTS, PROCESSED_COLUMNS
 from roadpulse.session import ensure_utc, path_exists, run_dir, stable_dir
 from roadpulse.sources.landing import read_landed_csv
-from roadpulse.sources.processed import read_day_range
+from roadpulse.sources.processed import read_day_range, read_processed
 from roadpulse.sources.topic import publish
 
 log = logging.getLogger(__name__)
@@ -132,7 +132,7 @@ def publish_readings_to_topic(
     to a folder of JSON lines. Returns line_no beside each message for
     checking; line_no itself is not sent.
     """
-    processed = clean_readings(raw_lines(spark, folder))
+    processed = read_processed(spark, processed_dataset(spark, folder))
     messages = processed.select("line_no", encode_reading(["reading_ts"] + MEASUREMENTS + ["year", "month", "day"]).alias("value"))
     target = topic if kafka_options is not None else f"{run_dir(spark, 'topic')}/{topic}"
     publish(messages, target, kafka_options)

@@ -31,8 +31,13 @@ from roadpulse.sources.tables import in_fixed_order
 log = logging.getLogger(__name__)
 
 
+def _processed(spark: SparkSession, folder: str) -> DataFrame:
+    """The processed dataset, as the ingest wrote it, with the model's hour and weekend flag."""
+    return with_model_calendar(read_processed(spark, processed_dataset(spark, folder)))
+
+
 def _split(spark: SparkSession, folder: str) -> DataFrame:
-    return fx.with_split(fx.usable(readings(spark, folder)))
+    return fx.with_split(fx.usable(_processed(spark, folder)))
 
 
 def _train(spark: SparkSession, folder: str) -> DataFrame:
@@ -192,7 +197,7 @@ def forest_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
 def batch_score_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Every usable reading the saved model knows, with its class index and label text."""
     model = load_pipeline(production_model_path(spark, folder))
-    scored = training.score(model, fx.usable(readings(spark, folder)))
+    scored = training.score(model, fx.usable(_processed(spark, folder)))
     return scored.select("line_no", "prediction", "predicted_condition")
 
 
@@ -203,7 +208,7 @@ def model_save_load_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     save_model(trained.model, path)
     save_model(trained.model, path)
     loaded = load_pipeline(path, session=spark.newSession())
-    rows = fx.known_weather(fx.usable(readings(spark, folder)), fx.weather_vocabulary(trained.model))
+    rows = fx.known_weather(fx.usable(_processed(spark, folder)), fx.weather_vocabulary(trained.model))
     first = trained.model.transform(rows).select(*rows.columns, F.col("prediction").alias("prediction_before"))
     return loaded.transform(first).select("line_no", "prediction_before", F.col("prediction").alias("prediction_after"))
 
@@ -225,8 +230,7 @@ def retrain_month_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
     There is one fit per month of history. Neither model is saved.
     """
-    dataset = read_processed(spark, processed_dataset(spark, folder))
-    rows = fx.usable(with_model_calendar(dataset)).withColumn("period", F.make_date("year", "month", F.lit(1)))
+    rows = fx.usable(_processed(spark, folder)).withColumn("period", F.make_date("year", "month", F.lit(1)))
     months = [r.period for r in rows.select("period").distinct().orderBy("period").collect()]
     first, results = None, []
     for month in months[1:]:
@@ -246,8 +250,7 @@ def calibrated_risk_score(spark: SparkSession, folder: str) -> DataFrame:
     The month before those two calibrates the classifier, which learns from all
     earlier ones. Both are saved as one model, apart from the production model.
     """
-    dataset = read_processed(spark, processed_dataset(spark, folder))
-    rows = fx.usable(with_model_calendar(dataset)).withColumn("period", F.make_date("year", "month", F.lit(1)))
+    rows = fx.usable(_processed(spark, folder)).withColumn("period", F.make_date("year", "month", F.lit(1)))
     months, model = risk_months(rows), None
     if months:
         calibration, test = months
@@ -314,7 +317,7 @@ def backfill_predictions_table(spark: SparkSession, folder: str) -> DataFrame:
     """
     model = load_pipeline(production_model_path(spark, folder))
     vocab = fx.weather_vocabulary(model)
-    rows = readings(spark, folder)
+    rows = _processed(spark, folder)
     reason = (
         F.when(F.col("reading_ts").isNull(), F.lit("bad_timestamp"))
         .when(F.col("weather_condition").isNull() | ~F.col("weather_condition").isin(vocab), F.lit("unknown_weather"))
