@@ -5,13 +5,15 @@ keys that will ever be asked for are known (those of the corpus's own URLs),
 a second filter can hold exactly the keys that pass the first one wrongly, a
 third the listed keys that pass the second wrongly, and so on until nothing
 passes wrongly. Asking the levels in turn is then exact for the whole corpus,
-with no join: each task carries a few bits per rule.
+with no join: each task carries a few bits per rule. The first filter gets more
+bits per rule the more keys are asked for, so that it lets no more pass wrongly
+than are listed: later levels don't grow with the corpus.
 """
 
 from __future__ import annotations
 
 from functools import reduce
-from math import ceil
+from math import ceil, log, log2, sqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -21,21 +23,21 @@ from pyspark.sql import functions as F
 from roadpulse.llm.columns import ascii_lower, packed, unpacked
 
 BITS_PER_KEY = 10
-HASHES = 7
 VERDICTS = ("allow", "block")
 
 
 class Level(NamedTuple):
-    """One Bloom filter: its bits in 64-bit words, and the seed of its hashes."""
+    """One Bloom filter: its bits in 64-bit words, and the seed and number of its hashes."""
 
     words: np.ndarray
     seed: int
+    hashes: int
 
     def positions(self, key: Column) -> list[Column]:
         """The bits that stand for a key, from the two halves of one hash."""
         hashed = F.xxhash64(F.lit(self.seed), key)
         start, step = F.shiftrightunsigned(hashed, 32), hashed.bitwiseAND(F.lit(0xFFFFFFFF))
-        return [(start + step * F.lit(i)) % F.lit(64 * len(self.words)) for i in range(HASHES)]
+        return [(start + step * F.lit(i)) % F.lit(64 * len(self.words)) for i in range(self.hashes)]
 
     def passes(self, key: Column) -> Column:
         words = F.lit(self.words)
@@ -63,7 +65,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", url:
     names of new ones are replaced.
 
     One pass carries the filters of at most `max_keys` rules (25 MB of bits for
-    their first level). Longer lists are judged in several passes, each written
+    their first level, 1.8 MB more each time the corpus doubles beyond a hundred keys a rule). Longer lists are judged in several passes, each written
     before the next, so a task's memory doesn't grow with the list.
     """
     host, path = url_parts(F.col("row").getField(url))
@@ -91,8 +93,9 @@ def _judge(judged: DataFrame, rules: DataFrame) -> DataFrame:
             F.array(*[F.when(F.char_length("path") >= n, F.concat(F.substring_index("host", ".", -labels), F.left("path", F.lit(n)))) for labels, n in shapes])
         )
     )
+    asked = judged.count() * len(shapes)
     universe = judged.select("host", "path").distinct().select(F.explode(keys).alias("key")).distinct()
-    lists = {verdict: build_cascade(rules.where(F.col("verdict") == verdict).select("key").distinct(), universe) for verdict in VERDICTS}
+    lists = {verdict: build_cascade(rules.where(F.col("verdict") == verdict).select("key").distinct(), universe, asked) for verdict in VERDICTS}
 
     def found(key: Column) -> Column:
         """The key's length, verdict and text if it is listed, else null; the greatest of these decides."""
@@ -106,9 +109,9 @@ def _judge(judged: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def build_cascade(listed: DataFrame, universe: DataFrame) -> list[Level]:
-    """Filters that together hold exactly the listed keys among those of `universe` (one column, `key`, each)."""
-    levels = [_bloom(listed, 0)]
+def build_cascade(listed: DataFrame, universe: DataFrame, asked: int) -> list[Level]:
+    """Filters that together hold exactly the listed keys among those of `universe` (one column, `key`, each; at most `asked` rows)."""
+    levels = [_bloom(listed, 0, asked)]
     # What passes the first filter without being listed; sides are told apart by grouping, not joining.
     passed = universe.where(levels[0].passes(F.col("key"))).select("key", F.lit(0).alias("listed"))
     wrong = passed.unionByName(listed.select("key", F.lit(1).alias("listed"))).groupBy("key").agg(F.max("listed").alias("listed"))
@@ -127,9 +130,13 @@ def member(levels: list[Level], key: Column) -> Column:
     return answer
 
 
-def _bloom(keys: DataFrame, seed: int) -> Level:
-    n_words = max(1, ceil(keys.count() * BITS_PER_KEY / 64))
-    level = Level(np.zeros(n_words, dtype=np.int64), seed)
+def _bloom(keys: DataFrame, seed: int, asked: int = 0) -> Level:
+    """A filter that lets about as many of `asked` other keys pass wrongly as it holds, or fewer."""
+    n = max(1, keys.count())
+    bits_per_key = max(BITS_PER_KEY, log2(max(1, asked / n)) / log(2))
+    # A key's bits follow from two numbers below the filter's size, whose pairs must outnumber the keys.
+    size = max(n * bits_per_key, 4 * sqrt(asked))
+    level = Level(np.zeros(ceil(size / 64), dtype=np.int64), seed, round(bits_per_key * log(2)))
     bits = keys.select(F.explode(F.array(*level.positions(F.col("key")))).alias("at"))
     words = bits.groupBy(F.shiftright("at", 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(at % 64 as int))")).alias("bits"))
     for word, value in words.collect():

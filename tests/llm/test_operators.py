@@ -82,11 +82,20 @@ def test_urls(spark, max_keys):
 def test_cascade_is_exact_where_filters_err(spark):
     keys = spark.range(20000).select(F.col("id").cast("string").alias("key"))
     listed = keys.where("cast(key as long) % 7 = 0")
-    levels = url_filter.build_cascade(listed, keys)
+    levels = url_filter.build_cascade(listed, keys, 20000)
     assert len(levels) > 2
     assert keys.where(url_filter.member(levels, F.col("key")) != (F.col("key").cast("long") % 7 == 0)).isEmpty()
 
 
+def test_later_filters_do_not_grow_with_the_corpus(spark):
+    keys = spark.range(1_000_000).select(F.col("id").cast("string").alias("key"))
+    listed = keys.where("cast(key as long) % 1000 = 0")
+    levels = url_filter.build_cascade(listed, keys, 1_000_000)
+    held = [sum(int(word).bit_count() for word in level.words.view(np.uint64)) / level.hashes for level in levels]
+    assert all(n <= 1500 for n in held)
+    assert keys.where(url_filter.member(levels, F.col("key"))).count() == 1000
+
+
 def test_tokens_and_round_trip(spark, docs, rows):
     definition = jobs.tokenizer_definition()
     library = Tokenizer.from_str(definition)
