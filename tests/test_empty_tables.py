@@ -57,3 +57,8 @@ def test_training_partitions_follow_the_lines_alone(spark):
     few, many = spark.range(1000).withColumnRenamed("id", "line_no"), spark.range(5000).withColumnRenamed("id", "line_no")
     assert parts(few.repartition(3)) == parts(few.repartition(11)) and in_fixed_order(few, lines=100).rdd.getNumPartitions() == 24
     assert in_fixed_order(many, lines=100).rdd.getNumPartitions() == 50
+
+
+def test_gaps_between_line_numbers_add_no_partitions(spark):
+    rows = spark.range(1000).select((F.col("id") * 10**12).alias("line_no"))
+    assert in_fixed_order(rows).rdd.getNumPartitions() == 24
