@@ -87,4 +87,4 @@ def seasonal_levels(readings: DataFrame, days: int = 14) -> DataFrame:
 def _middle(values: str) -> Column:
     """The median of a sorted array, null for an empty one."""
     n = F.size(values)
-    return (F.try_element_at(values, F.floor((n + 1) / 2).cast("int")) + F.try_element_at(values, F.floor(n / 2 + 1).cast("int"))) / 2
+    return (F.get(values, F.floor((n - 1) / 2).cast("int")) + F.get(values, F.floor(n / 2).cast("int"))) / 2

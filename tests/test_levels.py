@@ -33,6 +33,14 @@ def test_weekly_season_is_recovered(spark):
     assert found[20].observed is None and found[20].level == 160 and found[40].remainder == 500
 
 
+def test_a_long_silence_has_no_level(spark):
+    start = dt.datetime(2024, 1, 1, 12)
+    rows = [(d, start + dt.timedelta(days=d), 47.0, 6.0, 100) for d in (0, 40)]
+    found = levels.seasonal_levels(spark.createDataFrame(rows, SCHEMA)).orderBy("day").collect()
+    assert [r.trend for r in found] == [100.0] * 15 + [None] * 11 + [100.0] * 15
+    assert [r.level for r in found] == [r.trend for r in found]
+
+
 def test_summaries_answer_within_their_errors(spark, sf01):
     rows = readings(spark, sf01).where("reading_ts IS NOT NULL").withColumn("day", F.to_date("reading_ts")).select("day", "latitude", "longitude", "vehicle_count").toPandas()
     found = history.rolling_28_day_figures(spark, sf01).collect()
