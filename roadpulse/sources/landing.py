@@ -64,7 +64,9 @@ def read_landed_csv(spark: SparkSession, path: str) -> DataFrame:
     )
     # One row per file.
     numbers = blocks.select("file").distinct().select("file", (F.row_number().over(Window.orderBy("file")) - 1).cast("long").alias("file_no"))
-    lines = records.join(blocks.join(numbers, "file"), ["file", "block"]).withColumn("place", F.col("at") + F.col("shift")).where("place > 0")
+    # Both are short, so that the records stay where they are read.
+    known = F.broadcast(blocks.join(F.broadcast(numbers), "file"))
+    lines = records.join(known, ["file", "block"]).withColumn("place", F.col("at") + F.col("shift")).where("place > 0")
 
     def value(name: str, column: str) -> Column:
         cell = F.get("cells", F.array_position("header", F.lit(name)).cast("int") - 1)

@@ -129,3 +129,16 @@ def test_whole_overwrite_replaces_every_day(spark):
     ingest(spark.createDataFrame([(1, "2024-03-01 10:00:00") + pad, (2, "2024-03-02 10:00:00") + pad], schema), target)
     back = ingest(spark.createDataFrame([(3, "2024-03-05 10:00:00") + pad], schema), target)
     assert [(r["line_no"], r["day"]) for r in back.collect()] == [(3, 5)]
+
+
+def test_csv_records_are_numbered_without_a_shuffle(spark):
+    path, limit = f"{run_dir(spark, 'csv-plan-test')}/files", "spark.sql.autoBroadcastJoinThreshold"
+    spark.createDataFrame([("47.5", "5")], "Latitude string, Vehicle_Count string").write.option("header", True).csv(path)
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        rows = read_landed_csv(spark, path)
+        assert "SortMergeJoin" not in rows._jdf.queryExecution().executedPlan().toString()
+        assert [(r.latitude, r.vehicle_count) for r in rows.collect()] == [(47.5, 5)]
+    finally:
+        spark.conf.set(limit, before)
