@@ -18,14 +18,17 @@ from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LinearSVC, LinearSVCModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasMaxIter, HasPredictionCol
+from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasMaxIter, HasPredictionCol, HasWeightCol
 from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-class OneVsOneSVC(Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol, HasMaxIter):
-    """Fits one LinearSVC per label pair with L2 strength 1 / (C * rows of the pair)."""
+class OneVsOneSVC(Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol, HasMaxIter, HasWeightCol):
+    """Fits one LinearSVC per label pair with L2 strength 1 / (C * rows of the pair).
+
+    With a weight column, a row counts as that many equal ones.
+    """
 
     # Rows per partition of a pair's training subset, which is dealt out once
     # and then kept for all iterations.
@@ -33,7 +36,7 @@ class OneVsOneSVC(Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol, HasM
 
     @keyword_only
     def __init__(self, featuresCol="features", labelCol="label", predictionCol="prediction", maxIter=100, C=1.0,
-                 parallelism=4):
+                 parallelism=4, weightCol=None):
         super().__init__()
         self._setDefault(maxIter=100)
         kwargs = dict(self._input_kwargs)
@@ -43,7 +46,9 @@ class OneVsOneSVC(Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol, HasM
 
     def _fit(self, dataset: DataFrame) -> "OneVsOneSVCModel":
         label = self.getLabelCol()
-        counts = {int(r[0]): r[1] for r in dataset.groupBy(label).count().collect()}
+        weight = F.col(self.getWeightCol()) if self.isDefined(self.weightCol) else F.lit(1.0)
+        sizes = dataset.groupBy(label).agg(F.count(F.lit(1)), F.sum(weight)).collect()
+        counts, weights = {int(r[0]): r[1] for r in sizes}, {int(r[0]): r[2] for r in sizes}
         classes = sorted(counts)
 
         def fit_pair(pair: tuple[int, int]):
@@ -54,8 +59,10 @@ class OneVsOneSVC(Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol, HasM
             ).repartition(-(-rows // self.rows_per_partition))
             svc = LinearSVC(
                 featuresCol=self.getFeaturesCol(), labelCol="_y", maxIter=self.getMaxIter(),
-                regParam=1.0 / (self.C * rows), standardization=False,
+                regParam=1.0 / (self.C * (weights[a] + weights[b])), standardization=False,
             )
+            if self.isDefined(self.weightCol):
+                svc.setWeightCol(self.getWeightCol())
             return pair, svc.fit(subset)
 
         # Pair fits are independent Spark jobs; running several at once keeps

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
@@ -178,6 +179,18 @@ def test_logistic_regression_matches_exact_optimum(spark, sf001):
     assert agree >= 0.99
 
 
+def test_linear_models_read_each_different_row_once(spark):
+    rows = [(float(i % 7), float(i % 3), float((i * 5 % 11 + i % 7) > 8)) for i in range(21)]
+    repeated = spark.createDataFrame(rows * 5 + rows[:9] * 20, "a double, b double, label double").coalesce(1)
+    train = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(repeated).persist()
+    counted = training.counted_rows(train).persist()
+    assert counted.count() == 21 and counted.agg(F.sum("n")).first()[0] == train.count() == 285
+
+    weighted = training.logistic_regression(285).fit(counted).coefficientMatrix.toArray()
+    each = training.logistic_regression(285).fit(train.withColumn("n", F.lit(1.0))).coefficientMatrix.toArray()
+    assert np.allclose(weighted, each, atol=1e-3)
+
+
 def test_linear_models_predict_every_test_row_with_known_weather(spark, odd):
     train = modeling._train(spark, odd)
     vocab = fx.weather_vocabulary(fx.fit_preprocessing(train, "comparison"))
