@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.ml import features as fx
 from roadpulse.ml import training
+from roadpulse.ml.onevsone import OneVsOneSVC
 from roadpulse.plans import modeling
 
 
@@ -189,6 +190,8 @@ def test_linear_models_read_each_different_row_once(spark):
     weighted = training.logistic_regression(285).fit(counted).coefficientMatrix.toArray()
     each = training.logistic_regression(285).fit(train.withColumn("n", F.lit(1.0))).coefficientMatrix.toArray()
     assert np.allclose(weighted, each, atol=1e-3)
+    pair = OneVsOneSVC(maxIter=2, weightCol="n").fit(counted).pairs[0, 1]
+    assert pair.getWeightCol() == "n" and pair.getRegParam() == pytest.approx(1 / 285)
 
 
 def test_linear_models_predict_every_test_row_with_known_weather(spark, odd):
