@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DoubleType, StringType
 
 from roadpulse.schema import SINK_TO_WIRE, WIRE_SCHEMA, WIRE_TO_SINK
 
@@ -32,10 +32,10 @@ def json_object(text: Column) -> Column:
     after its object, fails one of them. Objects with a repeated key are not
     accepted, since it would be left open which value counts.
     """
-    valid = F.when(F.is_valid_utf8(text), text)
-    inside = F.variant_get(F.try_parse_json(F.concat(F.lit('{"m":'), valid, F.lit("}"))), "$.m", "variant")
+    valid = F.when(F.is_valid_utf8(text) & F.ltrim(text, F.lit(" \t\r\n")).startswith("{"), text)
     alone = F.try_parse_json(F.concat(F.lit("["), valid, F.lit("]"))).isNotNull()
-    return F.when(alone & F.schema_of_variant(inside).startswith("OBJECT"), inside)
+    member = F.when(alone, F.try_parse_json(F.concat(F.lit('{"m":'), valid, F.lit("}"))))
+    return F.variant_get(member, "$.m", "variant")
 
 
 def decode_messages(messages: DataFrame, keep: list[str], payload: str = "payload") -> DataFrame:
@@ -48,9 +48,16 @@ def decode_messages(messages: DataFrame, keep: list[str], payload: str = "payloa
     """
     text = F.col(payload).cast("string")
     staged = messages.select(*keep, json_object(text).alias("_object"), F.from_json(text, WIRE_SCHEMA).alias("_wire"))
-    fields = []
+    decoded, fields = F.col("_object").isNotNull(), []
     for field in WIRE_SCHEMA.fields:
-        found = F.schema_of_variant(F.variant_get("_object", f'$["{field.name}"]', "variant"))
-        right = found == "STRING" if isinstance(field.dataType, StringType) else found.rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
-        fields.append(F.when(right, F.col("_wire").getField(field.name)).alias(WIRE_TO_SINK[field.name]))
-    return staged.select(*keep, F.col("_object").isNotNull().alias("decoded"), *fields)
+        value = F.col("_wire").getField(field.name)
+        # Reading a whole number already takes nothing but numbers, and of quoted ones only "NaN", "INF" and the like pass as doubles.
+        quoted = F.schema_of_variant(F.variant_get("_object", f'$["{field.name}"]', "variant")) == "STRING"
+        if isinstance(field.dataType, StringType):
+            right = quoted
+        elif isinstance(field.dataType, DoubleType):
+            right = decoded & ((F.abs(value) < float("inf")) | ~quoted)
+        else:
+            right = decoded
+        fields.append(F.when(right, value).alias(WIRE_TO_SINK[field.name]))
+    return staged.select(*keep, decoded.alias("decoded"), *fields)

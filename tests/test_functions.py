@@ -100,6 +100,12 @@ def test_decode_messages_edge_cases(spark):
         assert got[i] == want, i
 
 
+def test_decoding_looks_up_no_types_of_whole_numbers(spark):
+    df = spark.createDataFrame([(0, b'{"Vehicle_Count":1}')], "msg_offset long, payload binary")
+    plan = decode_messages(df, keep=["msg_offset"]).select("vehicle_count", "accident_report")._jdf.queryExecution().optimizedPlan().toString()
+    assert "from_json" in plan and "schema_of_variant" not in plan
+
+
 def test_integer_mean_fill_truncates_and_double_fill_keeps_fraction(spark):
     df = spark.createDataFrame(
         [(1, 1.0, "a", 1, 0), (2, 2.0, "a", 1, 0), (None, float("nan"), "a", 1, 0), (2, None, "a", 1, 0)],
