@@ -75,14 +75,16 @@ def start_last_readings(stream: DataFrame, history: DataFrame, hours: DataFrame,
     """
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = with_event_time(decode(batch)).withColumnRenamed("event_ts", "message_ts")
-        rows = rows.where("message_ts IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL").persist()
+        decoded = with_event_time(decode(batch)).select(*KEY, F.col("event_ts").alias("message_ts"), "latitude", "longitude", "vehicle_count")
+        # Filtered before they are kept, messages would be decoded twice: once for the filter.
+        decoded.persist()
+        rows = decoded.where("message_ts IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL")
         try:
             days = rows.agg(F.min(F.to_date("message_ts")), F.max(F.to_date("message_ts"))).first()
             own = history.where(day_range_filter(*days) if days[0] else F.lit(False))
             with_last_reading(rows, own, hours).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
         finally:
-            rows.unpersist()
+            decoded.unpersist()
 
     return run_batches(stream, per_batch, checkpoint, trigger)
 
