@@ -200,3 +200,28 @@ def test_linear_models_predict_every_test_row_with_known_weather(spark, odd):
     want = {r[0] for r in fx.known_weather(modeling._test(spark, odd), vocab).select("line_no").collect()}
     got = {r[0] for r in modeling.train_logistic_regression(spark, odd).select("line_no").collect()}
     assert got == want
+
+
+def _made_up_readings(spark, n=240):
+    """Readings invented for these tests; every fourth one repeats the content of another."""
+    weather = ["Clear", "Rain", "Fog"]
+    rows = [(i, i % 8 * 10, float(i % 4), weather[i % 3], "High" if i % 8 > 3 else "Low", i % 24, i % 2) for i in range(n)]
+    columns = "line_no long, vehicle_count int, road_occupancy_percent double, weather_condition string, traffic_condition string"
+    return spark.createDataFrame(rows, f"{columns}, hour int, is_weekend int")
+
+
+def test_candidates_of_a_fold_share_its_features(spark, monkeypatch):
+    prepared = []
+
+    def counting(train, preset="production"):
+        prepared.append(preset)
+        return fx.fit_preprocessing(train, preset)
+
+    monkeypatch.setattr(training, "fit_preprocessing", counting, raising=False)
+    rows = _made_up_readings(spark)
+    candidates = [{"numTrees": 2, "maxDepth": 2}, {"numTrees": 3, "maxDepth": 3}]
+    scores = training.cross_validate(rows, candidates, folds=2)
+    assert len(prepared) == 2
+    for settings, score in zip(candidates, scores):
+        alone = [training.train_and_evaluate(rows.where(f"line_no % 2 != {k}"), rows.where(f"line_no % 2 = {k}"), **settings)[1] for k in (0, 1)]
+        assert score == pytest.approx(sum(r.first().weighted_f1 for r in alone) / 2)
