@@ -26,12 +26,14 @@ def parse_reading_time(text: Column | str) -> Column:
 
     Text without a zone is read as UTC by appending 'Z', so the result does not
     depend on the session time zone. ``try_cast`` rejects impossible dates
-    such as month 13 or 30 February instead of failing the job.
+    such as month 13 or 30 February instead of failing the job. Most texts have
+    the plain shape as they are, so that is tried before anything else.
     """
+    plain = F.concat(_col(text), F.lit("Z")).try_cast("timestamp")
     t = F.regexp_replace(_col(text), r"^\s+|\s+$", "")
     zoned = F.when(t.rlike(_HAS_ZONE), t).otherwise(F.concat(t, F.lit("Z")))
     shaped = t.rlike(_PLAIN) | t.rlike(_ISO)
-    return F.when(shaped, zoned.try_cast("timestamp"))
+    return F.when(_col(text).rlike(_PLAIN), plain).when(shaped, zoned.try_cast("timestamp"))
 
 
 def weekend_flag(ts: Column | str) -> Column:
