@@ -225,3 +225,15 @@ def test_candidates_of_a_fold_share_its_features(spark, monkeypatch):
     for settings, score in zip(candidates, scores):
         alone = [training.train_and_evaluate(rows.where(f"line_no % 2 != {k}"), rows.where(f"line_no % 2 = {k}"), **settings)[1] for k in (0, 1)]
         assert score == pytest.approx(sum(r.first().weighted_f1 for r in alone) / 2)
+
+
+def test_linear_models_keep_no_features_of_single_readings(spark):
+    rows = _made_up_readings(spark)
+    data = training.comparison_data(rows, rows)
+    try:
+        assert not data.train.is_cached
+        want = {(r.features, r.label): r["count"] for r in data.train.groupBy("features", "label").count().collect()}
+        assert {(r.features, r.label): r.n for r in data.counted.collect()} == want
+        assert data.train_rows == 240 and len(want) == 24
+    finally:
+        data.release()
