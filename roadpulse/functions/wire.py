@@ -29,11 +29,14 @@ def json_object(text: Column) -> Column:
 
     The text must parse both as the only element of an array and as the only
     value of an object: text that closes the bracket itself, or that goes on
-    after its object, fails one of them. Objects with a repeated key are not
-    accepted, since it would be left open which value counts.
+    after its object, fails one of them. If its first closing brace is its last
+    character, it can do neither, and the second parse is enough. Objects with a
+    repeated key are not accepted, since it would be left open which value counts.
     """
-    valid = F.when(F.is_valid_utf8(text) & F.ltrim(text, F.lit(" \t\r\n")).startswith("{"), text)
-    alone = F.try_parse_json(F.concat(F.lit("["), valid, F.lit("]"))).isNotNull()
+    opened = text.startswith("{") | F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
+    valid = F.when(F.is_valid_utf8(text) & opened, text)
+    closed_once = F.locate("}", text) == F.length(text)
+    alone = closed_once | F.try_parse_json(F.concat(F.lit("["), valid, F.lit("]"))).isNotNull()
     member = F.when(alone, F.try_parse_json(F.concat(F.lit('{"m":'), valid, F.lit("}"))))
     return F.variant_get(member, "$.m", "variant")
 

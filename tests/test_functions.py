@@ -178,3 +178,12 @@ def test_hot_copy_group_is_counted_whole(spark):
     assert repeats == list(range(1, 40))
     groups = {r["line_no"]: r["copies"] for r in copy_groups(df).collect()}
     assert groups[0] == 40 and sum(groups.values()) == 120 and len(groups) == 81
+
+
+def test_only_a_whole_object_is_decoded(spark):
+    # Payloads made up for this test: whole objects, and texts that go on after one or close the bracket around it.
+    whole = ['{"Vehicle_Count":7}', ' {"Vehicle_Count":7}\n', '{"Vehicle_Count":7,"x":{"y":[1]}}', '{"Vehicle_Count":7,"x":"}"}']
+    broken = ['{"Vehicle_Count":7},"x":{}', '{"Vehicle_Count":7}]', '{"Vehicle_Count":7} 1', '{"Vehicle_Count":7,"x":"}', '"x}', "}", '{"Vehicle_Count":7']
+    df = spark.createDataFrame([(i, bytearray(t.encode())) for i, t in enumerate(whole + broken)], "i int, payload binary")
+    got = {r.i: (r.decoded, r.vehicle_count) for r in decode_messages(df, keep=["i"]).collect()}
+    assert [got[i] for i in range(len(got))] == [(True, 7)] * len(whole) + [(False, None)] * len(broken)
