@@ -326,7 +326,8 @@ def backfill_predictions_table(spark: SparkSession, folder: str) -> DataFrame:
     tagged = rows.withColumn("reason", reason)
     tagged.where(F.col("reason").isNotNull()).select("line_no", "reason").write.mode("overwrite").parquet(f"{out}/rejects")
     scored = model.transform(tagged.where(F.col("reason").isNull())).select("line_no", *SINK_COLUMNS)
-    write_partitioned(scored, f"{out}/predictions", layout="rebalance")
+    # The processed dataset is laid out by day already, so its rows needn't be shuffled again.
+    write_partitioned(scored, f"{out}/predictions")
     return spark.read.schema(scored.schema).parquet(f"{out}/predictions").select("line_no", *SINK_COLUMNS)
 
 
